@@ -1,0 +1,20 @@
+"""A Spark session for the command line. Library functions use whatever session they are given."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike the default INT96, this type carries statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording a Python call site for every column expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. Master, memory and credentials come from the launcher."""
+    settings = {**SETTINGS, **(overrides or {})}
+    return SparkSession.builder.appName("squadledger").config(map=settings).getOrCreate()

@@ -1,0 +1,81 @@
+"""Folder listings and small marker files, on any file system that Spark can reach."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def escape_glob(path: str) -> str:
+    """Protect a path from being read as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def base_name(path: str) -> str:
+    """The last part of a path."""
+    return path.rpartition("/")[2]
+
+
+def parent(path: str) -> str:
+    """A path without its last part."""
+    return path.rpartition("/")[0]
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``location``, with the session's credentials."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._hadoop = self._path(location).getFileSystem(settings)
+
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder is there."""
+        return self._hadoop.exists(self._path(path))
+
+    def find(self, folder: str, pattern: str) -> list[str]:
+        """The paths below ``folder`` that match a glob; none if the folder is missing."""
+        matches = self._hadoop.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
+        return sorted(match.getPath().toString() for match in matches or ())
+
+    def usage(self, folder: str) -> tuple[int, int]:
+        """The number of files and of bytes below a folder; zeros if it is missing."""
+        if not self.exists(folder):
+            return 0, 0
+        summary = self._hadoop.getContentSummary(self._path(folder))
+        return summary.getFileCount(), summary.getLength()
+
+    def read_text(self, path: str) -> str:
+        """The content of a small text file."""
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small text file, creating its folder if need be."""
+        stream = self._hadoop.create(self._path(path), True)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def new_folder(self, path: str) -> "OwnFolder":
+        """Create a folder that did not exist. Only such folders can be removed again."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        self._hadoop.mkdirs(self._path(path))
+        return OwnFolder(self._hadoop, self._path(path), path)
+
+
+class OwnFolder:
+    """A working folder that this process created."""
+
+    def __init__(self, hadoop, hadoop_path, path: str):
+        self._hadoop = hadoop
+        self._hadoop_path = hadoop_path
+        self.path = path
+
+    def remove(self) -> None:
+        """Remove the folder with everything that was written into it."""
+        self._hadoop.delete(self._hadoop_path, True)

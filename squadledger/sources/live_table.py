@@ -1,0 +1,83 @@
+"""A Parquet table with one row per key that a stream can update cheaply."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+
+from squadledger.functions.columns import columns, names_except
+from squadledger.operators.changes import unseen_rows
+from squadledger.operators.latest import greatest_row
+from squadledger.sources.store import ParquetStore
+
+_BOOKKEEPING = (
+    StructField("batch_id", LongType()),
+    StructField("is_removed", BooleanType()),
+    StructField("layer", StringType()),
+)
+_SMALL_FILE_BYTES = 8 * 1024 * 1024
+
+
+class LiveTable:
+    """The table at ``root``: a ``base`` layer, and a ``recent`` layer of later updates.
+
+    An update only appends to the recent layer, so its cost does not depend on the table's size.
+    The layers are merged once the recent one is the larger, which keeps all rewriting in
+    proportion to what was appended. A table belongs with one stream's checkpoint, since that
+    stream's batch numbers order the updates.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        key: Sequence[str],
+        tidy_after_files: int = 100,
+    ):
+        self._store = ParquetStore(spark, root, "layer")
+        self._names = schema.names
+        self._stored_schema = StructType([*schema, *_BOOKKEEPING])
+        self._key = list(key)
+        self._tidy_after_files = tidy_after_files
+
+    def update(self, rows: DataFrame, batch_id: int, removed: Column | bool = False) -> None:
+        """Set the rows of their keys, or remove those keys. Replaying a batch changes nothing."""
+        self._store.append(
+            rows.select(
+                *columns(self._names),
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
+                F.lit(removed).alias("is_removed"),
+                F.lit("recent").alias("layer"),
+            )
+        )
+        self._tidy()
+
+    def read(self) -> DataFrame:
+        """The current row of each key."""
+        return self._current().select(*columns(self._names))
+
+    def merge_layers(self) -> None:
+        """Fold all updates into the base, whose folder then is the table as plain Parquet."""
+        self._store.replace(self._current().withColumn("layer", F.lit("base")), ["base", "recent"])
+
+    def _tidy(self) -> None:
+        files, recent_bytes = self._usage("recent")
+        if files < self._tidy_after_files:
+            return
+        if recent_bytes >= self._usage("base")[1]:
+            self.merge_layers()
+        elif recent_bytes < files * _SMALL_FILE_BYTES:
+            self._store.replace(self._updates(), ["recent"])
+
+    def _usage(self, layer: str) -> tuple[int, int]:
+        return self._store.files.usage(f"{self._store.root}/layer={layer}")
+
+    def _updates(self) -> DataFrame:
+        return greatest_row(self._store.read(self._stored_schema, ["recent"]), self._key, ["batch_id"])
+
+    def _current(self) -> DataFrame:
+        base, updates = self._store.read(self._stored_schema, ["base"]), self._updates()
+        untouched = unseen_rows(base, updates, ignore=names_except(base, self._key))
+        return untouched.union(updates.where(~F.col("is_removed")))

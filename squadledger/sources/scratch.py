@@ -1,0 +1,97 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A written table cuts a plan's lineage, survives the loss of any executor, and gives the
+optimiser a true size to plan with.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from squadledger.functions.columns import total_bytes
+from squadledger.sources.filesystem import FileSystem, OwnFolder
+
+_application_folders: dict[str, OwnFolder] = {}
+_made_in_block: ContextVar[list[OwnFolder]] = ContextVar("made_in_block")
+
+
+@dataclass(frozen=True)
+class ScratchTable:
+    """Rows written to shared storage, with the figures measured while writing them."""
+
+    rows: DataFrame
+    row_count: int
+    byte_size: int
+    measures: dict[str, Any]
+    folder: OwnFolder
+
+    def release(self) -> None:
+        """Free the storage. The rows cannot be read afterwards."""
+        self.folder.remove()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master != "local" and not context.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="squadledger-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """An empty folder on shared storage, below one folder for the whole Spark application."""
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        _application_folders[application] = _create(spark, shared_folder(spark), "squadledger")
+    folder = _create(spark, _application_folders[application].path, purpose)
+    _made_in_block.get([]).append(folder)
+    return folder
+
+
+def _create(spark: SparkSession, below: str, purpose: str) -> OwnFolder:
+    return FileSystem(spark, below).new_folder(f"{below.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+
+
+def release_all(spark: SparkSession) -> None:
+    """Remove every scratch folder of this application, once all results have been consumed."""
+    folder = _application_folders.pop(spark.sparkContext.applicationId, None)
+    if folder is not None:
+        folder.remove()
+
+
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, as an endless job must."""
+    made: list[OwnFolder] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def materialize(rows: DataFrame, /, **measures: Column) -> ScratchTable:
+    """Compute ``rows`` once into a table, evaluating the given aggregates on the way."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "table")
+    observation = Observation()
+    aggregates = {"row_count": F.count("*"), "byte_size": total_bytes(rows.schema), **measures}
+    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    observed.write.parquet(f"{folder.path}/rows")
+    measured = dict(observation.get)
+    written = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    row_count, byte_size = measured.pop("row_count"), measured.pop("byte_size")
+    return ScratchTable(written, row_count, byte_size, measured, folder)
