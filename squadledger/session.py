@@ -1,6 +1,7 @@
-"""A Spark session for the command line. Library functions use whatever session they are given."""
+"""Spark sessions for the command line and for tests. Library functions take the caller's."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,8 +14,37 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+ONE_MACHINE_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    # Every sort and aggregate of every task starts by clearing a page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
+    # Without its native library Hadoop starts a process per local file, checksum files included.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and credentials come from the launcher."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("squadledger").config(map=settings).getOrCreate()
+
+
+def local_session(threads: int, overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session on this machine, set up for many small jobs."""
+    width = {"spark.master": f"local[{threads}]", "spark.sql.shuffle.partitions": str(threads)}
+    return build_session({**ONE_MACHINE_SETTINGS, **width, **(overrides or {})})
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply those of the settings that the session leaves unset."""
+    unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
+    for setting in unset:
+        spark.conf.set(setting, defaults[setting])
+    try:
+        yield
+    finally:
+        for setting in unset:
+            spark.conf.unset(setting)

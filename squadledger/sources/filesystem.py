@@ -28,6 +28,11 @@ class FileSystem:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._hadoop = self._path(location).getFileSystem(settings)
 
+    @property
+    def scheme(self) -> str:
+        """The kind of file system, such as ``file``, ``hdfs`` or ``s3a``."""
+        return self._hadoop.getUri().getScheme()
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         return self._hadoop.exists(self._path(path))

@@ -17,8 +17,9 @@ from squadledger.operators.enrich import enrich
 from squadledger.plans.prepare import clean
 from squadledger.plans.spec import RERUNNABLE_PLAYER_LOAD
 from squadledger.players import LATE_AFTER_SECONDS, MONEY_COLUMNS, PARSED_PLAYER_SCHEMA
+from squadledger.session import session_defaults
 from squadledger.sources.live_table import LiveTable
-from squadledger.streaming.runner import StreamSettings, start, state_on_disk
+from squadledger.streaming.runner import STATE_ON_DISK, StreamSettings, start
 
 
 def live_roster(spark: SparkSession, root: str) -> LiveTable:
@@ -34,7 +35,7 @@ def start_player_upsert(
 ) -> StreamingQuery:
     """Keep each player's newest row and number of rows. A late row never replaces a newer one."""
     newest = newest_feed_rows(feed, rows_seen=F.count("*"))
-    with state_on_disk(feed.sparkSession):
+    with session_defaults(feed.sparkSession, STATE_ON_DISK):
         return start(clean(newest, mapping, RERUNNABLE_PLAYER_LOAD), roster.update, settings)
 
 

@@ -1,16 +1,31 @@
 """Reading arriving files as a stream and running a job over it."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from squadledger.players import FEED_SCHEMA
-
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from squadledger.session import session_defaults
+from squadledger.sources.filesystem import FileSystem
+
+# For state that grows with the number of players: keep it off the heap, and save only changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# A plain rename is atomic on a mounted disk, where Spark's default starts several processes.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -31,7 +46,8 @@ class StreamSettings:
 
 def arriving_files(spark: SparkSession, settings: StreamSettings) -> DataStreamReader:
     """A reader for new files, which also takes those that keep an old modification time."""
-    return spark.readStream.options(maxBytesPerTrigger=settings.max_batch_bytes, maxFileAge="36500d")
+    reader = spark.readStream.option("maxBytesPerTrigger", settings.max_batch_bytes)
+    return reader.option("maxFileAge", "36500d")
 
 
 def arriving_feed(spark: SparkSession, path: str, settings: StreamSettings) -> DataFrame:
@@ -44,23 +60,12 @@ def start(
 ) -> StreamingQuery:
     """Call ``write`` with the new or updated rows of each micro-batch, and its number."""
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", settings.checkpoint)
         .trigger(**trigger)
         .foreachBatch(write)
-        .start()
     )
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let jobs started inside keep their state in RocksDB, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    is_mounted = FileSystem(stream.sparkSession, settings.checkpoint).scheme == "file"
+    with session_defaults(stream.sparkSession, _PLAIN_RENAMES if is_mounted else {}):
+        return writer.start()

@@ -8,20 +8,14 @@ from pyspark.sql import SparkSession
 
 from squadledger.operators.joins import BROADCAST_LIMIT_SETTING
 from squadledger.operators.quantiles import SLICE_ROWS_SETTING
-from squadledger.session import build_session
+from squadledger.session import local_session
 from squadledger.sources.scratch import release_all
 from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-        }
-    )
+    session = local_session(4, {"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     release_all(session)
