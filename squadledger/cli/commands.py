@@ -1,0 +1,344 @@
+"""The commands. Each opens its inputs, calls one job of the library and returns the figures."""
+
+import json
+from dataclasses import replace
+from datetime import date, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from squadledger.catalog import table_jobs
+from squadledger.history.history_table import advance_history, read_history, rebuild_history
+from squadledger.operators.partitions import collect_report
+from squadledger.plans import csv_load, maintenance, validation
+from squadledger.plans.backfill import backfill
+from squadledger.plans.load import half_stored_loads, load
+from squadledger.plans.migration import migrate_store
+from squadledger.plans.open_schema import OPEN_PLAYER_LOAD, load_open_csv
+from squadledger.plans.prepare import preview_counts
+from squadledger.plans.spec import HEADER_NAMED_PLAYER_LOAD, PLAYER_LOAD, LoadSpec
+from squadledger.plans.upsert import upsert_players
+from squadledger.players import FEED_SCHEMA, PLAYER_COLUMNS, STORE_SCHEMA
+from squadledger.quality import csv_checks, store_checks
+from squadledger.runtime.filesystem import FileSystem
+from squadledger.sources.csv_archive import archive_files
+from squadledger.sources.csv_files import CsvFiles, read_csv, write_csv
+from squadledger.sources.lookups import check_responses, read_mapping
+from squadledger.sources.mapping_service import fetch_response
+from squadledger.sources.store import ParquetStore
+from squadledger.streaming import aggregates, appends, club_changes
+from squadledger.streaming.runner import StreamSettings, arriving_feed
+
+Outcome = dict[str | None, object] | list[dict[str, object]]
+
+
+def load_csv(
+    spark: SparkSession,
+    *,
+    source: str,
+    mapping: str,
+    target: str,
+    at: datetime | None = None,
+    columns: str = "standard",
+    refused: str | None = None,
+    rerunnable: bool = False,
+    strict_money: bool = False,
+) -> Outcome:
+    """Append the new rows of roster CSV files to the store."""
+    if columns == "inferred":
+        spec = _adjusted(HEADER_NAMED_PLAYER_LOAD, rerunnable, strict_money)
+        return csv_load.load_inferred_csv(spark, source, mapping, target, at, spec).stage_counts()
+    is_open = columns == "open"
+    job, spec = (load_open_csv, OPEN_PLAYER_LOAD) if is_open else (csv_load.load_csv, PLAYER_LOAD)
+    report = job(spark, source, mapping, target, at, _adjusted(spec, rerunnable, strict_money))
+    if refused:
+        listed = report.refused_files.withColumn("run", F.lit(report.load.run))
+        ParquetStore(spark, refused, "run").overwrite_partitions(listed)
+    return {**report.load.stage_counts(), "refused_files": report.refused_files.count()}
+
+
+def load_feed(
+    spark: SparkSession,
+    *,
+    feed: str,
+    mapping: str,
+    target: str,
+    at: datetime | None = None,
+    quarantine: str | None = None,
+    rerunnable: bool = False,
+    strict_money: bool = False,
+) -> Outcome:
+    """Append the feed's new rows to the store, holding faulty ones back if given a quarantine."""
+    rows, lookup = _feed(spark, feed), read_mapping(spark, mapping)
+    spec = _adjusted(PLAYER_LOAD, rerunnable, strict_money)
+    if quarantine is None:
+        return load(rows.select(*PLAYER_COLUMNS), lookup, target, spec, at).stage_counts()
+    report = validation.load_validated(rows, lookup, target, quarantine, at, strict_money, spec)
+    return report.counts()
+
+
+def load_table(
+    spark: SparkSession,
+    *,
+    source: str,
+    mapping: str,
+    target: str,
+    spec: str,
+    file_format: str = "parquet",
+    at: datetime | None = None,
+) -> Outcome:
+    """Load any table incrementally, with the settings of a JSON file."""
+    settings = LoadSpec.from_settings(json.loads(FileSystem(spark, spec).read_text(spec)))
+    rows = read_csv(spark, source) if file_format == "csv" else spark.read.parquet(source)
+    return load(rows, read_mapping(spark, mapping), target, settings, at).stage_counts()
+
+
+def preview(
+    spark: SparkSession, *, feed: str, mapping: str, target: str, rerunnable: bool = False
+) -> Outcome:
+    """Count what loading the feed would append, without writing."""
+    rows = _feed(spark, feed).select(*PLAYER_COLUMNS)
+    stored = _store(spark, target).read(STORE_SCHEMA)
+    spec = _adjusted(PLAYER_LOAD, rerunnable)
+    return dict(collect_report(preview_counts(rows, read_mapping(spark, mapping), stored, spec)))
+
+
+def catch_up(
+    spark: SparkSession, *, feed: str, mapping: str, target: str, rerunnable: bool = False
+) -> Outcome:
+    """Load a backlog of snapshots as if each had been loaded on its date."""
+    spec = _adjusted(PLAYER_LOAD, rerunnable)
+    rows = _feed(spark, feed).drop("received_at")
+    appended = backfill(rows, read_mapping(spark, mapping), target, spec)
+    return [
+        {"snapshot_date": day, "continent": continent, "appended": count}
+        for (day, continent), count in appended.items()
+    ]
+
+
+def replay(
+    spark: SparkSession, *, quarantine: str, mapping: str, target: str, at: datetime | None = None
+) -> Outcome:
+    """Repair the money of quarantined rows and load those that pass now."""
+    held = ParquetStore(spark, quarantine, "run").read()
+    lookup = read_mapping(spark, mapping)
+    return validation.replay_quarantine(held, lookup, target, at).stage_counts()
+
+
+def upsert(
+    spark: SparkSession, *, feed: str, mapping: str, target: str, at: datetime | None = None
+) -> Outcome:
+    """Merge the feed into a table with one row per player."""
+    lookup = read_mapping(spark, mapping)
+    actions = upsert_players(_store(spark, target), _feed(spark, feed), lookup, at)
+    return _tally(actions, "merge_action")
+
+
+def history(
+    spark: SparkSession, *, feed: str, target: str, snapshot: date | None = None
+) -> Outcome:
+    """Rebuild the table of player versions, or add one snapshot to it."""
+    if snapshot:
+        advance_history(_feed(spark, feed).where(F.col("snapshot_date") == snapshot), target)
+    else:
+        rebuild_history(_feed(spark, feed), target)
+    return {"versions": read_history(spark, target).count()}
+
+
+def fetch_mapping(spark: SparkSession, *, url: str, target: str) -> Outcome:
+    """Append the mapping service's current answer to a log of responses."""
+    response = fetch_response(spark, url)
+    response.write.parquet(target, mode="append")
+    return check_responses(response).select("fetch_id", "http_status", "problem").first().asDict()
+
+
+def check_csv(spark: SparkSession, *, source: str, output: str) -> Outcome:
+    """Write each file's verdict, faulty lines and inferred types, and count the verdicts."""
+    delivery = CsvFiles.from_archive(archive_files(spark, source))
+    csv_checks.check_files(delivery).write.parquet(f"{output}/verdicts")
+    csv_checks.faulty_lines(delivery).write.parquet(f"{output}/faulty_lines")
+    csv_checks.infer_types(delivery).write.parquet(f"{output}/types")
+    return _tally(spark.read.parquet(f"{output}/verdicts"), "verdict")
+
+
+def check_store(spark: SparkSession, *, target: str, mapping: str) -> Outcome:
+    """Tell for each continent which maintenance is due."""
+    findings = store_checks.check_store(_store(spark, target), read_mapping(spark, mapping))
+    return [finding.asDict() for finding in collect_report(findings)]
+
+
+def runs(spark: SparkSession, *, target: str) -> Outcome:
+    """List the runs that wrote to a store, and the loads that have to be completed."""
+    store = _store(spark, target)
+    return {"outcomes": store.log.outcomes(), "half_stored": half_stored_loads(store)}
+
+
+def compact(spark: SparkSession, *, target: str) -> Outcome:
+    """Remove the copies that reruns appended, and merge small files."""
+    store = _store(spark, target)
+    rows_before = store.read().count()
+    maintenance.compact(store)
+    return {"rows_before": rows_before, "rows_after": store.read().count()}
+
+
+def reassign(spark: SparkSession, *, target: str, mapping: str) -> Outcome:
+    """Move stored rows to the continent that the mapping gives now."""
+    moves = maintenance.reassign_partitions(_store(spark, target), read_mapping(spark, mapping))
+    return [{"from": old, "to": new, "moved": count} for (old, new), count in moves.items()]
+
+
+def roll_back(spark: SparkSession, *, target: str, day: date | None = None) -> Outcome:
+    """Remove the rows of one load day."""
+    store = _store(spark, target)
+    removed = maintenance.roll_back(store, day=day)
+    effects = maintenance.rollback_effects(removed, store.read(removed.schema))
+    return [effect.asDict() for effect in collect_report(effects)]
+
+
+def expire(
+    spark: SparkSession,
+    *,
+    target: str,
+    archive: str,
+    keep_days: int = maintenance.DEFAULT_RETENTION.days,
+) -> Outcome:
+    """Move versions that were superseded long ago to an archive."""
+    keep = timedelta(days=keep_days)
+    return {"archived": maintenance.archive_old_versions(_store(spark, target), archive, keep)}
+
+
+def migrate(spark: SparkSession, *, target: str, output: str) -> Outcome:
+    """Copy a store that keeps the names of the CSV header to one with the standard columns."""
+    source = ParquetStore(spark, target, HEADER_NAMED_PLAYER_LOAD.partition_column)
+    return migrate_store(source, output)
+
+
+def stream_csv(
+    spark: SparkSession,
+    *,
+    source: str,
+    mapping: str,
+    target: str,
+    refused: str,
+    checkpoint: str,
+    interval: str | None = None,
+) -> Outcome:
+    """Turn the roster files that land in a folder into clean rows."""
+    settings, lookup = StreamSettings(checkpoint, interval), read_mapping(spark, mapping)
+    return _finish(appends.start_csv_ingest(source, lookup, target, refused, settings))
+
+
+def stream_load(
+    spark: SparkSession,
+    *,
+    feed: str,
+    mapping: str,
+    target: str,
+    checkpoint: str,
+    interval: str | None = None,
+) -> Outcome:
+    """Append each player version to the store when the arriving feed first shows it."""
+    settings, lookup = StreamSettings(checkpoint, interval), read_mapping(spark, mapping)
+    rows = arriving_feed(spark, feed, settings).select(*PLAYER_COLUMNS)
+    return _finish(appends.start_incremental_load(rows, lookup, target, settings))
+
+
+def stream_distinct(
+    spark: SparkSession, *, feed: str, target: str, checkpoint: str, interval: str | None = None
+) -> Outcome:
+    """Pass the arriving feed on without resent and repeated rows."""
+    settings = StreamSettings(checkpoint, interval)
+    rows = arriving_feed(spark, feed, settings)
+    return _finish(appends.start_deduplication(rows, target, settings))
+
+
+def stream_roster(
+    spark: SparkSession,
+    *,
+    feed: str,
+    mapping: str,
+    target: str,
+    checkpoint: str,
+    interval: str | None = None,
+) -> Outcome:
+    """Keep a live table with each player's newest row."""
+    settings, lookup = StreamSettings(checkpoint, interval), read_mapping(spark, mapping)
+    rows, roster = arriving_feed(spark, feed, settings), aggregates.live_roster(spark, target)
+    return _finish(aggregates.start_player_upsert(rows, lookup, roster, settings))
+
+
+def stream_arrivals(
+    spark: SparkSession,
+    *,
+    feed: str,
+    mapping: str,
+    target: str,
+    checkpoint: str,
+    interval: str | None = None,
+) -> Outcome:
+    """Keep a live table of arriving rows per hour and continent."""
+    settings, lookup = StreamSettings(checkpoint, interval), read_mapping(spark, mapping)
+    rows, arrivals = arriving_feed(spark, feed, settings), aggregates.live_arrivals(spark, target)
+    return _finish(aggregates.start_arrival_counts(rows, lookup, arrivals, settings))
+
+
+def stream_transfers(
+    spark: SparkSession,
+    *,
+    feed: str,
+    target: str,
+    sightings: str,
+    checkpoint: str,
+    interval: str | None = None,
+) -> Outcome:
+    """Keep a live table of club changes, corrected when late rows arrive."""
+    settings = StreamSettings(checkpoint, interval)
+    rows = arriving_feed(spark, feed, settings)
+    changes = club_changes.live_club_changes(spark, target)
+    return _finish(club_changes.start_club_changes(rows, changes, sightings, settings))
+
+
+def report(
+    spark: SparkSession, *, job: str, tables: str, output: str, file_format: str = "parquet"
+) -> Outcome:
+    """Run a report, check, model or trial load on a folder of tables and save its result."""
+    result = table_jobs()[job](spark, tables)
+    if file_format == "csv":
+        write_csv(result, output)
+    else:
+        result.write.parquet(output)
+    return {"output": output, "columns": result.columns}
+
+
+COMMANDS = (
+    *(load_csv, load_feed, load_table, preview, catch_up, replay, upsert, history, fetch_mapping),
+    *(check_csv, check_store, runs, compact, reassign, roll_back, expire, migrate),
+    *(stream_csv, stream_load, stream_distinct, stream_roster, stream_arrivals, stream_transfers),
+    report,
+)
+
+
+def _adjusted(spec: LoadSpec, rerunnable: bool, strict_money: bool = False) -> LoadSpec:
+    spec = spec.rerunnable() if rerunnable else spec
+    return replace(spec, on_bad_money="raise") if strict_money else spec
+
+
+def _feed(spark: SparkSession, path: str) -> DataFrame:
+    """The feed's columns. One that the files lack is an error, not a column of nulls."""
+    return spark.read.parquet(path).select(*FEED_SCHEMA.names).to(FEED_SCHEMA)
+
+
+def _store(spark: SparkSession, root: str) -> ParquetStore:
+    store = ParquetStore(spark, root, PLAYER_LOAD.partition_column)
+    store.check_layout()
+    return store
+
+
+def _tally(rows: DataFrame, name: str) -> Outcome:
+    return dict(collect_report(rows.groupBy(name).count()))
+
+
+def _finish(query: StreamingQuery) -> Outcome:
+    query.awaitTermination()
+    return {"last_batch": query.lastProgress.batchId if query.lastProgress else None}

@@ -6,9 +6,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
-
-_BYTES_PER_FIELD = 16
 
 
 def quote(name: str) -> str:
@@ -52,15 +49,6 @@ def differs(left: Column, right: Column) -> Column:
     return ~left.eqNullSafe(right)
 
 
-def total_bytes(schema: StructType) -> Column:
-    """Aggregate: about how much memory rows of this schema take, going by their actual values."""
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(schema)).cast("bigint")
-    for field in schema:
-        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
-            row_bytes += F.zeroifnull(F.octet_length(column(field.name).cast("string")))
-    return F.zeroifnull(F.sum(row_bytes))
-
-
 def labels_that_apply(conditions: Mapping[str, Column], separator: str = ",") -> Column:
     """Join the labels whose condition is true, in order; empty text if there are none."""
     return F.concat_ws(separator, *(F.when(holds, label) for label, holds in conditions.items()))

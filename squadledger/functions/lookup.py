@@ -14,7 +14,7 @@ MAX_INLINE_ENTRIES = 1_000
 def map_lookup(key: Column, mapping: Mapping[str, str | None], default: str = UNKNOWN) -> Column:
     """The key's value; ``default`` if the key is null or unlisted, null if it maps to null."""
     if len(mapping) > MAX_INLINE_ENTRIES:
-        raise ValueError(f"a mapping of over {MAX_INLINE_ENTRIES} entries must be joined: use enrich")
+        raise ValueError(f"use enrich for a mapping of over {MAX_INLINE_ENTRIES} entries")
     keys = F.lit(list(mapping)).cast("array<string>")
     values = F.lit(list(mapping.values())).cast("array<string>")
     value = F.try_element_at(F.map_from_arrays(keys, values), key)

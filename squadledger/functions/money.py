@@ -5,10 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number with optional sign, fraction, exponent and Java type letter. Testing for it
-# first keeps NaN and infinities out, and spares the cast one exception for each dirty value.
-_NUMBER = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?[dDfF]?\s*+\z"
-
 
 @dataclass(frozen=True)
 class MoneyFormat:
@@ -20,6 +16,18 @@ class MoneyFormat:
 
 EUROS = MoneyFormat()
 
+_THOUSANDS_COMMAS = r"^€?[1-9]\d{0,2}(?:,\d{3})++\z"
+
+# Other slips that leave no doubt about the amount, each with its correction: a euro sign that was
+# decoded as Windows-1252, space or a euro sign after the suffix, and suffixes in other spellings.
+_EURO_SLIPS = (
+    ("â‚¬", "€"),
+    (r"(?<=[KMkmB])[\s€]++\z", ""),
+    (r"(?<=\d)k\z", "K"),
+    (r"(?<=\d)m\z", "M"),
+    (r"(?<=\d)B\z", "e9"),
+)
+
 
 def parse_money(text: Column, money_format: MoneyFormat = EUROS) -> Column:
     """The amount as a double, or null where the text is null or unreadable.
@@ -37,7 +45,7 @@ def parse_money(text: Column, money_format: MoneyFormat = EUROS) -> Column:
     for symbol in money_format.symbols:
         number = F.replace(number, F.lit(symbol))
     # Adding zero turns negative zero into zero.
-    return F.when(number.rlike(_NUMBER), number.try_cast("double") * factor + 0.0)
+    return number.try_cast("double") * factor + 0.0
 
 
 def is_unreadable(text: Column, money_format: MoneyFormat = EUROS) -> Column:
@@ -49,3 +57,14 @@ def parse_money_strictly(text: Column, money_format: MoneyFormat = EUROS) -> Col
     """Like :func:`parse_money`, but an unreadable text fails the job."""
     failure = F.raise_error(F.concat(F.lit("unreadable money: '"), text, F.lit("'")))
     return F.coalesce(parse_money(text, money_format), F.when(text.isNotNull(), failure))
+
+
+def repair_euros(text: Column) -> Column:
+    """A readable spelling of a euro amount: the text itself, or what it can only have meant.
+
+    Null where there is no such spelling, as for another currency, two suffixes or ``n/a``.
+    """
+    mended = F.when(text.rlike(_THOUSANDS_COMMAS), F.replace(text, F.lit(","))).otherwise(text)
+    for slip, correction in _EURO_SLIPS:
+        mended = F.regexp_replace(mended, slip, correction)
+    return F.when(~is_unreadable(text), text).when(~is_unreadable(mended), mended)

@@ -50,7 +50,8 @@ WITH islands AS (
     SELECT {PLAYER}, min(snapshot_date) AS valid_from, max(step) + 1 AS step
     FROM islands GROUP BY {PLAYER}, island
 )
-SELECT {PLAYER}, (row_number() OVER (PARTITION BY player_id ORDER BY valid_from))::INT AS version_no,
+SELECT {PLAYER},
+       (row_number() OVER (PARTITION BY player_id ORDER BY valid_from))::INT AS version_no,
        valid_from, snapshot_date AS valid_to
 FROM versions LEFT JOIN {_SNAPSHOTS} USING (step)
 """
@@ -109,7 +110,9 @@ FROM (
 )
 """
 
-_DELIVERED = with_money(with_continent(greatest(f"({NEWEST_SNAPSHOT_SQL})", "player_id", _FEED_ORDER)))
+_DELIVERED = with_money(
+    with_continent(greatest(f"({NEWEST_SNAPSHOT_SQL})", "player_id", _FEED_ORDER))
+)
 
 RECONCILIATION_SQL = f"""
 SELECT CASE WHEN f.player_id IS NULL THEN s.continent ELSE f.continent END AS continent,
@@ -117,7 +120,8 @@ SELECT CASE WHEN f.player_id IS NULL THEN s.continent ELSE f.continent END AS co
        count(*) FILTER (f.player_id IS NULL) AS only_store,
        count(*) FILTER ({same("f", "s", PLAYER)}) AS same,
        count(*) FILTER (f.player_id = s.player_id AND NOT ({same("f", "s", PLAYER)})) AS stale,
-       coalesce(sum(f.market_value), 0) AS feed_value, coalesce(sum(s.market_value), 0) AS store_value
+       coalesce(sum(f.market_value), 0) AS feed_value,
+       coalesce(sum(s.market_value), 0) AS store_value
 FROM {_DELIVERED} f FULL JOIN {ROSTER} s ON f.player_id = s.player_id GROUP BY 1
 """
 
@@ -133,6 +137,17 @@ SELECT load_day, continent, count(*) AS players, count(market_value) AS valued_p
 FROM {greatest(_ROWS_BY_LOAD_DAY, "player_id, load_day", _STORED_ORDER)} GROUP BY ALL
 """
 
+LOAD_LEDGER_SQL = f"""
+SELECT timezone('UTC', updated_at)::DATE AS load_day, continent, count(*) AS rows_appended,
+       count(*) FILTER (copy_no > 1) AS repeated_rows,
+       count(player_id) FILTER (row_no = 1) AS new_players
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY {PLAYER}, continent ORDER BY updated_at) AS copy_no,
+           row_number() OVER (PARTITION BY player_id ORDER BY updated_at, continent) AS row_no
+    FROM stored_players
+) GROUP BY ALL
+"""
+
 CONTINENTS_AT_ARRIVAL_SQL = f"""
 SELECT player_id, nationality, snapshot_date, received_at, r.fetch_id,
        CASE WHEN country IS NULL THEN 'Unknown' ELSE continent END AS continent
@@ -144,7 +159,8 @@ LEFT JOIN ({RESPONSE_MAPPINGS_SQL}) m ON m.fetch_id = r.fetch_id AND country = n
 
 MAPPING_CHANGES_SQL = f"""
 WITH steps AS (
-    SELECT fetch_id, row_number() OVER (ORDER BY fetched_at, fetch_id) AS step FROM {USABLE_RESPONSES}
+    SELECT fetch_id, row_number() OVER (ORDER BY fetched_at, fetch_id) AS step
+    FROM {USABLE_RESPONSES}
 ), entries AS (SELECT * FROM ({RESPONSE_MAPPINGS_SQL}) JOIN steps USING (fetch_id)),
 changes AS (
     SELECT coalesce(b.step, a.step + 1) AS step, coalesce(a.country, b.country) AS country,

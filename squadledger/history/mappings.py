@@ -1,14 +1,15 @@
 """The country mapping as it drifts from one download to the next."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadledger.functions.columns import differs
 from squadledger.functions.lookup import UNKNOWN
 from squadledger.operators.asof import join_version_in_force
 from squadledger.operators.joins import join_many_to_one
+from squadledger.operators.ordering import with_successor
+from squadledger.runtime.scratch import materialize
 from squadledger.sources.lookups import response_mappings, usable_responses
-from squadledger.sources.scratch import materialize
 
 
 def enrich_as_of_arrival(feed: DataFrame, responses: DataFrame) -> DataFrame:
@@ -29,16 +30,20 @@ def enrich_as_of_arrival(feed: DataFrame, responses: DataFrame) -> DataFrame:
 
 def mapping_changes(responses: DataFrame, feed: DataFrame) -> DataFrame:
     """The countries that each usable download added, removed or remapped, and their feed rows."""
-    # Only the ids and times of the download log are ordered in one task.
-    previous = F.lag("fetch_id").over(Window.orderBy("fetched_at", "fetch_id"))
-    steps = usable_responses(responses).select(F.col("fetch_id").alias("later"), previous.alias("earlier"))
-    sides = steps.dropna().select("later", F.explode(F.array("earlier", "later")).alias("fetch_id"))
+    steps = with_successor(usable_responses(responses), "fetched_at", "fetch_id").dropna()
+    sides = steps.select(
+        F.col("successor.fetch_id").alias("later"),
+        F.explode(F.array("fetch_id", "successor.fetch_id")).alias("fetch_id"),
+    )
     entry, is_later = F.struct("continent"), F.col("fetch_id") == F.col("later")
     compared = (
         response_mappings(responses)
         .join(sides, "fetch_id")
         .groupBy("later", "country")
-        .agg(F.max(F.when(~is_later, entry)).alias("old"), F.max(F.when(is_later, entry)).alias("new"))
+        .agg(
+            F.max(F.when(~is_later, entry)).alias("old"),
+            F.max(F.when(is_later, entry)).alias("new"),
+        )
     )
     old, new = F.col("old"), F.col("new")
     change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("remapped")

@@ -1,10 +1,17 @@
 """The history jobs, run on the tables in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from squadledger.history.history_table import advance_history, read_history, rebuild_history
 from squadledger.history.mappings import enrich_as_of_arrival, mapping_changes
-from squadledger.history.store_audit import classify_changes, reconcile, totals_by_load_day
-from squadledger.history.timelines import change_log, publish_history, reversions
+from squadledger.history.store_audit import (
+    classify_changes,
+    load_ledger,
+    reconcile,
+    totals_by_load_day,
+)
+from squadledger.history.timelines import change_log, reversions
 from squadledger.history.versions import current_roster
 from squadledger.plans.working_copies import new_location
 from squadledger.sources.tables import Tables
@@ -17,7 +24,18 @@ def current_players(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def player_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each player's versions with their periods of validity, written as a table."""
-    return publish_history(Tables(spark, sf_dir).feed, new_location(spark, "history"))
+    root = new_location(spark, "history")
+    rebuild_history(Tables(spark, sf_dir).feed, root)
+    return read_history(spark, root)
+
+
+def player_history_update(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The history of all snapshots but the newest, after that one has been added to it."""
+    feed, root = Tables(spark, sf_dir).feed, new_location(spark, "history")
+    newest = F.lit(feed.agg(F.max("snapshot_date")).first()[0])
+    rebuild_history(feed.where(F.col("snapshot_date") < newest), root)
+    advance_history(feed.where(F.col("snapshot_date") == newest), root)
+    return read_history(spark, root)
 
 
 def snapshot_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,6 +65,11 @@ def store_as_of_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return totals_by_load_day(Tables(spark, sf_dir).stored)
 
 
+def store_load_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows, needless repeats and new players that each load day added to each continent."""
+    return load_ledger(Tables(spark, sf_dir).stored)
+
+
 def asof_lookup_enrich(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each feed row's continent under the mapping that was in force when the row arrived."""
     tables = Tables(spark, sf_dir)

@@ -1,5 +1,7 @@
 """Holding the append-only store against the feed, and replaying it through time."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,11 +11,12 @@ from squadledger.history.versions import identified, newest_feed_rows, newest_st
 from squadledger.operators.changes import mark_seen
 from squadledger.operators.joins import join_many_to_one
 from squadledger.operators.latest import greatest_row
+from squadledger.operators.ordering import calendar_of
 from squadledger.operators.partitions import as_read_back
 from squadledger.plans.prepare import clean
 from squadledger.plans.spec import PLAYER_LOAD
 from squadledger.players import PLAYER_ATTRIBUTES, PLAYER_COLUMNS
-from squadledger.sources.scratch import materialize
+from squadledger.runtime.scratch import materialize
 
 
 def classify_changes(feed: DataFrame, mapping: DataFrame, stored: DataFrame) -> DataFrame:
@@ -23,12 +26,18 @@ def classify_changes(feed: DataFrame, mapping: DataFrame, stored: DataFrame) ->
     nothing. ``unchanged`` rows are stored already, ``club_only`` rows are club changes that the
     load loses, and ``dropped`` rows have no continent.
     """
-    batch = clean(feed.select(*PLAYER_COLUMNS), mapping, PLAYER_LOAD).distinct()
+    batch = clean(feed.select(*PLAYER_COLUMNS), mapping, PLAYER_LOAD)
     version = names_except(batch, PLAYER_LOAD.not_compared)
+    both = batch.withColumn("is_stored", F.lit(False)).union(
+        stored.select(*batch.columns, F.lit(True))
+    )
+    distinct = both.groupBy(*batch.columns).agg(
+        F.bool_or("is_stored").alias("has_copy"), F.bool_and("is_stored").alias("only_stored")
+    )
     known_ids = identified(stored).select("player_id", F.lit(True).alias("is_known")).distinct()
-    rows = join_many_to_one(batch, materialize(known_ids), ["player_id"], key_source=feed)
+    rows = distinct.where(~F.col("only_stored"))
+    rows = join_many_to_one(rows, materialize(known_ids), ["player_id"], key_source=feed)
     rows = mark_seen(rows, stored, version, into="has_twin")
-    rows = mark_seen(rows, stored, batch.columns, into="has_copy")
     outcome = (
         F.when(F.col("continent").isNull(), "dropped")
         .when(F.col("has_twin") & ~all_filled(version), "null_repeat")
@@ -75,9 +84,11 @@ def totals_by_load_day(stored: DataFrame) -> DataFrame:
     before spans are spread over load days, so the work does not multiply players by days. Totals
     are built by adding only, so one absurd amount cannot leave an error in later days.
     """
-    dated = stored.withColumn("since", day_of(F.col("updated_at")))
-    states = greatest_row(identified(dated), ["player_id", "since"], ["updated_at"])
-    until = F.lead("since").over(Window.partitionBy("player_id").orderBy("since"))
+    dated = stored.withColumn("load_day", day_of(F.col("updated_at")))
+    days = materialize(dated.select("load_day").distinct())
+    calendar = calendar_of(days.rows).select("load_day", "day_no")
+    states = greatest_row(identified(dated), ["player_id", "load_day"], ["updated_at"])
+    timeline = Window.partitionBy("player_id").orderBy("day_no")
     measures = {
         "players": F.count("*"),
         "valued_players": F.count("market_value"),
@@ -85,31 +96,52 @@ def totals_by_load_day(stored: DataFrame) -> DataFrame:
         "total_salary": F.sum("salary"),
     }
     spans = (
-        states.withColumn("until", until)
-        .groupBy("continent", "until", "since")
+        states.join(calendar, "load_day")
+        .withColumn("until", F.lead("day_no", default=days.row_count).over(timeline))
+        .groupBy("continent", "until", "day_no")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
     # Spans that end together pile up: each running total holds until the next of them begins.
-    same_end = Window.partitionBy("continent", "until").orderBy("since")
+    same_end = Window.partitionBy("continent", "until").orderBy("day_no")
     steps = spans.select(
         "continent",
-        "since",
-        F.coalesce(F.lead("since").over(same_end), "until").alias("step_end"),
+        "day_no",
+        F.coalesce(F.lead("day_no").over(same_end), "until").alias("step_end"),
         *(F.sum(name).over(same_end).alias(name) for name in measures),
     )
-    load_days = dated.select("since").distinct().agg(F.collect_list("since")).scalar()
-    covered = F.filter(
-        "load_days",
-        lambda day: (day >= F.col("since")) & (F.col("step_end").isNull() | (day < F.col("step_end"))),
-    )
     return (
-        steps.withColumn("load_days", load_days)
-        .withColumn("load_day", F.explode(covered))
+        steps.withColumn("day_no", F.explode(F.sequence("day_no", F.col("step_end") - 1)))
+        .join(calendar, "day_no")
         .groupBy("load_day", "continent")
         .agg(*(F.sum(name).alias(name) for name in measures))
     )
 
 
+def load_ledger(stored: DataFrame) -> DataFrame:
+    """What each UTC load day added to each continent, and how much of that was of any use.
+
+    ``repeated_rows`` are copies, but for the load time, of a row stored earlier or with them;
+    compaction removes as many. ``new_players`` counts the ids whose first row it stored.
+    """
+    loads = ["load_day", "continent"]
+    dated = stored.withColumn("load_day", day_of(F.col("updated_at")))
+    originals = dated.groupBy(*PLAYER_COLUMNS, "continent").agg(F.min("load_day").alias("load_day"))
+    debut = F.min(F.struct("updated_at", *loads)).alias("debut")
+    debuts = identified(dated).groupBy("player_id").agg(debut).select("debut.*")
+    kinds = {"row": dated, "original": originals, "debut": debuts}
+    events = (rows.select(*loads, F.lit(kind).alias("kind")) for kind, rows in kinds.items())
+    count = {kind: F.count_if(F.col("kind") == kind) for kind in kinds}
+    return (
+        reduce(DataFrame.union, events)
+        .groupBy(*loads)
+        .agg(
+            count["row"].alias("rows_appended"),
+            (count["row"] - count["original"]).alias("repeated_rows"),
+            count["debut"].alias("new_players"),
+        )
+    )
+
+
 def store_growth(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per continent, the rows of a store before and after a load.
 
@@ -121,7 +153,8 @@ def store_growth(before: DataFrame, after: DataFrame) -> DataFrame:
     rows = after.select("continent", has_null.alias("has_null"))
     rows_after = F.count("has_null")
     rows_before = F.count("*") - rows_after
-    return rows.unionByName(earlier, allowMissingColumns=True).groupBy("continent").agg(
+    both = rows.unionByName(earlier, allowMissingColumns=True)
+    return both.groupBy("continent").agg(
         rows_before.alias("rows_before"),
         (rows_after - rows_before).alias("rows_appended"),
         rows_after.alias("rows_after"),

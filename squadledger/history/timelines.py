@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from squadledger.functions.columns import differs, labels_that_apply
 from squadledger.history.versions import player_timeline, snapshot_rows, with_neighbouring_snapshots
 from squadledger.players import PLAYER_ATTRIBUTES, PLAYER_COLUMNS
-from squadledger.sources.store import overwrite
 
 
 def version_history(feed: DataFrame) -> DataFrame:
@@ -16,7 +15,8 @@ def version_history(feed: DataFrame) -> DataFrame:
     is null while it lasts. Absence ends a version, and a return to old values starts a new one.
     """
     values = F.struct(*PLAYER_ATTRIBUTES)
-    continues = _was_in_previous_snapshot() & F.lag(values).over(player_timeline()).eqNullSafe(values)
+    is_unchanged = F.lag(values).over(player_timeline()).eqNullSafe(values)
+    continues = _was_in_previous_snapshot() & is_unchanged
     return (
         with_neighbouring_snapshots(snapshot_rows(feed), feed)
         .withColumn("starts_version", ~continues)
@@ -29,11 +29,6 @@ def version_history(feed: DataFrame) -> DataFrame:
     )
 
 
-def publish_history(feed: DataFrame, path: str) -> DataFrame:
-    """Rebuild the history table at ``path`` from all snapshots and return it as written."""
-    return overwrite(version_history(feed), path)
-
-
 def change_log(feed: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that lead from each snapshot to the next."""
     before = F.lag(F.struct(*PLAYER_ATTRIBUTES)).over(player_timeline())
@@ -54,7 +49,9 @@ def change_log(feed: DataFrame) -> DataFrame:
         old_value=F.col("before.market_value"),
         new_value=F.col("market_value"),
     )
-    on_leaving = _change("next_snapshot", F.when(F.col("leaves"), "delete"), old_value=F.col("market_value"))
+    on_leaving = _change(
+        "next_snapshot", F.when(F.col("leaves"), "delete"), old_value=F.col("market_value")
+    )
     changes = rows.select(F.inline(F.array(on_arrival, on_leaving)))
     return changes.where(F.col("change_type").isNotNull())
 
@@ -67,7 +64,8 @@ def reversions(feed: DataFrame) -> DataFrame:
     """
     version = [name for name in PLAYER_COLUMNS if name != "club"]
     same_version = Window.partitionBy(*version).orderBy("snapshot_date")
-    rows = snapshot_rows(feed).withColumn("previous", F.lag("snapshot_date").over(player_timeline()))
+    previous = F.lag("snapshot_date").over(player_timeline())
+    rows = snapshot_rows(feed).withColumn("previous", previous)
     sightings = rows.withColumns(
         {
             "first_seen": F.min("snapshot_date").over(same_version),
@@ -79,8 +77,9 @@ def reversions(feed: DataFrame) -> DataFrame:
 
 
 def club_moves(feed: DataFrame) -> DataFrame:
-    """Each change between a player's successive known clubs, with their market value after it."""
-    moves = snapshot_rows(feed).where(F.col("club").isNotNull()).select(
+    """Each change between a player's successive known clubs, with the market value after it."""
+    memberships = snapshot_rows(feed).where(F.col("club").isNotNull())
+    moves = memberships.select(
         "player_id",
         "snapshot_date",
         F.lag("snapshot_date").over(player_timeline()).alias("previous_date"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from squadledger.operators.clean import normalize_money
 from squadledger.operators.latest import greatest_row
+from squadledger.operators.ordering import calendar_of
 from squadledger.players import MONEY_COLUMNS
 
 
@@ -20,12 +21,14 @@ def newest_stored_rows(stored: DataFrame, **aggregates: Column) -> DataFrame:
 
 def current_roster(stored: DataFrame) -> DataFrame:
     """Each player's newest stored row, with how many rows they have and since when."""
-    return newest_stored_rows(stored, stored_rows=F.count("*"), first_stored_at=F.min("updated_at"))
+    since = F.min("updated_at")
+    return newest_stored_rows(stored, stored_rows=F.count("*"), first_stored_at=since)
 
 
 def newest_feed_rows(feed: DataFrame, **aggregates: Column) -> DataFrame:
     """Each player's last received raw row of the newest snapshot that has them."""
-    return greatest_row(identified(feed), ["player_id"], ["snapshot_date", "received_at"], **aggregates)
+    recency = ["snapshot_date", "received_at"]
+    return greatest_row(identified(feed), ["player_id"], recency, **aggregates)
 
 
 def snapshot_rows(feed: DataFrame) -> DataFrame:
@@ -35,18 +38,15 @@ def snapshot_rows(feed: DataFrame) -> DataFrame:
 
 
 def player_timeline() -> WindowSpec:
-    """A player's :func:`snapshot_rows` in date order: never more rows than there are snapshots."""
+    """A player's :func:`snapshot_rows` in date order: at most one row for each snapshot."""
     return Window.partitionBy("player_id").orderBy("snapshot_date")
 
 
 def with_neighbouring_snapshots(rows: DataFrame, feed: DataFrame) -> DataFrame:
     """Add the feed's ``previous_snapshot`` and ``next_snapshot`` dates; null at either end."""
-    dates = feed.select("snapshot_date").distinct()
-    ordered = dates.agg(F.sort_array(F.collect_list("snapshot_date")).alias("dates"))
-    calendar = ordered.select("dates", F.posexplode("dates").alias("place", "snapshot_date")).select(
+    calendar = calendar_of(feed.select("snapshot_date").distinct()).select(
         "snapshot_date",
-        F.get("dates", F.col("place") - 1).alias("previous_snapshot"),
-        F.get("dates", F.col("place") + 1).alias("next_snapshot"),
+        F.col("previous.snapshot_date").alias("previous_snapshot"),
+        F.col("next.snapshot_date").alias("next_snapshot"),
     )
-    # At most one row per calendar day, whatever the size of the feed.
-    return rows.join(F.broadcast(calendar), "snapshot_date")
+    return rows.join(calendar, "snapshot_date")

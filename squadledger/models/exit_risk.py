@@ -6,8 +6,15 @@ from pyspark.sql import functions as F
 
 from squadledger.history.timelines import leaves_after_snapshot
 from squadledger.history.versions import snapshot_rows, with_neighbouring_snapshots
-from squadledger.models.features import as_vector, clamp, excess_over, linear_score, plausible
-from squadledger.sources.scratch import materialize
+from squadledger.models.features import (
+    as_vector,
+    clamp,
+    excess_over,
+    linear_score,
+    plausible,
+    weighted_mean,
+)
+from squadledger.runtime.scratch import materialize
 
 # What senders write as the club of a player who has none.
 NO_CLUB = "Unattached"
@@ -33,7 +40,7 @@ def learn_exit_risk(labelled: DataFrame) -> Column:
         labelled.groupBy(*(value.alias(name) for name, value in traits.items()), "exited").count(),
         rows=F.sum("count"),
         exits=F.sum(F.col("exited").cast("int") * F.col("count")),
-        **{name: F.avg(name) for name in ("age", "score", "log_salary")},
+        **{name: weighted_mean(F.col(name)) for name in ("age", "score", "log_salary")},
     )
     rows, exits = examples.measures["rows"] or 0, examples.measures["exits"] or 0
     if exits in (0, rows):
@@ -67,7 +74,8 @@ def forecast_exit_risk(feed: DataFrame) -> DataFrame:
     labelled = materialize(label_exits(feed)).rows
     is_newest = F.col("next_snapshot").isNull()
     risk = learn_exit_risk(labelled.where(~is_newest))
-    return labelled.where(is_newest).select("player_id", "age", "score", "club", "salary", risk.alias("risk"))
+    players = labelled.where(is_newest)
+    return players.select("player_id", "age", "score", "club", "salary", risk.alias("risk"))
 
 
 def _traits() -> dict[str, Column]:
@@ -83,5 +91,8 @@ def _traits() -> dict[str, Column]:
 
 
 def _features(traits: dict[str, Column], typical: dict[str, float | None]) -> list[Column]:
-    filled = {name: F.coalesce(value.cast("double"), F.lit(typical.get(name) or 0.0)) for name, value in traits.items()}
+    filled = {
+        name: F.coalesce(value.cast("double"), F.lit(typical.get(name) or 0.0))
+        for name, value in traits.items()
+    }
     return [*filled.values(), excess_over(filled["age"], 27)]

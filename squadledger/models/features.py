@@ -34,6 +34,11 @@ def excess_over(value: Column, knot: float) -> Column:
     return F.greatest(value - knot, F.lit(0))
 
 
+def weighted_mean(value: Column) -> Column:
+    """Aggregate: the mean over examples that each stand for ``count`` rows, skipping nulls."""
+    return F.sum(value * F.col("count")) / F.sum(F.when(value.isNotNull(), F.col("count")))
+
+
 def as_vector(features: Sequence[Column]) -> Column:
     """The ``features`` column that Spark ML estimators read."""
     return array_to_vector(F.array(*(value.cast("double") for value in features))).alias("features")

@@ -1,7 +1,10 @@
 """Estimating market value from age, score and salary."""
 
+import math
+from collections.abc import Mapping
+
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadledger.models.features import (
@@ -12,11 +15,16 @@ from squadledger.models.features import (
     is_sound,
     linear_score,
     plausible,
+    weighted_mean,
 )
+from squadledger.runtime.scratch import ScratchTable, materialize, released_afterwards
 
 _AGE_KNOTS = (22, 27, 31, 35)
 
-# Rows that the first fit misses by more than this many times its typical error are taken for
+# Rows whose logarithms of value and salary agree this closely make one weighted example.
+_CELL_WIDTH = 0.25
+
+# Examples that the first fit misses by more than this many times its typical error are taken for
 # amounts with the wrong unit.
 _OUTLIER_ERRORS = 2.5
 
@@ -28,40 +36,57 @@ def learn_market_value(stored: DataFrame) -> Column:
     without the rows that the first fit shows to be far off. The estimate is always positive and
     finite: an absurd or missing input counts as typical. With nothing to learn from it is 1.
     """
-    label = F.log("market_value")
-    sound = stored.where(is_sound())
-    typical = sound.agg(
-        F.avg("age").alias("age"),
-        F.avg("score").alias("score"),
-        F.avg(_log_salary()).alias("log_salary"),
-        F.stddev_pop(_log_salary()).alias("log_salary_spread"),
-        F.min(label).alias("lowest"),
-        F.max(label).alias("highest"),
-    ).first()
-    if typical.lowest == typical.highest:
-        return F.exp(F.lit(typical.lowest or 0.0))
-
-    features = _features(typical)
-    estimator = LinearRegression(solver="normal", regParam=1e-6)
-
-    def fit(rows: DataFrame) -> tuple[Column, float]:
-        model = estimator.fit(rows.select(as_vector(features), label.alias("label")))
-        prediction = linear_score(features, model.coefficients.toArray(), model.intercept)
-        return prediction, model.summary.rootMeanSquaredError
-
-    rough, error = fit(sound)
-    refined, _ = fit(sound.where(F.abs(label - rough) <= _OUTLIER_ERRORS * error + 1e-6))
-    return F.exp(clamp(refined, typical.lowest - 1, typical.highest + 1))
+    with released_afterwards():
+        examples = _examples(stored)
+        lowest, highest = examples.measures["lowest"], examples.measures["highest"]
+        if lowest == highest:
+            return F.exp(F.lit(lowest or 0.0))
+        features = _features(examples.measures)
+        rough, error = _fit(examples.rows, features)
+        is_credible = F.abs(F.col("label") - rough) <= _OUTLIER_ERRORS * error + 1e-6
+        refined, _ = _fit(examples.rows.where(is_credible), features)
+    return F.exp(clamp(refined, lowest - 1, highest + 1))
+
+
+def _examples(stored: DataFrame) -> ScratchTable:
+    """The sound rows averaged by cell, so that one scan serves both fits at any size of store."""
+    log_value = F.log("market_value")
+    cells = stored.where(is_sound()).groupBy(
+        "age", "score", F.floor(log_value / _CELL_WIDTH), F.floor(_log_salary() / _CELL_WIDTH)
+    )
+    means = cells.agg(
+        F.exp(F.avg(_log_salary())).alias("salary"),
+        F.avg(log_value).alias("label"),
+        F.count("*").alias("count"),
+    )
+    return materialize(
+        means.select("age", "score", "salary", "label", "count"),
+        age=weighted_mean(F.col("age")),
+        score=weighted_mean(F.col("score")),
+        log_salary=weighted_mean(_log_salary()),
+        log_salary_squared=weighted_mean(_log_salary() ** 2),
+        lowest=F.min("label"),
+        highest=F.max("label"),
+    )
+
+
+def _fit(examples: DataFrame, features: list[Column]) -> tuple[Column, float]:
+    """The fitted logarithm of the value, and its root mean squared error."""
+    estimator = LinearRegression(solver="normal", regParam=1e-6, weightCol="count")
+    model = estimator.fit(examples.select(as_vector(features), "label", "count"))
+    prediction = linear_score(features, model.coefficients.toArray(), model.intercept)
+    return prediction, model.summary.rootMeanSquaredError
 
 
 def _log_salary() -> Column:
     return F.when(is_amount("salary"), F.log("salary"))
 
 
-def _features(typical: Row) -> list[Column]:
-    age = F.coalesce(plausible("age"), F.lit(typical.age))
-    score = F.coalesce(plausible("score"), F.lit(typical.score))
-    middle, reach = typical.log_salary or 0.0, 3 * (typical.log_salary_spread or 0.0)
+def _features(typical: Mapping[str, float | None]) -> list[Column]:
+    age = F.coalesce(plausible("age"), F.lit(typical["age"]))
+    score = F.coalesce(plausible("score"), F.lit(typical["score"]))
+    middle = typical["log_salary"] or 0.0
+    reach = 3 * math.sqrt(max((typical["log_salary_squared"] or 0.0) - middle**2, 0.0))
     unpaid = _log_salary().isNull().cast("double")
     return [
         age,
@@ -69,5 +94,5 @@ def _features(typical: Row) -> list[Column]:
         score,
         F.zeroifnull(clamp(_log_salary() - middle, -reach, reach)),
         unpaid,
-        unpaid * (score - typical.score),
+        unpaid * (score - typical["score"]),
     ]

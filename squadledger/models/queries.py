@@ -14,8 +14,11 @@ from squadledger.sources.tables import Tables
 def market_value_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every feed row with a market value estimated by a model learnt from the store."""
     tables = Tables(spark, sf_dir)
-    rows = tables.feed.select("player_id", "snapshot_date", "age", "score", "salary", "market_value")
-    return normalize_money(rows, MONEY_COLUMNS).withColumn("estimate", learn_market_value(tables.stored))
+    rows = tables.feed.select(
+        "player_id", "snapshot_date", "age", "score", "salary", "market_value"
+    )
+    estimate = learn_market_value(tables.stored)
+    return normalize_money(rows, MONEY_COLUMNS).withColumn("estimate", estimate)
 
 
 def player_exit_risk(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadledger.models.features import as_vector, is_amount, is_sound
-from squadledger.sources.scratch import materialize
+from squadledger.runtime.scratch import materialize
 
 _SEEDS = (1, 2, 3)
 
@@ -27,7 +27,8 @@ def segment_players(roster: DataFrame, segments: int = 8) -> DataFrame:
         **{f"mean_{name}": F.avg(value) for name, value in features.items()},
         **{f"spread_{name}": F.stddev_pop(value) for name, value in features.items()},
     )
-    if players.row_count == 0:
+    # Spark's k-means fails on fewer than two distinct points.
+    if not any(players.measures[f"spread_{name}"] for name in features):
         return players.rows.withColumn("segment", F.lit(0))
     scaled = [
         (value - players.measures[f"mean_{name}"]) / (players.measures[f"spread_{name}"] or 1.0)

@@ -1,12 +1,13 @@
 """Finding the version of something that was in force at each row's time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadledger.functions.columns import column, columns
 from squadledger.functions.utc import day_of
 from squadledger.operators.joins import broadcast_if_small
-from squadledger.sources.scratch import materialize
+from squadledger.operators.ordering import with_successor
+from squadledger.runtime.scratch import materialize
 
 
 def join_version_in_force(
@@ -16,16 +17,16 @@ def join_version_in_force(
 
     Ties go to the greatest version, and a row from before all versions gets null. The periods
     of validity are cut into days, which turns the range condition into an equi-join in which a
-    row meets only the versions of its own day. ``versions`` is a log of releases or downloads:
-    its ids and times are ordered in one task, while ``rows`` are never sorted.
+    row meets only the versions of its own day. ``rows`` are never put in time order.
     """
     since, until = F.col("_since"), F.col("_until")
-    successor = F.lead(column(valid_from)).over(Window.orderBy(*columns([valid_from, version])))
-    periods = versions.select(
-        column(version), column(valid_from).alias("_since"), successor.alias("_until")
+    periods = with_successor(versions, valid_from, version).select(
+        column(version),
+        column(valid_from).alias("_since"),
+        F.col("successor")[valid_from].alias("_until"),
     )
-    days = F.sequence(day_of(since), day_of(F.coalesce(until, since)))
-    by_day = materialize(periods.withColumn("_day", F.explode(days)), last=F.max(F.unix_date("_day")))
+    days = F.explode(F.sequence(day_of(since), day_of(F.coalesce(until, since))))
+    by_day = materialize(periods.withColumn("_day", days), last=F.max(F.unix_date("_day")))
     # The open-ended period is listed up to the day it began, so later rows look there.
     last_day = F.date_from_unix_date(F.lit(by_day.measures["last"]).cast("int"))
     in_force = (

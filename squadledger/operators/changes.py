@@ -31,7 +31,9 @@ def unseen_rows(
     return batch.join(seen, matches, "left_anti")
 
 
-def mark_seen(batch: DataFrame, existing: DataFrame, compared: Sequence[str], into: str) -> DataFrame:
+def mark_seen(
+    batch: DataFrame, existing: DataFrame, compared: Sequence[str], into: str
+) -> DataFrame:
     """Add a flag that tells whether an existing row is equal in ``compared``; null equals null."""
     seen, matches = _distinct_values(existing, compared)
     joined = batch.join(seen.withColumn(into, F.lit(True)), matches, "left")

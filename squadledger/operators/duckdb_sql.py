@@ -10,7 +10,8 @@ def money(text: str) -> str:
 
     def number(dropped: str) -> str:
         pattern = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$"
-        return f"TRY_CAST(regexp_extract(translate({text}, '{dropped}', ''), '{pattern}', 1) AS DOUBLE)"
+        digits = f"regexp_extract(translate({text}, '{dropped}', ''), '{pattern}', 1)"
+        return f"TRY_CAST({digits} AS DOUBLE)"
 
     return f"""(CASE right({text}, 1) WHEN 'M' THEN {number("€M")} * 1000000
                                       WHEN 'K' THEN {number("€K")} * 1000
@@ -19,12 +20,15 @@ def money(text: str) -> str:
 
 def same(left: str, right: str, names: str) -> str:
     """Two relations agree in the comma-separated columns, null equalling null."""
-    return " AND ".join(f"{left}.{name} IS NOT DISTINCT FROM {right}.{name}" for name in names.split(", "))
+    return " AND ".join(
+        f"{left}.{name} IS NOT DISTINCT FROM {right}.{name}" for name in names.split(", ")
+    )
 
 
 def with_money(rows: str) -> str:
     """A relation with both money columns parsed."""
-    return f"""(SELECT * REPLACE ({money("market_value")} AS market_value, {money("salary")} AS salary)
+    return f"""(SELECT * REPLACE ({money("market_value")} AS market_value,
+                                  {money("salary")} AS salary)
                 FROM {rows})"""
 
 

@@ -1,11 +1,14 @@
 """Adding a column from a key-value lookup."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadledger.functions.columns import column, columns
 from squadledger.functions.lookup import UNKNOWN
 from squadledger.operators.joins import join_many_to_one
+from squadledger.runtime.sizes import measure
 
 _KEY, _VALUE, _LISTED = "_lookup_key", "_lookup_value", "_lookup_listed"
 
@@ -23,7 +26,9 @@ def enrich(
         raise ValueError(f"a lookup has a key and a value column, not {lookup.columns}")
     pairs = lookup.toDF(_KEY, _VALUE)
     pairs = pairs.withColumn(_KEY, F.col(_KEY).try_cast(rows.schema[on].dataType))
-    joined = join_many_to_one(rows.withColumn(_KEY, column(on)), _one_per_key(pairs), [_KEY])
+    # The pairs bound the size of the entries, and can be measured without a shuffle.
+    entries = replace(measure(pairs), rows=_one_per_key(pairs))
+    joined = join_many_to_one(rows.withColumn(_KEY, column(on)), entries, [_KEY])
     value = F.when(F.col(_LISTED), F.col(_VALUE)).otherwise(F.lit(default))
     names = rows.columns if into in rows.columns else [*rows.columns, into]
     return joined.withColumn(into, value).select(*columns(names))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadledger.operators.joins import join_many_to_one, repeated_join
-from squadledger.sources.scratch import ScratchTable, materialize
+from squadledger.runtime.scratch import ScratchTable, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _downward(edges: DataFrame) -> DataFrame:
     """The distinct edges, each from its larger end ``node`` to its smaller end ``root``."""
     pairs = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
-    return pairs.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
+    return pairs.select(F.greatest("a", "b"), F.least("a", "b")).toDF("node", "root").distinct()
 
 
 def _lowest_neighbours(links: DataFrame) -> ScratchTable:
@@ -98,7 +98,8 @@ def page_rank(
             even_part = (1 - (newest.measures["total"] or 0)) / node_count
     links.release()
     rank = (even_part + F.zeroifnull("inflow")).alias("rank")
-    return node_table.rows.join(inflow_rows, "node", "left").select("node", rank, "weight_in", "weight_out")
+    ranked = node_table.rows.join(inflow_rows, "node", "left")
+    return ranked.select("node", rank, "weight_in", "weight_out")
 
 
 def _node_weights(nodes: DataFrame, edges: DataFrame) -> DataFrame:

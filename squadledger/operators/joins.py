@@ -6,9 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadledger.functions.columns import columns, total_bytes
-from squadledger.operators.caching import cached
-from squadledger.sources.scratch import ScratchTable
+from squadledger.functions.columns import columns
+from squadledger.operators.frequent import frequent_items
+from squadledger.runtime.caching import cached
+from squadledger.runtime.sizes import Measured, measure
 
 BROADCAST_LIMIT_SETTING = "spark.squadledger.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -18,24 +19,22 @@ MAX_HOT_KEYS = 1_000
 _TRACKED_KEYS = 10 * MAX_HOT_KEYS
 
 
-def fits_broadcast(table: DataFrame | ScratchTable) -> bool:
-    """Whether a table stays within the session's broadcast limit. A frame is measured by a job."""
-    if isinstance(table, ScratchTable):
-        rows, size = table.rows, table.byte_size
-    else:
-        rows, size = table, table.agg(total_bytes(table.schema)).first()[0]
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return size <= int(limit)
+def fits_broadcast(table: Measured) -> bool:
+    """Whether a table stays within the session's broadcast limit."""
+    settings = table.rows.sparkSession.conf
+    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return table.byte_size <= limit
 
 
-def broadcast_if_small(table: DataFrame | ScratchTable) -> DataFrame:
+def broadcast_if_small(table: DataFrame | Measured) -> DataFrame:
     """The table's rows, marked for broadcast if they measure small enough."""
-    return F.broadcast(_rows_of(table)) if fits_broadcast(table) else _rows_of(table)
+    table = measure(table)
+    return F.broadcast(table.rows) if fits_broadcast(table) else table.rows
 
 
 def join_many_to_one(
     rows: DataFrame,
-    lookup: DataFrame | ScratchTable,
+    lookup: DataFrame | Measured,
     on: Sequence[str],
     key_source: DataFrame | None = None,
 ) -> DataFrame:
@@ -48,20 +47,20 @@ def join_many_to_one(
     Pass a costly lookup as a scratch table, whose size is known. If ``rows`` are costly,
     ``key_source`` offers a cheaper frame with the same hot keys.
     """
-    on, values = list(on), _rows_of(lookup)
-    if any(rows.schema[name].dataType != values.schema[name].dataType for name in on):
+    on, lookup = list(on), measure(lookup)
+    if any(rows.schema[name].dataType != lookup.rows.schema[name].dataType for name in on):
         raise TypeError(f"the join keys {on} must have the same types on both sides")
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(values), on, "left")
+        return rows.join(F.broadcast(lookup.rows), on, "left")
     if rows.isStreaming:
-        return rows.join(values, on, "left")
+        return rows.join(lookup.rows, on, "left")
     is_hot = _hot_key_test(rows if key_source is None else key_source, on)
-    return _split_join(rows.where(is_hot), rows.where(~is_hot), values, on, is_hot)
+    return _split_join(rows.where(is_hot), rows.where(~is_hot), lookup.rows, on, is_hot)
 
 
 @contextmanager
 def repeated_join(
-    rows: DataFrame, on: Sequence[str], largest_lookup: ScratchTable
+    rows: DataFrame, on: Sequence[str], largest_lookup: Measured
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A :func:`join_many_to_one` for a series of lookups, which shuffles ``rows`` at most once."""
     on = list(on)
@@ -77,6 +76,7 @@ def repeated_join(
 def _split_join(
     hot: DataFrame, others: DataFrame, lookup: DataFrame, on: list[str], is_hot: Column
 ) -> DataFrame:
+    # One lookup row for each of at most MAX_HOT_KEYS keys.
     in_place = hot.join(F.broadcast(lookup.where(is_hot)), on, "left")
     return in_place.union(others.join(lookup, on, "left"))
 
@@ -84,11 +84,7 @@ def _split_join(
 def _hot_key_test(rows: DataFrame, on: Sequence[str]) -> Column:
     """A condition that holds for the hot keys, found with a fixed-size sketch of their hashes."""
     key_hash = F.xxhash64(*columns(on))
-    frequent = F.call_function("approx_top_k", key_hash, F.lit(MAX_HOT_KEYS), F.lit(_TRACKED_KEYS))
-    total, candidates = rows.agg(F.count("*"), frequent).first()
+    found = frequent_items(rows, {"hashes": key_hash}, MAX_HOT_KEYS, _TRACKED_KEYS).first()
+    total, candidates = found or (0, [])
     hot = [hashed for hashed, count in candidates if count * MAX_HOT_KEYS >= total]
     return key_hash.isin(hot) if hot else F.lit(False)
-
-
-def _rows_of(table: DataFrame | ScratchTable) -> DataFrame:
-    return table.rows if isinstance(table, ScratchTable) else table

@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from squadledger.functions.columns import column
-from squadledger.sources.partition_folders import NULL_FOLDER, Partition
+
+# A partition is identified by its value as text; None stands for the null partition.
+Partition = str | None
+
+# Spark's folder name for null and for empty text.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # Far more folders than a dataset should have: beyond this the partition column is a mistake.
 MAX_PARTITIONS = 100_000
@@ -31,7 +36,7 @@ def as_read_back(name: str) -> Column:
 
 def collect_report(summary: DataFrame) -> list[Row]:
     """Fetch a summary that has a few rows per partition, refusing one that has outgrown that."""
-    fetched = summary.coalesce(1).take(MAX_PARTITIONS + 1)
+    fetched = summary.take(MAX_PARTITIONS + 1)
     if len(fetched) > MAX_PARTITIONS:
         raise ValueError(f"over {MAX_PARTITIONS} partitions: choose a coarser partition column")
     return fetched

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from squadledger.functions.columns import column, columns
 from squadledger.functions.utc import floor_divide
-from squadledger.sources.scratch import materialize
+from squadledger.runtime.scratch import materialize
 
 SLICE_ROWS_SETTING = "spark.squadledger.rankSliceRows"
 DEFAULT_SLICE_ROWS = 1_000_000

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from squadledger.functions.columns import column, columns
 from squadledger.operators.joins import join_many_to_one
-from squadledger.sources.scratch import materialize
+from squadledger.runtime.scratch import materialize
 
 # Up to this size, comparing a bucket's texts costs less than dividing it once more.
 CROWD = 256
@@ -86,7 +86,8 @@ def _uncrowded(entries: DataFrame, max_distance: int, crowd: int) -> DataFrame:
         marked = join_many_to_one(entries, crowded, ["_bucket"])
         paired, divisible = F.col("_paired"), F.col("_length") > max_distance
         settled.append(marked.where(paired.isNull() | (paired & ~divisible)).drop("_paired"))
-        entries = materialize(_divide(marked.where(paired & divisible).drop("_paired"), max_distance)).rows
+        to_divide = marked.where(paired & divisible).drop("_paired")
+        entries = materialize(_divide(to_divide, max_distance)).rows
 
 
 def _divide(entries: DataFrame, max_distance: int) -> DataFrame:

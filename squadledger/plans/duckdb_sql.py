@@ -22,13 +22,22 @@ _BATCH = f"(SELECT DISTINCT {PLAYER}, continent FROM {CLEAN_FEED})"
 
 
 def _unstored(batch: str) -> str:
-    return f"SELECT * FROM {batch} ANTI JOIN stored_players USING ({VERSION}) WHERE continent IS NOT NULL"
+    return f"""SELECT * FROM {batch} ANTI JOIN stored_players USING ({VERSION})
+               WHERE continent IS NOT NULL"""
 
 
 def _store_plus(rows: str) -> str:
     return f"SELECT * FROM stored_players UNION ALL SELECT *, {_LOAD_TIME} FROM ({rows})"
 
 
+def _repaired_money(text: str) -> str:
+    bare = f"rtrim(replace(replace({text}, 'â‚¬', ''), '€', ''))"
+    return f"""coalesce({money(text)}, CASE
+        WHEN {bare} ~ '^[1-9][0-9]?[0-9]?(,[0-9][0-9][0-9])+$' THEN replace({bare}, ',', '')::DOUBLE
+        WHEN {bare} LIKE '%B' THEN TRY_CAST(replace({bare}, 'B', 'e9') AS DOUBLE)
+        ELSE {money(f"upper({bare})")} END)"""
+
+
 PREPARED_SNAPSHOTS_SQL = f"""
 SELECT DISTINCT {PLAYER}, continent, {SNAPSHOT_START} AS updated_at FROM {CLEAN_FEED}
 """
@@ -54,7 +63,8 @@ LOADED_STORE_SQL = _store_plus(NEW_ROWS_SQL)
 NULL_SAFE_LOADED_STORE_SQL = _store_plus(NULL_SAFE_NEW_ROWS_SQL)
 
 _CSV_BATCH = f"""(
-    SELECT DISTINCT {PLAYER}, CASE WHEN country IS NULL THEN 'Unknown' ELSE continent END AS continent
+    SELECT DISTINCT {PLAYER},
+           CASE WHEN country IS NULL THEN 'Unknown' ELSE continent END AS continent
     FROM {with_money(STANDARD_CSV_PLAYERS)} LEFT JOIN (
         SELECT * FROM ({RESPONSE_MAPPINGS_SQL}) WHERE fetch_id = (
             SELECT fetch_id FROM {USABLE_RESPONSES} ORDER BY fetched_at DESC, fetch_id DESC LIMIT 1)
@@ -80,6 +90,21 @@ SELECT * EXCLUDE (continent), concat_ws(',',
 FROM {PLACED_FEED} WHERE reasons <> ''
 """
 
+REPLAYED_ROWS_SQL = f"""
+WITH checked AS (
+    SELECT f.* REPLACE ({_repaired_money("f.market_value")} AS market_value,
+                        {_repaired_money("f.salary")} AS salary),
+           list_count([f.market_value, f.salary]) AS texts,
+           list_count([{money("f.market_value")}, {money("f.salary")}]) AS readable
+    FROM {PLACED_FEED} f WHERE continent IS NOT NULL
+), loaded AS (
+    SELECT {VERSION} FROM stored_players UNION SELECT {VERSION} FROM checked WHERE readable = texts
+)
+SELECT DISTINCT {PLAYER}, continent, TIMESTAMPTZ '2025-01-02 00:00:00+00' AS updated_at
+FROM checked b ANTI JOIN loaded s ON {same("b", "s", VERSION)}
+WHERE readable < texts AND list_count([market_value, salary]) = texts
+"""
+
 MERGED_ROSTER_SQL = f"""
 WITH roster AS {ROSTER}, incoming AS (SELECT {PLAYER}, continent FROM {NEWEST_FEED_ROWS}),
 changed AS (SELECT * FROM incoming EXCEPT SELECT {PLAYER}, continent FROM roster)

@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadledger.functions.columns import columns, names_except
-from squadledger.operators.caching import cached
 from squadledger.operators.changes import possible_matches, unseen_rows
 from squadledger.operators.clean import as_utc, deduplicate, stamp
-from squadledger.operators.partitions import as_read_back, partition_totals
+from squadledger.operators.partitions import Partition, as_read_back, partition_totals
 from squadledger.plans.prepare import ROW_PRESERVING_STAGES, can_match, clean, is_dropped
 from squadledger.plans.spec import LoadSpec
-from squadledger.sources.partition_folders import Partition
+from squadledger.runtime.caching import cached
 from squadledger.sources.run_log import run_name, run_time
 from squadledger.sources.store import ParquetStore
 
@@ -88,7 +87,7 @@ class PendingLoad:
     def commit(self) -> LoadReport:
         """Append the new rows and record the run, as failed if an error ends it."""
         restarted = self.store.log.has(self.run, "started")
-        with self.store.log.running(self.run, batch=self.batch.digest) as summary:
+        with self.store.log.running(self.run) as summary:
             self.store.append(self._missing_rows(restarted), file_prefix=self.run)
             report = self._report()
             summary.update(report.stage_counts())
@@ -135,9 +134,9 @@ def load(
 ) -> LoadReport:
     """Clean ``rows`` and append those that are new to the store at ``root``, stamped ``at``.
 
-    The load time identifies a load: running it again with the same time completes it and adds
-    nothing twice. Without a time the load is stamped now, unless the store's last load stopped
-    while storing this very batch, in which case that load is completed.
+    Batch and time identify a load: running it again with both completes it and adds nothing
+    twice. Without a time the load is stamped now, unless the last load of this very batch
+    stopped midway, in which case that load is completed.
     """
     with begin_load(rows, lookup, root, spec, at) as pending:
         return pending.commit()
@@ -150,9 +149,12 @@ def begin_load(
     """Do all of :func:`load` that can fail on bad input, and leave the write to the caller."""
     store = ParquetStore(rows.sparkSession, root, spec.partition_column)
     with open_batch(clean(rows.drop(spec.stamp_column), lookup, spec), spec) as batch:
-        at = as_utc(at or _time_of_stopped_load(store, batch) or datetime.now(UTC))
+        kind = f"load-{batch.digest}"
+        if at is None:
+            stopped = store.log.stopped_run(kind)
+            at = run_time(stopped) if stopped else datetime.now(UTC)
         stamped = replace(batch, rows=stamp(batch.rows, spec.stamp_column, at))
-        yield PendingLoad(store, stamped, spec, run_name("load", at))
+        yield PendingLoad(store, stamped, spec, run_name(kind, as_utc(at)))
 
 
 @contextmanager
@@ -178,8 +180,7 @@ def open_batch(cleaned: DataFrame, spec: LoadSpec) -> Iterator[Batch]:
         )
 
 
-def _time_of_stopped_load(store: ParquetStore, batch: Batch) -> datetime | None:
-    stopped = store.log.stopped_run("load")
-    if stopped and store.log.details(stopped, "started") == {"batch": batch.digest}:
-        return run_time(stopped)
-    return None
+def half_stored_loads(store: ParquetStore) -> list[str]:
+    """The loads that stopped with some of their files in the store and have not been completed."""
+    stopped = (run for run, outcome in store.log.outcomes().items() if outcome != "succeeded")
+    return [run for run in stopped if store.has_files_of(run)]

@@ -22,7 +22,7 @@ from squadledger.functions.columns import column
 from squadledger.functions.csv_text import field_at, narrowest_type, place_of, read_as
 from squadledger.plans.csv_load import CsvLoadReport, require_settings, screen_files
 from squadledger.plans.load import load
-from squadledger.plans.spec import RERUNNABLE_PLAYER_LOAD
+from squadledger.plans.spec import RERUNNABLE_PLAYER_LOAD, LoadSpec
 from squadledger.players import CSV_FIELDS, PLAYER_SCHEMA, REQUIRED_CSV_NAMES
 from squadledger.sources.csv_files import CsvFiles, missing_from_header
 from squadledger.sources.lookups import read_mapping
@@ -46,7 +46,12 @@ class OpenLoadReport(CsvLoadReport):
 
 
 def load_open_csv(
-    spark: SparkSession, source: str, mapping: str, target: str, at: datetime | None = None
+    spark: SparkSession,
+    source: str,
+    mapping: str,
+    target: str,
+    at: datetime | None = None,
+    spec: LoadSpec = OPEN_PLAYER_LOAD,
 ) -> OpenLoadReport:
     """Load the files at ``source`` with all their columns into the store at ``target``."""
     require_settings(source=source, mapping=mapping, target=target)
@@ -54,7 +59,7 @@ def load_open_csv(
     has_required = F.size(missing_from_header(REQUIRED_CSV_NAMES)) == 0
     accepted, refused = screen_files(CsvFiles.at(spark, source), has_required)
 
-    stored = ParquetStore(spark, target, OPEN_PLAYER_LOAD.partition_column).schema() or ()
+    stored = ParquetStore(spark, target, spec.partition_column).schema() or ()
     known = {field.name: field.dataType for field in PLAYER_SCHEMA}
     for field in stored:
         if field.name not in _MADE_BY_LOAD:
@@ -63,7 +68,7 @@ def load_open_csv(
     added = _infer_types(texts, [name for name in texts.columns if name not in (*known, _SURPLUS)])
     types = known | {name: DataType.fromDDL(ddl) for name, ddl in added.items()}
 
-    loaded = load(_typed(texts, types), continents, target, OPEN_PLAYER_LOAD, at)
+    loaded = load(_typed(texts, types), continents, target, spec, at)
     logger.info("%s added the columns %s", loaded.run, added)
     return OpenLoadReport(loaded, refused, added)
 
@@ -95,7 +100,8 @@ def column_names(header: Column) -> Column:
 
 def _all_fields(delivery: CsvFiles, known: Iterable[str]) -> DataFrame:
     """A text column for each known or delivered column, and any fields beyond the header's."""
-    renamed = replace(delivery, files=delivery.files.withColumn("header", column_names(F.col("header"))))
+    files = delivery.files.withColumn("header", column_names(F.col("header")))
+    renamed = replace(delivery, files=files)
     delivered = renamed.files.select(F.explode("header")).distinct().take(MAX_COLUMNS + 1)
     if len(delivered) > MAX_COLUMNS:
         raise ValueError(f"over {MAX_COLUMNS} different columns: are these files without headers?")
@@ -103,10 +109,8 @@ def _all_fields(delivery: CsvFiles, known: Iterable[str]) -> DataFrame:
     places = {f"place_{no}": place_of(F.col("header"), name) for no, name in enumerate(names)}
     lines = renamed.data_lines(header_copies=False, width=F.size("header"), **places)
     surplus = F.array_join(F.slice("fields", F.col("width") + 1, F.size("fields")), ",")
-    return lines.select(
-        *(field_at(F.col("fields"), F.col(place)).alias(name) for place, name in zip(places, names)),
-        F.nullif(surplus, F.lit("")).alias(_SURPLUS),
-    )
+    texts = (field_at(F.col("fields"), F.col(place)) for place in places)
+    return lines.select(*texts, F.nullif(surplus, F.lit(""))).toDF(*names, _SURPLUS)
 
 
 def _infer_types(texts: DataFrame, names: list[str]) -> dict[str, str]:

@@ -32,7 +32,8 @@ def prepare(
 
 def stamp_by_snapshot(rows: DataFrame, spec: LoadSpec, snapshot_column: str) -> DataFrame:
     """Turn the snapshot date into the load time: that day at 00:00:00 UTC."""
-    return stamp(rows, spec.stamp_column, start_of_day(column(snapshot_column))).drop(snapshot_column)
+    loaded_at = start_of_day(column(snapshot_column))
+    return stamp(rows, spec.stamp_column, loaded_at).drop(snapshot_column)
 
 
 def prepare_snapshots(

@@ -22,13 +22,14 @@ from squadledger.plans.open_schema import load_open_csv
 from squadledger.plans.prepare import new_rows, prepare, prepare_snapshots, preview_counts
 from squadledger.plans.spec import PLAYER_LOAD, RERUNNABLE_PLAYER_LOAD, LoadSpec
 from squadledger.plans.upsert import upsert_players
-from squadledger.plans.validation import load_validated
+from squadledger.plans.validation import load_validated, replay_quarantine
 from squadledger.plans.working_copies import delivery_of, new_location, new_store, store_holding
 from squadledger.players import STORE_SCHEMA
 from squadledger.sources.tables import Tables
 
 # A fixed load time makes the results repeatable.
 LOAD_TIME = datetime(2025, 1, 1, tzinfo=UTC)
+NEXT_DAY = LOAD_TIME + timedelta(days=1)
 
 
 def prepare_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def incremental_load_idempotent(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The store after the rerunnable load has had the same feed on two successive days."""
     tables = Tables(spark, sf_dir)
     store = store_holding(tables.stored)
-    for at in (LOAD_TIME, LOAD_TIME + timedelta(days=1)):
+    for at in (LOAD_TIME, NEXT_DAY):
         load(tables.players, tables.mapping, store.root, RERUNNABLE_PLAYER_LOAD, at)
     return store.read(STORE_SCHEMA)
 
@@ -114,7 +115,17 @@ def validated_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     store = store_holding(tables.stored)
     quarantine = new_location(spark, "quarantine")
-    return load_validated(tables.feed, tables.mapping, store.root, quarantine, LOAD_TIME).quarantined
+    report = load_validated(tables.feed, tables.mapping, store.root, quarantine, LOAD_TIME)
+    return report.quarantined
+
+
+def quarantine_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows that the store gains when a load's quarantine is repaired and loaded a day later."""
+    tables = Tables(spark, sf_dir)
+    store = store_holding(tables.stored)
+    quarantine = new_location(spark, "quarantine")
+    report = load_validated(tables.feed, tables.mapping, store.root, quarantine, LOAD_TIME)
+    return replay_quarantine(report.quarantined, tables.mapping, store.root, NEXT_DAY).appended_rows
 
 
 def player_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:

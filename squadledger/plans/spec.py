@@ -1,6 +1,8 @@
 """The settings of an incremental load."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from typing import Any, Self
 
 from squadledger.functions.lookup import UNKNOWN
 from squadledger.functions.money import EUROS, MoneyFormat
@@ -47,12 +49,34 @@ class LoadSpec:
         for setting in ("lookup_on", "lookup_into", "partition_column", "stamp_column"):
             if not getattr(self, setting):
                 raise ValueError(f"the setting {setting} is missing")
+        for setting in ("money_columns", "ignore_in_duplicates", "ignore_in_changes"):
+            if isinstance(getattr(self, setting), str):
+                raise ValueError(f"the setting {setting} must be a list of column names")
         if self.partition_column in (*self.not_compared, *self.ignore_in_duplicates):
             raise ValueError(
                 f"the partition column {self.partition_column} cannot be ignored: "
                 "a load compares rows only with their own partition"
             )
 
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, Any]) -> Self:
+        """The spec that a JSON object describes, with the attribute names as keys.
+
+        A ``money_format`` is written as ``{"symbols": ["$"], "scales": {"bn": 1000000000}}``.
+        """
+        values = {
+            name: tuple(value) if isinstance(value, list) else value
+            for name, value in settings.items()
+        }
+        if written := settings.get("money_format"):
+            symbols, scales = tuple(written["symbols"]), tuple(written["scales"].items())
+            values["money_format"] = MoneyFormat(symbols, scales)
+        return cls(**values)
+
+    def rerunnable(self) -> Self:
+        """The same load, but dropping nothing, and appending nothing when a batch comes again."""
+        return replace(self, null_safe=True, keep_null_partition=True)
+
     @property
     def not_compared(self) -> tuple[str, ...]:
         """The columns that play no part in deciding whether a row is stored already."""
@@ -71,8 +95,7 @@ PLAYER_LOAD = LoadSpec(
     keep_null_partition=False,
 )
 
-# The roster load that drops nothing, and appends nothing when a batch is loaded again.
-RERUNNABLE_PLAYER_LOAD = replace(PLAYER_LOAD, null_safe=True, keep_null_partition=True)
+RERUNNABLE_PLAYER_LOAD = PLAYER_LOAD.rerunnable()
 
 # The roster load for stores whose columns keep the names of the CSV header.
 HEADER_NAMED_PLAYER_LOAD = replace(

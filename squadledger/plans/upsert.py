@@ -11,7 +11,7 @@ from squadledger.operators.partitions import as_read_back, in_partitions, partit
 from squadledger.plans.prepare import clean
 from squadledger.plans.spec import RERUNNABLE_PLAYER_LOAD
 from squadledger.players import PLAYER_ATTRIBUTES, STORE_SCHEMA
-from squadledger.sources.scratch import materialize
+from squadledger.runtime.scratch import materialize
 from squadledger.sources.store import ParquetStore
 
 
@@ -53,11 +53,11 @@ def upsert_players(
     """
     incoming = clean(newest_feed_rows(feed), mapping, RERUNNABLE_PLAYER_LOAD)
     incoming = incoming.withColumn("continent", as_read_back("continent"))
-    merged = materialize(merge_players(store.read(STORE_SCHEMA), incoming, at or datetime.now(UTC))).rows
+    roster = store.read(STORE_SCHEMA)
+    merged = materialize(merge_players(roster, incoming, at or datetime.now(UTC))).rows
     action = F.col("merge_action")
-    affected = (
-        F.when(action == "inserted", F.array("continent"))
-        .when(action == "updated", F.array("continent", "old_continent"))
+    affected = F.when(action == "inserted", F.array("continent")).when(
+        action == "updated", F.array("continent", "old_continent")
     )
     touched = partition_totals(merged.select(F.explode(affected).alias("continent")), "continent")
     store.replace(in_partitions(merged, "continent", touched).select(STORE_SCHEMA.names), touched)

@@ -1,18 +1,19 @@
 """A load that sets aside, with reasons, the rows that would otherwise lose data silently."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadledger.functions.columns import labels_that_apply
-from squadledger.functions.money import is_unreadable
+from squadledger.functions.money import is_unreadable, repair_euros
 from squadledger.operators.enrich import enrich
-from squadledger.plans.load import LoadReport, begin_load
+from squadledger.plans.load import LoadReport, begin_load, load
 from squadledger.plans.spec import PLAYER_LOAD, LoadSpec
-from squadledger.players import PLAYER_COLUMNS
+from squadledger.players import MONEY_COLUMNS, PLAYER_COLUMNS
+from squadledger.runtime.scratch import materialize
 from squadledger.sources.store import ParquetStore
 
 logger = logging.getLogger(__name__)
@@ -73,9 +74,30 @@ def load_validated(
         raise UnreadableMoneyError(f"unreadable money, for instance in {example}")
     passing = checked.where(F.col("reasons") == "").select(*PLAYER_COLUMNS)
     with begin_load(passing, mapping, root, spec, at) as pending:
-        quarantine.overwrite_partitions(failing.withColumn("run", F.lit(pending.run)))
+        held = failing.withColumn("run", F.lit(pending.run))
+        quarantine.overwrite_partitions(held)
         loaded = pending.commit()
-    quarantined = quarantine.read(failing.withColumn("run", F.lit("")).schema, [loaded.run]).drop("run")
+    quarantined = quarantine.read(held.schema, [loaded.run]).drop("run")
     report = ValidationReport(loaded, quarantined, quarantined.count())
     logger.info("%s: %s", loaded.run, report.counts())
     return report
+
+
+def replay_quarantine(
+    quarantined: DataFrame,
+    mapping: DataFrame,
+    root: str,
+    at: datetime | None = None,
+    spec: LoadSpec = PLAYER_LOAD,
+) -> LoadReport:
+    """Load the quarantined rows that pass once their money is repaired, under today's mapping.
+
+    The quarantine stays as it is. Null equals null in this load, so replaying the whole of it
+    after each correction of the mapping appends no row twice.
+    """
+    repairs = {name: F.coalesce(repair_euros(F.col(name)), name) for name in MONEY_COLUMNS}
+    repaired = materialize(quarantined.select(*PLAYER_COLUMNS).withColumns(repairs))
+    passing = with_reasons(repaired.rows, mapping).where(F.col("reasons") == "").drop("reasons")
+    report = load(passing, mapping, root, replace(spec, null_safe=True), at)
+    repaired.release()
+    return report

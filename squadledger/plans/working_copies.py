@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from squadledger.runtime.scratch import new_folder
 from squadledger.sources.csv_archive import restore_files
-from squadledger.sources.scratch import new_folder
 from squadledger.sources.store import ParquetStore
 
 
@@ -20,7 +20,7 @@ def new_store(spark: SparkSession, partition_column: str = "continent") -> Parqu
 def store_holding(rows: DataFrame, partition_column: str = "continent") -> ParquetStore:
     """A store that starts as a copy of ``rows``."""
     store = new_store(rows.sparkSession, partition_column)
-    store.append(rows)
+    store.append(rows, rebalance=False)
     return store
 
 

@@ -50,7 +50,9 @@ def faulty_lines(delivery: CsvFiles, fields: Mapping[str, StructField] = CSV_FIE
 
     The delivery must have numbered lines, as one from an archive has.
     """
-    integers = {name: field for name, field in fields.items() if isinstance(field.dataType, IntegralType)}
+    integers = {
+        name: field for name, field in fields.items() if isinstance(field.dataType, IntegralType)
+    }
     places = {f"place_{no}": place_of(F.col("header"), name) for no, name in enumerate(integers)}
     texts = [field_at(F.col("fields"), F.col(place)) for place in places]
     has_bad_integer = any_of(

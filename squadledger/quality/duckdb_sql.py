@@ -1,6 +1,12 @@
 """The quality checks stated in DuckDB SQL, by brute force, for tests to compare with."""
 
-from squadledger.operators.duckdb_sql import PLAYER, SNAPSHOT_START, money, with_money
+from squadledger.operators.duckdb_sql import (
+    PLAYER,
+    SNAPSHOT_START,
+    money,
+    with_continent,
+    with_money,
+)
 from squadledger.players import PLAYER_ATTRIBUTES, PLAYER_COLUMNS
 from squadledger.sources.duckdb_sql import (
     DATA_LINES,
@@ -63,7 +69,8 @@ WITH declared AS (
 SELECT file_id, declared.column_no, column_name, count(cell) AS filled,
        CASE WHEN count(cell) = 0 THEN 'string'
             WHEN bool_and(cell ~ '^[+-]?\d+$' AND TRY_CAST(cell AS INT) IS NOT NULL) THEN 'int'
-            WHEN bool_and(cell ~ '^[+-]?\d+$' AND TRY_CAST(cell AS BIGINT) IS NOT NULL) THEN 'bigint'
+            WHEN bool_and(cell ~ '^[+-]?\d+$' AND TRY_CAST(cell AS BIGINT) IS NOT NULL)
+                 THEN 'bigint'
             WHEN bool_and(cell ~ '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') THEN 'double'
             WHEN bool_and(cell ~ '^\d\d\d\d-\d\d-\d\d$' AND TRY_CAST(cell AS DATE) IS NOT NULL)
                  THEN 'date'
@@ -78,12 +85,14 @@ _CELLS = " UNION ALL ".join(
     for name in PLAYER_COLUMNS
 )
 COUNTED_CELLS = f"""(
-    SELECT *, count(cell) OVER (PARTITION BY snapshot_date, column_name, cell) AS uses FROM ({_CELLS})
+    SELECT *, count(cell) OVER (PARTITION BY snapshot_date, column_name, cell) AS uses
+    FROM ({_CELLS})
 )"""
 
 COLUMN_PROFILE_SQL = f"""
 SELECT snapshot_date, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
-       count(*) FILTER (trim(cell, ' ') = '') AS blank_count, count(DISTINCT cell) AS distinct_count,
+       count(*) FILTER (trim(cell, ' ') = '') AS blank_count,
+       count(DISTINCT cell) AS distinct_count,
        max(length(cell))::INT AS max_length, first(cell ORDER BY uses DESC, cell) AS top_value,
        max(uses) AS top_count
 FROM {COUNTED_CELLS} GROUP BY ALL
@@ -119,6 +128,31 @@ SELECT snapshot_date, sum(copies)::BIGINT AS row_count, count(*) AS record_count
 FROM placed GROUP BY snapshot_date
 """
 
+DISTRIBUTION_DRIFT_SQL = f"""
+WITH cells AS (
+    SELECT snapshot_date AS day, column_name,
+           CASE WHEN cell IS NULL OR column_name NOT IN ('market_value', 'salary') THEN cell
+                WHEN amount > 0 THEN '1e' || floor(log10(amount))::BIGINT
+                WHEN amount <= 0 THEN 'not positive' ELSE 'unreadable' END AS value
+    FROM (SELECT *, {money("cell")} AS amount FROM ({_CELLS}))
+    WHERE column_name NOT IN ('player_id', 'player_name')
+), steps AS (
+    SELECT snapshot_date, lag(snapshot_date) OVER dates AS previous,
+           lag(count(*)) OVER dates AS previous_rows, count(*) AS row_count
+    FROM player_feed GROUP BY snapshot_date WINDOW dates AS (ORDER BY snapshot_date)
+), shifts AS (
+    SELECT snapshot_date, column_name, previous_rows, row_count, value,
+           count(*) FILTER (day = snapshot_date) / row_count
+           - count(*) FILTER (day = previous) / previous_rows AS shift
+    FROM steps JOIN cells ON day BETWEEN previous AND snapshot_date
+    GROUP BY snapshot_date, column_name, previous_rows, row_count, value
+)
+SELECT snapshot_date, column_name, previous_rows, row_count, sum(abs(shift)) / 2 AS drift,
+       first(value ORDER BY abs(shift) DESC, value NULLS FIRST) AS top_value,
+       first(shift ORDER BY abs(shift) DESC, value NULLS FIRST) AS top_shift
+FROM shifts GROUP BY ALL
+"""
+
 _DIFFERING = ", ".join(
     f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in PLAYER_ATTRIBUTES
 )
@@ -126,7 +160,8 @@ _DIFFERING = ", ".join(
 REPEATED_PLAYERS_SQL = f"""
 SELECT snapshot_date, player_id, count(*) AS row_count, count(DISTINCT ({PLAYER})) AS variants,
        concat_ws(',', {_DIFFERING}) AS differing,
-       CASE differing WHEN '' THEN 'duplicate' WHEN 'club' THEN 'club_only' ELSE 'conflict' END AS kind
+       CASE differing WHEN '' THEN 'duplicate' WHEN 'club' THEN 'club_only'
+            ELSE 'conflict' END AS kind
 FROM {with_money("player_feed")} WHERE player_id IS NOT NULL
 GROUP BY snapshot_date, player_id HAVING count(*) > 1
 """
@@ -167,7 +202,8 @@ WITH unlisted AS (
     WHERE nationality IS NOT NULL GROUP BY nationality
 ), nearest AS (
     SELECT nationality, country AS suggested_country, continent AS suggested_continent,
-           {_edit_distance("lower(trim(nationality, ' '))", "lower(trim(country, ' '))")} AS distance
+           {_edit_distance("lower(trim(nationality, ' '))", "lower(trim(country, ' '))")}
+           AS distance
     FROM unlisted, country_continents WHERE distance <= 2
     QUALIFY row_number() OVER (PARTITION BY nationality ORDER BY distance, country) = 1
 )
@@ -182,3 +218,11 @@ SELECT player_id, score, market_value, updated_at, count(*) OVER peers AS peer_r
 FROM stored_players WHERE score IS NOT NULL AND market_value > 0
 WINDOW peers AS (PARTITION BY score) QUALIFY direction IS NOT NULL
 """
+
+# This leaves out the findings that depend on how the rows are spread over files.
+STORE_FINDINGS_SQL = f"""
+SELECT folder AS continent, count(*) AS row_count,
+       count(*) - count(DISTINCT ({PLAYER})) AS repeated_rows,
+       count(*) FILTER (continent <> folder) AS misplaced_rows
+FROM {with_continent(f"(SELECT {PLAYER}, continent AS folder FROM stored_players)")} GROUP BY folder
+"""

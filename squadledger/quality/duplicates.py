@@ -10,7 +10,7 @@ from squadledger.operators.graph import connected_components
 from squadledger.operators.joins import join_many_to_one
 from squadledger.operators.similarity import similar_texts
 from squadledger.players import MONEY_COLUMNS, PLAYER_ATTRIBUTES, PLAYER_COLUMNS
-from squadledger.sources.scratch import materialize
+from squadledger.runtime.scratch import materialize
 
 
 def repeated_players(feed: DataFrame) -> DataFrame:
@@ -45,7 +45,15 @@ def doubly_registered(feed: DataFrame, max_distance: int = 2) -> DataFrame:
     """
     block = ["nationality", "club", "age"]
     comparable = feed.where(all_filled(["player_id", *block]) & (F.col("player_name") != ""))
-    entries = comparable.groupBy(*block, "player_name", "player_id")
+    keyed = comparable.withColumn("block_hash", F.xxhash64(*block))
+    shared = (
+        keyed.groupBy("block_hash")
+        .agg((F.min("player_id") < F.max("player_id")).alias("is_shared"))
+        .where("is_shared")
+    )
+    # Most players are alone in their block, and need no comparison at all.
+    rivals = join_many_to_one(keyed, materialize(shared), ["block_hash"]).where("is_shared")
+    entries = rivals.groupBy(*block, "player_name", "player_id")
     listings = materialize(entries.agg(F.collect_set("snapshot_date").alias("dates"))).rows
 
     def side(letter: str) -> DataFrame:
@@ -59,7 +67,8 @@ def doubly_registered(feed: DataFrame, max_distance: int = 2) -> DataFrame:
         .withColumn("snapshot_date", F.explode(F.array_intersect("dates_a", "dates_b")))
     )
     pairs = matches.groupBy(
-        F.least("id_a", "id_b").alias("player_id_a"), F.greatest("id_a", "id_b").alias("player_id_b")
+        F.least("id_a", "id_b").alias("player_id_a"),
+        F.greatest("id_a", "id_b").alias("player_id_b"),
     )
     return pairs.agg(
         F.min("distance").alias("distance"), F.count_distinct("snapshot_date").alias("snapshots")
@@ -89,7 +98,8 @@ def identity_groups(feed: DataFrame, stored: DataFrame) -> DataFrame:
     sizes = merged.groupBy("person_id").agg((F.count("*") + 1).alias("group_size"))
     roots = sizes.withColumn("player_id", F.col("person_id"))
     grouped = join_many_to_one(merged, sizes, ["person_id"]).unionByName(roots)
-    return listings.select("player_id").distinct().join(grouped, "player_id", "left").select(
+    ids = listings.select("player_id").distinct()
+    return ids.join(grouped, "player_id", "left").select(
         "player_id",
         F.coalesce("person_id", "player_id").alias("person_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

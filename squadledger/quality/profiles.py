@@ -13,7 +13,8 @@ from squadledger.players import LATE_AFTER_SECONDS, MONEY_COLUMNS, PLAYER_COLUMN
 def profile_columns(feed: DataFrame) -> DataFrame:
     """Nulls, blanks, distinct values, greatest length and top value per snapshot and column."""
     text, count = F.col("text"), F.col("count")
-    return _text_counts(feed, PLAYER_COLUMNS).groupBy("snapshot_date", "column_name").agg(
+    texts = _text_counts(feed, PLAYER_COLUMNS)
+    return texts.groupBy("snapshot_date", "column_name").agg(
         F.sum(count).alias("row_count"),
         F.sum(F.when(text.isNull(), count).otherwise(0)).alias("null_count"),
         F.sum(F.when(is_blank(text), count).otherwise(0)).alias("blank_count"),
@@ -65,7 +66,8 @@ def delivery_report(feed: DataFrame) -> DataFrame:
         F.count_if("is_resent").alias("resent"),
     )
     late = F.when(F.col("delay") > LATE_AFTER_SECONDS, F.col("count")).otherwise(0)
-    return rank_histogram(histogram, ["snapshot_date"], "delay").groupBy("snapshot_date").agg(
+    ranked = rank_histogram(histogram, ["snapshot_date"], "delay")
+    return ranked.groupBy("snapshot_date").agg(
         F.sum("copies").alias("row_count"),
         F.sum("count").alias("record_count"),
         F.sum("resent").alias("resent_records"),

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from squadledger.plans.working_copies import new_location
+from squadledger.plans.working_copies import new_location, store_holding
 from squadledger.quality.csv_checks import check_files, infer_types, quarantine_lines
+from squadledger.quality.drift import distribution_drift
 from squadledger.quality.duplicates import doubly_registered, identity_groups, repeated_players
 from squadledger.quality.profiles import audit_money, delivery_report, profile_columns
+from squadledger.quality.store_checks import check_store
 from squadledger.quality.suspects import unlisted_nationalities, wrong_unit_values
 from squadledger.sources.csv_files import CsvFiles
 from squadledger.sources.tables import Tables
@@ -42,6 +44,11 @@ def snapshot_delivery_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return delivery_report(Tables(spark, sf_dir).feed)
 
 
+def snapshot_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each column's distribution has moved from one snapshot to the next."""
+    return distribution_drift(Tables(spark, sf_dir).feed)
+
+
 def conflicting_player_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The players with several rows in a snapshot, and whether those rows conflict."""
     return repeated_players(Tables(spark, sf_dir).feed)
@@ -67,3 +74,9 @@ def unmatched_nationalities(spark: SparkSession, sf_dir: str) -> DataFrame:
 def value_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored market values that probably came with the wrong unit."""
     return wrong_unit_values(Tables(spark, sf_dir).stored)
+
+
+def store_health(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Files, repeats and misplaced rows of each stored continent, and the maintenance due."""
+    tables = Tables(spark, sf_dir)
+    return check_store(store_holding(tables.stored), tables.mapping)

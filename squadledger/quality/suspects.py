@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from squadledger.operators.joins import broadcast_if_small, join_many_to_one
 from squadledger.operators.quantiles import nearest_rank, rank_histogram
 from squadledger.operators.similarity import similar_texts
-from squadledger.sources.scratch import materialize
+from squadledger.runtime.scratch import materialize
 
 
 def unlisted_nationalities(feed: DataFrame, mapping: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -47,7 +47,8 @@ def wrong_unit_values(stored: DataFrame, factor: float = 100) -> DataFrame:
     rows = stored.where(F.col("score").isNotNull() & (value > 0)).select(
         "player_id", "score", "market_value", "updated_at"
     )
-    ranked = rank_histogram(rows.groupBy("score", "market_value").count(), ["score"], "market_value")
+    histogram = rows.groupBy("score", "market_value").count()
+    ranked = rank_histogram(histogram, ["score"], "market_value")
     peers = ranked.groupBy("score").agg(
         F.sum("count").alias("peer_rows"), nearest_rank("market_value", 50).alias("peer_median")
     )

@@ -12,22 +12,24 @@ FROM {ROSTER} GROUP BY ROLLUP (continent, nationality)
 
 MOST_VALUABLE_SQL = f"""
 SELECT continent,
-       (row_number() OVER (PARTITION BY continent ORDER BY market_value DESC, player_id))::INT AS place,
-       player_id, player_name, club, market_value,
+       (row_number() OVER (PARTITION BY continent ORDER BY market_value DESC, player_id))::INT
+       AS place, player_id, player_name, club, market_value,
        market_value / sum(market_value) OVER (PARTITION BY continent) AS value_share
 FROM {ROSTER} WHERE market_value > 0 QUALIFY place <= 10
 """
 
 PAYROLLS_SQL = f"""
 SELECT club, count(*) AS players, count(DISTINCT nullif(continent, 'Unknown')) AS continents,
-       sum(salary) AS total_salary, sum(market_value) AS total_value, median(salary) AS median_salary,
+       sum(salary) AS total_salary, sum(market_value) AS total_value,
+       median(salary) AS median_salary,
        first(player_id ORDER BY salary DESC, player_id) FILTER (salary IS NOT NULL) AS top_earner_id
 FROM {ROSTER} WHERE club IS NOT NULL GROUP BY club
 """
 
 VALUE_BY_AGE_SQL = f"""
 SELECT continent, age, count(*) AS players, quantile_cont(market_value, 0.25) AS value_p25,
-       quantile_cont(market_value, 0.5) AS value_p50, quantile_cont(market_value, 0.75) AS value_p75,
+       quantile_cont(market_value, 0.5) AS value_p50,
+       quantile_cont(market_value, 0.75) AS value_p75,
        avg(score) AS avg_score
 FROM {ROSTER} WHERE age IS NOT NULL AND market_value > 0 GROUP BY continent, age
 """
@@ -41,7 +43,8 @@ FROM {CLUB_MOVES} GROUP BY from_club, to_club
 _ITERATIONS = "".join(
     f""", pull_{step + 1} AS MATERIALIZED (
         SELECT club, 0.15 / n + 0.85 * (coalesce(inflow, 0) + (
-            SELECT coalesce(sum(pull), 0) FROM pull_{step} JOIN clubs USING (club) WHERE moves_out = 0
+            SELECT coalesce(sum(pull), 0) FROM pull_{step} JOIN clubs USING (club)
+            WHERE moves_out = 0
         ) / n) AS pull
         FROM clubs LEFT JOIN (
             SELECT to_club AS club, sum(pull * moves / moves_out) AS inflow

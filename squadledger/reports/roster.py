@@ -31,8 +31,9 @@ def most_valuable(roster: DataFrame, places: int = 10) -> DataFrame:
     """
     valued = roster.where(F.col("market_value") > 0)
     by_value = Window.partitionBy("continent").orderBy(F.desc("market_value"), "player_id")
-    leaders = valued.withColumn("place", F.row_number().over(by_value)).where(F.col("place") <= places)
-    totals = valued.groupBy(F.col("continent").alias("of")).agg(F.sum("market_value").alias("total"))
+    placed = valued.withColumn("place", F.row_number().over(by_value))
+    leaders = placed.where(F.col("place") <= places)
+    totals = valued.groupBy("continent").sum("market_value").toDF("of", "total")
     return leaders.join(totals, F.col("continent").eqNullSafe(F.col("of"))).select(
         "continent",
         "place",
@@ -47,7 +48,8 @@ def most_valuable(roster: DataFrame, places: int = 10) -> DataFrame:
 def payrolls(roster: DataFrame) -> DataFrame:
     """Each club's size, number of known continents, totals, exact median salary and top earner."""
     known_continent = F.nullif(F.col("continent"), F.lit(UNKNOWN))
-    histogram = roster.where(F.col("club").isNotNull()).groupBy("club", "salary").agg(
+    members = roster.where(F.col("club").isNotNull())
+    histogram = members.groupBy("club", "salary").agg(
         F.count("salary").alias("count"),
         F.count("*").alias("players"),
         F.collect_set(known_continent).alias("continents"),
@@ -73,11 +75,13 @@ def value_by_age(roster: DataFrame) -> DataFrame:
     group = ["continent", "age"]
     valued = roster.where(F.col("age").isNotNull() & (F.col("market_value") > 0))
     histogram = valued.groupBy(*group, "market_value").agg(
-        F.count("*").alias("count"), F.count("score").alias("scored"), F.sum("score").alias("points")
+        F.count("*").alias("count"),
+        F.count("score").alias("scored"),
+        F.sum("score").alias("points"),
     )
-    quartiles = (interpolated("market_value", pct / 100).alias(f"value_p{pct}") for pct in (25, 50, 75))
-    return rank_histogram(histogram, group, "market_value").groupBy(*group).agg(
+    ranked = rank_histogram(histogram, group, "market_value")
+    return ranked.groupBy(*group).agg(
         F.sum("count").alias("players"),
-        *quartiles,
+        *(interpolated("market_value", pct / 100).alias(f"value_p{pct}") for pct in (25, 50, 75)),
         F.try_divide(F.sum("points"), F.sum("scored")).alias("avg_score"),
     )

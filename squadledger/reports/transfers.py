@@ -9,7 +9,8 @@ from squadledger.operators.graph import page_rank
 
 def transfer_flows(feed: DataFrame) -> DataFrame:
     """The number, value and last date of the moves from each club to each other."""
-    return club_moves(feed).groupBy("from_club", "to_club").agg(
+    routes = club_moves(feed).groupBy("from_club", "to_club")
+    return routes.agg(
         F.count("*").alias("moves"),
         F.count_distinct("player_id").alias("players"),
         F.sum("market_value").alias("total_value"),
@@ -18,7 +19,8 @@ def transfer_flows(feed: DataFrame) -> DataFrame:
 
 
 def transfer_pull(feed: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each club's PageRank over moves: drawing a player from a sought-after club counts more."""
+    """Each club's PageRank over moves: a player from a sought-after club counts more."""
     clubs = feed.select("club").where(F.col("club").isNotNull())
     flows = transfer_flows(feed).select("from_club", "to_club", "moves")
-    return page_rank(clubs, flows, iterations, damping).toDF("club", "pull", "moves_in", "moves_out")
+    ranked = page_rank(clubs, flows, iterations, damping)
+    return ranked.toDF("club", "pull", "moves_in", "moves_out")

@@ -15,20 +15,18 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from squadledger.functions.columns import total_bytes
-from squadledger.sources.filesystem import FileSystem, OwnFolder
+from squadledger.runtime.filesystem import FileSystem, OwnFolder, escape_glob
+from squadledger.runtime.sizes import Measured, total_bytes
 
 _application_folders: dict[str, OwnFolder] = {}
 _made_in_block: ContextVar[list[OwnFolder]] = ContextVar("made_in_block")
 
 
 @dataclass(frozen=True)
-class ScratchTable:
+class ScratchTable(Measured):
     """Rows written to shared storage, with the figures measured while writing them."""
 
-    rows: DataFrame
     row_count: int
-    byte_size: int
     measures: dict[str, Any]
     folder: OwnFolder
 
@@ -38,12 +36,12 @@ class ScratchTable:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named in ``spark.checkpoint.dir``. On one machine it may be left unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="squadledger-"))
     return context.getCheckpointDir()
@@ -63,11 +61,18 @@ def _create(spark: SparkSession, below: str, purpose: str) -> OwnFolder:
     return FileSystem(spark, below).new_folder(f"{below.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
 
 
-def release_all(spark: SparkSession) -> None:
-    """Remove every scratch folder of this application, once all results have been consumed."""
-    folder = _application_folders.pop(spark.sparkContext.applicationId, None)
-    if folder is not None:
-        folder.remove()
+@contextmanager
+def application_scratch(spark: SparkSession) -> Iterator[None]:
+    """Wrap a program, to remove all of its scratch folders once its results have been consumed."""
+    application = spark.sparkContext.applicationId
+    outer = _application_folders.pop(application, None)
+    try:
+        yield
+    finally:
+        if own := _application_folders.pop(application, None):
+            own.remove()
+        if outer:
+            _application_folders[application] = outer
 
 
 @contextmanager
@@ -92,6 +97,6 @@ def materialize(rows: DataFrame, /, **measures: Column) -> ScratchTable:
     observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
     observed.write.parquet(f"{folder.path}/rows")
     measured = dict(observation.get)
-    written = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    written = spark.read.schema(rows.schema).parquet(f"{escape_glob(folder.path)}/rows")
     row_count, byte_size = measured.pop("row_count"), measured.pop("byte_size")
-    return ScratchTable(written, row_count, byte_size, measured, folder)
+    return ScratchTable(written, byte_size, row_count, measured, folder)

@@ -17,7 +17,10 @@ def sketch_players(feed: DataFrame, mapping: DataFrame) -> DataFrame:
     return (
         placed.where(all_filled(["player_id", "continent"]))
         .groupBy("snapshot_date", "continent")
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("player_id", _LOG_BUCKETS).alias("sketch"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.hll_sketch_agg("player_id", _LOG_BUCKETS).alias("sketch"),
+        )
     )
 
 

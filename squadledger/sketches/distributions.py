@@ -6,15 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadledger.functions.columns import all_filled, column
+from squadledger.functions.columns import column
+from squadledger.operators.frequent import frequent_items
 from squadledger.plans.prepare import clean
 from squadledger.plans.spec import PLAYER_LOAD
 from squadledger.players import MONEY_COLUMNS
 
-_QUANTILE_ACCURACY = 2_000
-
-# The sketch's counts are off by less than 3.5 / _TRACKED_VALUES of the rows.
-_TRACKED_VALUES = 10_000
+_QUANTILE_ACCURACY = 1_000
 
 
 def money_percentiles(
@@ -22,19 +20,23 @@ def money_percentiles(
 ) -> DataFrame:
     """Percentiles of both money columns per snapshot and continent.
 
-    Each estimate is one of the amounts, and its rank is off by at most 0.05% of their number.
+    Each estimate is one of the amounts, and its rank is off by at most 0.1% of their number.
     """
+
+    def summary(name: str) -> Column:
+        estimates = F.percentile_approx(name, [pct / 100 for pct in percents], _QUANTILE_ACCURACY)
+        by_percent = F.map_from_arrays(F.lit(list(percents)), estimates)
+        return F.struct(F.count(name).alias("value_count"), by_percent.alias("by_percent"))
+
     group = ["snapshot_date", "continent"]
-    amounts = clean(feed, mapping, PLAYER_LOAD).unpivot(group, list(MONEY_COLUMNS), "column_name", "amount")
-    estimates = F.percentile_approx("amount", [pct / 100 for pct in percents], _QUANTILE_ACCURACY)
-    summaries = (
-        amounts.where(all_filled(["continent", "amount"]))
-        .groupBy(*group, "column_name")
-        .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
-    )
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates"))
-    return summaries.select("*", by_percent.alias("pct", "estimate")).select(
-        *group, "column_name", "pct", "value_count", "estimate"
+    return (
+        clean(feed, mapping, PLAYER_LOAD)
+        .where(F.col("continent").isNotNull())
+        .groupBy(*group)
+        .agg(*(summary(name).alias(name) for name in MONEY_COLUMNS))
+        .unpivot(group, None, "column_name", "summary")
+        .select("*", F.explode("summary.by_percent").alias("pct", "estimate"))
+        .select(*group, "column_name", "pct", "summary.value_count", "estimate")
     )
 
 
@@ -43,18 +45,15 @@ def frequent_values(rows: DataFrame, names: Sequence[str], share: float = 0.01)
 
     Every value with at least that share is listed, and none with less than half of it.
     """
-    cut = 0.75 * share
+    # Counts are off by less than a quarter of the share, so a cut at three quarters is safe.
+    cut, tracked = 0.75 * share, math.ceil(20 / share)
     # One more than can reach the cut, since the sketch lists null as a value too.
     listed = math.ceil(1 / cut) + 1
-    tracked = max(_TRACKED_VALUES, math.ceil(20 / share))
-
-    def candidates(name: str) -> Column:
-        top = F.call_function("approx_top_k", column(name), F.lit(listed), F.lit(tracked))
-        return top.cast("array<struct<item: string, estimated_rows: bigint>>").alias(name)
-
-    sketched = rows.agg(F.count("*").alias("_rows"), *map(candidates, names))
+    sketched = frequent_items(rows, {name: column(name) for name in names}, listed, tracked)
+    as_text = "array<struct<item: string, estimated_rows: bigint>>"
     return (
-        sketched.unpivot("_rows", None, "column_name", "candidates")
+        sketched.withColumns({name: column(name).cast(as_text) for name in names})
+        .unpivot("_rows", None, "column_name", "candidates")
         .select("_rows", "column_name", F.inline("candidates"))
         .where(F.col("item").isNotNull() & (F.col("estimated_rows") >= cut * F.col("_rows")))
         .drop("_rows")

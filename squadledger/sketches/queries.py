@@ -11,7 +11,7 @@ from squadledger.sources.tables import Tables
 
 
 def approx_distinct_players(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimated distinct players per snapshot and continent and across them, from saved sketches."""
+    """Distinct players per snapshot and continent and across them, from saved sketches."""
     tables = Tables(spark, sf_dir)
     sketches = save_sketches(tables.feed, tables.mapping, new_location(spark, "sketches"))
     return estimate_players(sketches)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from squadledger.functions.utc import floor_divide
 from squadledger.operators.joins import join_many_to_one
+from squadledger.runtime.scratch import materialize
 from squadledger.sources.csv_files import find_headers, with_file_path
-from squadledger.sources.scratch import materialize
 
 LINES_PER_PART = 2_000_000
 
@@ -23,7 +23,8 @@ def archive_files(spark: SparkSession, path: str) -> DataFrame:
         F.count("*").alias("size"), F.max("serial").alias("last_serial")
     )
     last_line_no = F.sum("size").over(Window.partitionBy("file").orderBy("block_start"))
-    offsets = blocks.select("file", "block_start", (last_line_no - F.col("last_serial")).alias("offset"))
+    offset = last_line_no - F.col("last_serial")
+    offsets = blocks.select("file", "block_start", offset.alias("offset"))
     return join_many_to_one(lines, offsets, ["file", "block_start"]).select(
         F.col("file").alias("file_id"),
         (F.col("serial") + F.col("offset")).alias("line_no"),
@@ -42,7 +43,10 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
     parts = lines.select("file_id", "part").distinct()
     is_continuation = F.col("part") > floor_divide(F.col("header_at"), lines_per_part)
     openings = parts.join(headers, (F.col("file_id") == F.col("file")) & is_continuation).select(
-        "file_id", "part", F.col("header_at").alias("line_no"), F.col("header_text").alias("line_text")
+        "file_id",
+        "part",
+        F.col("header_at").alias("line_no"),
+        F.col("header_text").alias("line_text"),
     )
     (
         lines.unionByName(openings)

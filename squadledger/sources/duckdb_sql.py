@@ -54,13 +54,6 @@ FROM {DATA_LINES}
 
 STANDARD_CSV_PLAYERS = f"({CSV_PLAYERS_SQL} WHERE list_sort(header) = list_sort({STANDARD_HEADER}))"
 
-EXPORTED_FEED_SQL = """
-SELECT player_id AS "ID", nullif(player_name, '') AS "Name", age AS "Age",
-       nullif(nationality, '') AS "Nationality", score AS "Skill Score", nullif(club, '') AS "Club",
-       nullif(market_value, '') AS "Value", nullif(salary, '') AS "Salary"
-FROM player_feed
-"""
-
 USABLE_RESPONSES = """(
     SELECT fetch_id, fetched_at, CASE WHEN json_valid(body) THEN body::JSON END AS document
     FROM lookup_responses WHERE http_status < 400 AND json_type(document) = 'OBJECT'

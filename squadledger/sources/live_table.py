@@ -75,7 +75,8 @@ class LiveTable:
         return self._store.files.usage(f"{self._store.root}/layer={layer}")
 
     def _updates(self) -> DataFrame:
-        return greatest_row(self._store.read(self._stored_schema, ["recent"]), self._key, ["batch_id"])
+        recent = self._store.read(self._stored_schema, ["recent"])
+        return greatest_row(recent, self._key, ["batch_id"])
 
     def _current(self) -> DataFrame:
         base, updates = self._store.read(self._stored_schema, ["base"]), self._updates()

@@ -4,17 +4,13 @@ import re
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
-from squadledger.sources.filesystem import FileSystem, base_name, escape_glob, parent
-
-# Spark's folder name for null and for empty text.
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+from squadledger.operators.partitions import NULL_FOLDER, Partition
+from squadledger.runtime.filesystem import FileSystem, base_name, escape_glob, parent
 
 # The characters that Spark writes as %XX in folder names.
 _RESERVED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _ESCAPED = re.compile(r"%([0-9A-Fa-f]{2})")
 
-Partition = str | None
-
 
 @dataclass(frozen=True)
 class PartitionFolder:

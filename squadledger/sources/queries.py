@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from squadledger.operators.enrich import enrich
 from squadledger.operators.partitions import partition_totals
 from squadledger.plans.working_copies import delivery_of, new_location, new_store, store_holding
-from squadledger.players import CSV_FIELDS, CSV_HEADER, STORE_SCHEMA
-from squadledger.sources.csv_files import CsvFiles, read_csv, write_csv
+from squadledger.players import CSV_FIELDS, STORE_SCHEMA
+from squadledger.sources.csv_files import CsvFiles
 from squadledger.sources.lookups import report_unusable, response_mappings
 from squadledger.sources.store import overwrite
 from squadledger.sources.tables import Tables
@@ -22,13 +22,6 @@ def csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return CsvFiles.at(spark, delivery_of(Tables(spark, sf_dir).csv_lines)).rows(CSV_FIELDS)
 
 
-def csv_scan_inferred(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The feed exported as CSV and read again with names from the header and inferred types."""
-    export = new_location(spark, "export")
-    write_csv(Tables(spark, sf_dir).players.toDF(*CSV_HEADER), export)
-    return read_csv(spark, export)
-
-
 def json_lookup_source(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The country-to-continent table in each usable answer of the mapping service."""
     responses = Tables(spark, sf_dir).responses

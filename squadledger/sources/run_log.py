@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
-from squadledger.sources.filesystem import FileSystem, base_name
+from squadledger.runtime.filesystem import FileSystem, base_name
 
 _TIME_FORMAT = "%Y%m%dT%H%M%S%fZ"
 
@@ -28,17 +28,17 @@ class RunLog:
         self._files = files
         self.folder = folder
 
-    def mark(self, run: str, state: str, details: Any = None) -> None:
+    def mark(self, run: str, state: str, details: dict[str, Any] | None = None) -> None:
         """Record that a run has reached a state."""
-        self._files.write_text(f"{self.folder}/{run}.{state}", json.dumps(details))
+        self._files.write_text(f"{self.folder}/{run}.{state}", json.dumps(details or {}))
 
     def has(self, run: str, state: str) -> bool:
         """Whether a run has reached a state."""
         return self._files.exists(f"{self.folder}/{run}.{state}")
 
-    def details(self, run: str, state: str) -> Any:
-        """What was recorded with a state."""
-        return json.loads(self._files.read_text(f"{self.folder}/{run}.{state}"))
+    def details(self, run: str, state: str) -> dict[str, Any]:
+        """What was recorded with a state; nothing if the run was killed while recording it."""
+        return json.loads(self._files.read_text(f"{self.folder}/{run}.{state}") or "{}")
 
     def runs(self, state: str, kind: str = "*") -> set[str]:
         """The runs that have reached a state."""

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from squadledger.functions.columns import column, columns
-from squadledger.sources.filesystem import FileSystem, base_name, escape_glob
+from squadledger.operators.partitions import Partition
+from squadledger.runtime.filesystem import FileSystem, base_name, escape_glob
 from squadledger.sources.partition_folders import (
-    Partition,
     PartitionFolder,
     find_folders,
     folder_prefix,
@@ -61,6 +61,10 @@ class ParquetStore:
         """The partitions that have a folder."""
         return {folder.value for _, folders in self._locate(None) for folder in folders}
 
+    def has_files_of(self, file_prefix: str) -> bool:
+        """Whether any partition holds a file that was appended with this prefix."""
+        return bool(self.files.find(self.root, f"[^_.]*/{escape_glob(file_prefix)}-*"))
+
     def schema(self, partitions: Iterable[object] | None = None) -> StructType | None:
         """The columns in the files of the given partitions, or of all; None without files.
 
@@ -81,6 +85,14 @@ class ParquetStore:
         data = [field for field in found if field.name != self.partition_column]
         return StructType([*data, StructField(self.partition_column, StringType())])
 
+    def check_layout(self) -> None:
+        """Raise if the location holds anything visible but folders of the partition column."""
+        for name in map(base_name, self.files.find(self.root, "[^_.]*")):
+            if not name.startswith(folder_prefix(self.partition_column)):
+                raise StoreMismatchError(
+                    f"{self.root} is not partitioned by {self.partition_column}: it holds {name}"
+                )
+
     def check_accepts(
         self, schema: StructType, partitions: Collection[object], allow_new_columns: bool = False
     ) -> None:
@@ -88,7 +100,7 @@ class ParquetStore:
 
         If none of the partitions has files yet, the rest of the store sets the standard.
         """
-        self._check_layout()
+        self.check_layout()
         stored = self.schema(partitions) or self.schema()
         if stored is None:
             return
@@ -125,26 +137,39 @@ class ParquetStore:
         ]
         return reduce(DataFrame.union, scans) if scans else nothing
 
-    def append(self, rows: DataFrame, file_prefix: str = "part") -> None:
-        """Add files to the partitions that ``rows`` fall in. No rows add no data files."""
+    def append(self, rows: DataFrame, file_prefix: str = "part", rebalance: bool = True) -> None:
+        """Add files to the partitions that ``rows`` fall in. No rows add no data files.
+
+        ``rebalance=False`` saves a shuffle for rows that come straight from files of a good size.
+        """
         self.finish_rewrites()
         # With the default attempt number, Hadoop's committer would also publish the task output
         # that a killed job left in the store's temporary folder.
         attempt = 1 + secrets.randbelow(2**30)
         (
-            self._writer(self._sized_for_files(rows))
+            self._writer(rows, rebalance)
             .option("mapreduce.job.application.attempt.id", attempt)
             .option("mapreduce.output.basename", file_prefix)
             .parquet(self.root, mode="append")
         )
 
+    def rebuild(self, rows: DataFrame) -> None:
+        """Overwrite the whole dataset, log included, for a table that is derived from others."""
+        self.check_layout()
+        writer = self._writer(rows, rebalance=True).option("partitionOverwriteMode", "static")
+        writer.parquet(self.root, mode="overwrite")
+
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Overwrite the partitions that ``rows`` fall in, for rows that a rerun can recompute."""
         self.finish_rewrites()
-        self._overwrite_partitions(self._sized_for_files(rows))
+        self._overwrite_partitions(rows, rebalance=True)
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable[object], run: str | None = None
+        self,
+        rows: DataFrame,
+        partitions: Iterable[object],
+        run: str | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Make ``rows`` the whole content of the given partitions; leave the others alone.
 
@@ -158,11 +183,11 @@ class ParquetStore:
         if not replaced:
             return
         if not all(folder.standard for folder in self._folders(self.root, replaced)):
-            raise StoreMismatchError(f"{self.root} has nested folders; copy it to a new store")
+            raise StoreMismatchError(f"{self.root} has nested folders: migrate it first")
         run = run or run_name("rewrite", datetime.now(UTC))
         staging = self.files.new_folder(f"{self.root}/_staging/{uuid.uuid4().hex}")
         try:
-            self._writer(self._sized_for_files(rows)).parquet(staging.path, mode="append")
+            self._writer(rows, rebalance).parquet(staging.path, mode="append")
             strays = {folder.value for folder in self._folders(staging.path)} - replaced
             if strays:
                 raise ValueError(f"rows fall outside the partitions to replace: {strays}")
@@ -190,14 +215,14 @@ class ParquetStore:
         staging = f"{self.root}/_staging/{plan['staging']}"
         staged = self._folders(staging)
         for rows in self._scans(schema, staging, staged):
-            self._overwrite_partitions(rows)
+            self._overwrite_partitions(rows, rebalance=False)
         emptied = set(plan["partitions"]) - {folder.value for folder in staged}
         for folder in self._folders(self.root, emptied):
             overwrite(empty_frame(self.spark, schema).drop(self.partition_column), folder.path)
         self.log.mark(run, "swapped")
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+    def _overwrite_partitions(self, rows: DataFrame, rebalance: bool) -> None:
+        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.root, mode="overwrite")
 
     def _pending_rewrites(self) -> list[str]:
@@ -241,24 +266,15 @@ class ParquetStore:
         standard = [folder.path for folder in folders if folder.standard]
         return [scan(standard, basePath=base), *scans] if standard else scans
 
-    def _sized_for_files(self, rows: DataFrame) -> DataFrame:
-        """Gather small partitions into few files and spread large ones over many tasks.
+    def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
+        """Rebalancing gathers small partitions into few files and spreads large ones over tasks.
 
-        Without adaptive execution the hint would send each partition to a single task.
+        A small partition that hashes to the same shuffle partition as a large one is spread with
+        it. Without adaptive execution the hint would send each partition to a single task.
         """
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() != "true":
-            return rows
-        return rows.hint("rebalance", column(self.partition_column))
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if rebalance and rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            rows = rows.hint("rebalance", column(self.partition_column))
         return rows.write.partitionBy(self.partition_column)
 
-    def _check_layout(self) -> None:
-        for name in map(base_name, self.files.find(self.root, "[^_.]*")):
-            if not name.startswith(folder_prefix(self.partition_column)):
-                raise StoreMismatchError(
-                    f"{self.root} is not partitioned by {self.partition_column}: it holds {name}"
-                )
-
     def _data_types(self, schema: StructType) -> set[str]:
         return {field.simpleString() for field in schema if field.name != self.partition_column}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from squadledger.players import FEED_SCHEMA, PLAYER_COLUMNS, STORE_SCHEMA
-from squadledger.sources.filesystem import escape_glob
+from squadledger.runtime.filesystem import escape_glob
 
 
 @dataclass(frozen=True)

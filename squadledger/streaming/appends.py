@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from squadledger.functions.columns import names_except
-from squadledger.operators.caching import cached
 from squadledger.operators.changes import possible_matches, unseen_rows
 from squadledger.operators.clean import deduplicate, normalize_money, stamp
 from squadledger.operators.partitions import as_read_back, partition_totals
@@ -26,15 +25,20 @@ from squadledger.players import (
     MONEY_COLUMNS,
     PARSED_PLAYER_SCHEMA,
 )
+from squadledger.runtime.caching import cached
+from squadledger.runtime.scratch import released_afterwards
 from squadledger.sources.csv_files import CsvFiles, has_exactly, with_file_path
-from squadledger.sources.scratch import released_afterwards
 from squadledger.sources.store import ParquetStore
 from squadledger.streaming.runner import StreamSettings, arriving_files, start
 
 STREAM_FILE_PREFIX = "stream"
 
 INGESTED_SCHEMA = StructType(
-    [StructField("file_id", LongType()), *PARSED_PLAYER_SCHEMA, StructField("continent", StringType())]
+    [
+        StructField("file_id", LongType()),
+        *PARSED_PLAYER_SCHEMA,
+        StructField("continent", StringType()),
+    ]
 )
 DEDUPLICATED_SCHEMA = StructType(
     [*PARSED_PLAYER_SCHEMA, FEED_SCHEMA["snapshot_date"], FEED_SCHEMA["received_at"]]

@@ -7,8 +7,8 @@ from pyspark.sql.types import StructType
 
 from squadledger.functions.columns import differs
 from squadledger.history.versions import identified, player_timeline
-from squadledger.operators.caching import cached
 from squadledger.operators.changes import possible_matches
+from squadledger.runtime.caching import cached
 from squadledger.sources.live_table import LiveTable
 from squadledger.sources.store import ParquetStore
 from squadledger.streaming.runner import StreamSettings, start
@@ -60,7 +60,9 @@ def _corrections(sightings: DataFrame, batch_id: int) -> DataFrame:
         F.max("sighting").club.alias("club_after"),
     )
     compared = clubs.select(
-        *_KEY, _change(F.col("club_before")).alias("before"), _change(F.col("club_after")).alias("after")
+        *_KEY,
+        _change(F.col("club_before")).alias("before"),
+        _change(F.col("club_after")).alias("after"),
     )
     return compared.where(differs(F.col("before"), F.col("after"))).select(*_KEY, "after.*")
 
@@ -70,5 +72,7 @@ def _change(club: Column) -> Column:
     earlier = player_timeline().rowsBetween(Window.unboundedPreceding, -1)
     last_club = F.last(club, ignorenulls=True).over(earlier)
     last_date = F.max(F.when(club.isNotNull(), F.col("snapshot_date"))).over(earlier)
-    move = F.struct(last_date.alias("previous_date"), last_club.alias("from_club"), club.alias("to_club"))
+    move = F.struct(
+        last_date.alias("previous_date"), last_club.alias("from_club"), club.alias("to_club")
+    )
     return F.when(last_club != club, move)

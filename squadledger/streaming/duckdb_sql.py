@@ -21,7 +21,9 @@ SELECT {VERSION} FROM {CLEAN_FEED} WHERE continent IS NOT NULL
 EXCEPT SELECT {VERSION} FROM stored_players
 """
 
-DISTINCT_SNAPSHOT_ROWS_SQL = f"SELECT DISTINCT {PLAYER}, snapshot_date FROM {with_money('player_feed')}"
+DISTINCT_SNAPSHOT_ROWS_SQL = f"""
+SELECT DISTINCT {PLAYER}, snapshot_date FROM {with_money("player_feed")}
+"""
 
 LIVE_ROSTER_SQL = f"""
 SELECT {PLAYER}, continent, snapshot_date, received_at, rows_seen FROM {NEWEST_FEED_ROWS}

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from squadledger.players import FEED_SCHEMA
-from squadledger.session import session_defaults
-from squadledger.sources.filesystem import FileSystem
+from squadledger.runtime.filesystem import FileSystem
+from squadledger.runtime.session import session_defaults
 
 # For state that grows with the number of players: keep it off the heap, and save only changes.
 STATE_ON_DISK = {

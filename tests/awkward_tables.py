@@ -22,7 +22,13 @@ CONTINENTS = {
     "Atlantis": None,
     "Unused": "Void",
 }
-SNAPSHOTS = [date(1969, 12, 31), date(2024, 2, 1), date(2024, 2, 2), date(2024, 3, 31), date(2024, 6, 1)]
+SNAPSHOTS = [
+    date(1969, 12, 31),
+    date(2024, 2, 1),
+    date(2024, 2, 2),
+    date(2024, 3, 31),
+    date(2024, 6, 1),
+]
 AMOUNTS = {
     "€1M": 1e6,
     "€1000K": 1e6,
@@ -41,7 +47,7 @@ AMOUNTS = {
 CHOICES = {
     "player_name": ["Ana", "Anna", "ana", "Bo", "Béa 🙂", "Béa ￮", 'Cy "C", Jr', "", " ", None],
     "age": [17, 25, 25, 124, None],
-    "nationality": ["Aria", "Aria", "Arie", "Côte d'Or", "Borvia, Free", "Atlantis", " ARIO", "", None],
+    "nationality": ["Aria", *list(CONTINENTS)[:-1], " ARIO", "", None],
     "score": [60, 61, 999, None],
     "club": ["Rovers", "Rovers", "United", "Unattached", "", None],
     "market_value": list(AMOUNTS),
@@ -49,16 +55,23 @@ CHOICES = {
 }
 HOT_ID = 2**40
 IDS = [*range(-2, 25), *[HOT_ID] * 12, None, None]
-DELAYS = [timedelta(microseconds=-1), timedelta(hours=72), timedelta(hours=72, microseconds=1), timedelta(days=45)]
+DELAYS = [
+    timedelta(microseconds=-1),
+    timedelta(hours=72),
+    timedelta(hours=72, microseconds=1),
+    timedelta(days=45),
+]
 LAST_LOAD = datetime(2023, 12, 4, 23, 59, 59, 999999, UTC)
-LOAD_TIMES = [LAST_LOAD - timedelta(hours=hours) for hours in (0, 23, 24, 180 * 24, 181 * 24, 300 * 24)]
+LOAD_TIMES = [
+    LAST_LOAD - timedelta(hours=hours) for hours in (0, 23, 24, 180 * 24, 181 * 24, 300 * 24)
+]
 
 
 def write_awkward_tables(folder: Path, seed: int = 1, empty: bool = False) -> str:
     """Write the five tables to a folder; with ``empty``, those that hold players have no rows."""
     chance = random.Random(seed)
     players = [
-        {"player_id": player_id, **{name: chance.choice(values) for name, values in CHOICES.items()}}
+        {"player_id": player_id} | {name: chance.choice(CHOICES[name]) for name in CHOICES}
         for player_id in ([] if empty else IDS)
     ]
     instant = pa.timestamp("us", "UTC")
@@ -76,7 +89,12 @@ def write_awkward_tables(folder: Path, seed: int = 1, empty: bool = False) -> st
         "lookup_responses": (
             _responses(),
             pa.schema(
-                {"fetch_id": pa.int64(), "fetched_at": instant, "http_status": pa.int32(), "body": pa.string()}
+                {
+                    "fetch_id": pa.int64(),
+                    "fetched_at": instant,
+                    "http_status": pa.int32(),
+                    "body": pa.string(),
+                }
             ),
         ),
     }
@@ -95,7 +113,8 @@ def _feed(players: list[dict], chance: random.Random) -> list[dict]:
     renumbered = [player | {"player_id": 100 + no} for no, player in enumerate(players[:10])]
     return [
         _variant(player, chance)
-        | {"snapshot_date": day, "received_at": datetime.combine(day, time(), UTC) + chance.choice(DELAYS)}
+        | {"snapshot_date": day}
+        | {"received_at": datetime.combine(day, time(), UTC) + chance.choice(DELAYS)}
         for day in SNAPSHOTS
         for player in players[3:] + renumbered
         for _ in range(chance.choice([0, 1, 1, 2, 3]))
@@ -109,18 +128,23 @@ def _stored(players: list[dict], chance: random.Random) -> list[dict]:
             row = _variant(player, chance)
             continent = CONTINENTS.get(row["nationality"], "Unknown") or "Sunken"
             row |= {name: AMOUNTS[row[name]] for name in ("market_value", "salary")}
-            row |= {"continent": chance.choice([continent] * 5 + ["Former"]), "updated_at": loaded_at}
+            continent = chance.choice([continent] * 5 + ["Former"])
+            row |= {"continent": continent, "updated_at": loaded_at}
             rows += [row] * chance.choice([1, 1, 2])
     return rows
 
 
 def _csv_lines(players: list[dict], chance: random.Random) -> list[dict]:
+    def quoted(text: str) -> str:
+        return '"' + text.replace('"', '\\"') + '"' if "," in text else text
+
     def line(header: list[str]) -> str:
         player = _variant(chance.choice(players), chance)
         values = {name: player[field] for name, field in zip(CSV_HEADER, PLAYER_COLUMNS)}
-        values |= {"Signed": "2024-02-29", "Loan": chance.choice(["TRUE", "false"]), "H. (m)": "1e0"}
+        on_loan = chance.choice(["TRUE", "false"])
+        values |= {"Signed": "2024-02-29", "Loan": on_loan, "H. (m)": "1e0"}
         texts = ("" if values[name] is None else str(values[name]) for name in header)
-        return ",".join('"' + text.replace('"', '\\"') + '"' if "," in text else text for text in texts)
+        return ",".join(map(quoted, texts))
 
     def file(header: list[str]) -> list[str]:
         return [",".join(header), *(line(header) for _ in range(12))]

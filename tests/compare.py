@@ -32,7 +32,8 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str, summed: bool =
         pairs = zip(sorted(surplus, key=_exact_part), sorted(missing, key=_exact_part))
         assert [pair for pair in pairs if not all(map(_is_close, *pair))][:5] == []
     else:
-        assert (surplus[:5], missing[:5]) == ([], []), f"{len(surplus)} surplus, {len(missing)} missing"
+        tally = f"{len(surplus)} surplus, {len(missing)} missing"
+        assert (surplus[:5], missing[:5]) == ([], []), tally
 
 
 def _signature(table: pa.Table) -> list[tuple[str, str]]:

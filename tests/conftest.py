@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 
 from squadledger.operators.joins import BROADCAST_LIMIT_SETTING
 from squadledger.operators.quantiles import SLICE_ROWS_SETTING
-from squadledger.session import local_session
-from squadledger.sources.scratch import release_all
+from squadledger.runtime.scratch import application_scratch
+from squadledger.runtime.session import local_session
+from squadledger.sources.store import ParquetStore
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -17,8 +18,8 @@ from tests.awkward_tables import write_awkward_tables
 def spark() -> Iterator[SparkSession]:
     session = local_session(4, {"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
-    yield session
-    release_all(session)
+    with application_scratch(session):
+        yield session
 
 
 @pytest.fixture
@@ -31,7 +32,7 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
         spark.conf.set(setting, value)
 
     yield change
-    for setting, value in before.items():
+    for setting, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(setting)
         else:
@@ -53,6 +54,29 @@ def either_size(request) -> None:
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def wide_shuffles(configure) -> None:
+    """Keep shuffles at many tasks, as they are on a cluster, so that a crowded task shows."""
+    configure("spark.sql.shuffle.partitions", 32)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
+@pytest.fixture
+def root(tmp_path) -> str:
+    """A location at which nothing exists yet."""
+    return str(tmp_path / "store")
+
+
+@pytest.fixture
+def store(spark, root) -> ParquetStore:
+    return ParquetStore(spark, root, "continent")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

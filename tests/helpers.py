@@ -1,15 +1,20 @@
 """Building small inputs and looking at what a job left on disk."""
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from squadledger.players import FEED_SCHEMA, PLAYER_SCHEMA, STORE_SCHEMA
+from squadledger.sources.store import ParquetStore
 
 CONTINENTS = {"Portugal": "Europe", "Côte d'Ivoire": "Africa", "Atlantis": None}
 
@@ -30,7 +35,21 @@ class Outage(Exception):
 
 
 def fail(*_args, **_kwargs) -> None:
-    raise Outage
+    raise Outage("injected by the test")
+
+
+@contextmanager
+def stopping_appends(published: str, error: type[Exception] = Outage) -> Iterator[None]:
+    """Expect the job in the block to fail, with just the rows that meet a condition appended."""
+    append = ParquetStore.append
+
+    def append_and_fail(store, rows, *args, **kwargs):
+        append(store, rows.where(published), *args, **kwargs)
+        fail()
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(error, match="injected"):
+        patched.setattr(ParquetStore, "append", append_and_fail)
+        yield
 
 
 def day(number: int) -> datetime:
@@ -66,6 +85,26 @@ def stored(spark: SparkSession, *changes: dict) -> DataFrame:
     return frame(spark, STORE_SCHEMA, [base | change for change in changes])
 
 
+def deliver(folder: Path, *files: list[str], first_number: int = 1) -> str:
+    """Write the lines of each file to a folder, as ``1.csv``, ``2.csv`` and so on."""
+    folder.mkdir(exist_ok=True)
+    for number, lines in enumerate(files, start=first_number):
+        (folder / f"{number}.csv").write_bytes("\n".join(lines).encode())
+    return str(folder)
+
+
+def write_by_hand(rows: DataFrame, root: str, column: str) -> None:
+    """Write partitions as other tools do: to unescaped paths, with the column in the files too."""
+    for value in bag(rows, column):
+        rows.where(F.col(column) == value).write.parquet(f"{root}/{column}={value}", mode="append")
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task yields."""
+    tasks = bag(rows.withColumn("task", F.spark_partition_id()), "task")
+    return max(tasks.values()) / tasks.total()
+
+
 def bag(rows: DataFrame, *names: str) -> Counter:
     """The rows as a multiset of tuples, or of values if one column is named."""
     table = (rows.select(*names) if names else rows).toArrow()

@@ -25,6 +25,7 @@ SQL = {
     plans.incremental_load_idempotent: plans_sql.NULL_SAFE_LOADED_STORE_SQL,
     plans.snapshot_backfill: plans_sql.BACKFILLED_STORE_SQL,
     plans.validated_load: plans_sql.QUARANTINED_ROWS_SQL,
+    plans.quarantine_replay: plans_sql.REPLAYED_ROWS_SQL,
     plans.prepare_batch: plans_sql.PREPARED_SNAPSHOTS_SQL,
     plans.change_detect: plans_sql.NEW_ROWS_SQL,
     plans.change_detect_null_safe: plans_sql.NULL_SAFE_NEW_ROWS_SQL,
@@ -35,7 +36,6 @@ SQL = {
     plans.load_rollback: plans_sql.ROLLBACK_EFFECTS_SQL,
     plans.version_retention: plans_sql.RETAINED_STORE_SQL,
     sources.csv_scan: sources_sql.CSV_PLAYERS_SQL,
-    sources.csv_scan_inferred: sources_sql.EXPORTED_FEED_SQL,
     sources.json_lookup_source: sources_sql.RESPONSE_MAPPINGS_SQL,
     sources.partition_scan_optional: sources_sql.TOUCHED_STORED_ROWS_SQL,
     sources.partitioned_append_sink: sources_sql.ALL_STORED_ROWS_SQL,
@@ -53,6 +53,7 @@ SQL = {
     quality.feed_column_profile: quality_sql.COLUMN_PROFILE_SQL,
     quality.money_format_audit: quality_sql.MONEY_FORMS_SQL,
     quality.snapshot_delivery_report: quality_sql.DELIVERY_DELAYS_SQL,
+    quality.snapshot_drift: quality_sql.DISTRIBUTION_DRIFT_SQL,
     quality.conflicting_player_rows: quality_sql.REPEATED_PLAYERS_SQL,
     quality.double_registrations: quality_sql.SIMILARLY_NAMED_IDS_SQL,
     quality.player_identity_groups: quality_sql.IDENTITY_GROUPS_SQL,
@@ -60,11 +61,13 @@ SQL = {
     quality.value_outliers: quality_sql.WRONG_UNIT_VALUES_SQL,
     history.current_players: history_sql.CURRENT_ROSTER_SQL,
     history.player_history: history_sql.VERSION_HISTORY_SQL,
+    history.player_history_update: history_sql.VERSION_HISTORY_SQL,
     history.snapshot_changes: history_sql.CHANGE_LOG_SQL,
     history.reverted_players: history_sql.REVERSIONS_SQL,
     history.change_classify: history_sql.LOAD_OUTCOMES_SQL,
     history.feed_store_reconcile: history_sql.RECONCILIATION_SQL,
     history.store_as_of_totals: history_sql.TOTALS_BY_LOAD_DAY_SQL,
+    history.store_load_ledger: history_sql.LOAD_LEDGER_SQL,
     history.asof_lookup_enrich: history_sql.CONTINENTS_AT_ARRIVAL_SQL,
     history.lookup_changes: history_sql.MAPPING_CHANGES_SQL,
     reports.continent_rollup: reports_sql.ORIGIN_SUMMARY_SQL,
@@ -83,6 +86,7 @@ SQL = {
 SUMMING = {
     history.feed_store_reconcile,
     history.store_as_of_totals,
+    quality.snapshot_drift,
     reports.age_value_curve,
     reports.club_payroll,
     reports.club_transfer_flows,
@@ -92,6 +96,13 @@ SUMMING = {
     streaming.stream_arrival_counts,
 }
 
+# These also have columns that depend on the order of arrival or on the layout of files.
+PARTLY_FIXED = {
+    quality.store_health: (quality_sql.STORE_FINDINGS_SQL, "files", "jobs_due"),
+    streaming.stream_deduplicate: (streaming_sql.DISTINCT_SNAPSHOT_ROWS_SQL, "received_at"),
+    streaming.stream_incremental_load: (streaming_sql.NEW_VERSIONS_SQL, "club", "updated_at"),
+}
+
 every_job = pytest.mark.parametrize("job", SQL, ids=lambda job: job.__name__)
 
 
@@ -105,3 +116,9 @@ def test_sample_tables(spark, sample_dir, job):
 def test_awkward_tables_without_broadcasts_in_another_time_zone(spark, awkward_dir, configure, job):
     configure("spark.sql.session.timeZone", "Asia/Kathmandu")
     assert_matches_sql(job(spark, awkward_dir), SQL[job], awkward_dir, summed=job in SUMMING)
+
+
+@pytest.mark.parametrize("job", PARTLY_FIXED, ids=lambda job: job.__name__)
+def test_the_fixed_columns_on_sample_tables(spark, sample_dir, job):
+    sql, *open_columns = PARTLY_FIXED[job]
+    assert_matches_sql(job(spark, sample_dir).drop(*open_columns), sql, sample_dir)
