@@ -62,7 +62,7 @@ def backtest_exit_risk(feed: DataFrame) -> DataFrame:
     The model learns from earlier snapshots only. Fewer than three snapshots give no rows.
     """
     labelled = materialize(label_exits(feed)).rows
-    newest = labelled.select("snapshot_date").distinct().orderBy(F.desc("snapshot_date")).take(3)
+    newest = feed.select("snapshot_date").distinct().orderBy(F.desc("snapshot_date")).take(3)
     tested = F.lit(newest[1].snapshot_date if len(newest) == 3 else None)
     risk = learn_exit_risk(labelled.where(F.col("snapshot_date") < tested))
     players = labelled.where(F.col("snapshot_date") == tested)

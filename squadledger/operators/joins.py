@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from squadledger.functions.columns import columns
 from squadledger.operators.frequent import frequent_items
 from squadledger.runtime.caching import cached
+from squadledger.runtime.scratch import materialize
 from squadledger.runtime.sizes import Measured, measure
 
 BROADCAST_LIMIT_SETTING = "spark.squadledger.broadcastBytes"
@@ -58,6 +59,17 @@ def join_many_to_one(
     return _split_join(rows.where(is_hot), rows.where(~is_hot), lookup.rows, on, is_hot)
 
 
+def in_groups_having(rows: DataFrame, key: Sequence[str], condition: Column) -> DataFrame:
+    """The rows of those non-null keys whose group meets an aggregate condition.
+
+    Unlike a window this gathers no group in one task, and when few groups qualify only the keys
+    are shuffled.
+    """
+    verdicts = rows.groupBy(*columns(key)).agg(condition.alias("_qualifies"))
+    joined = join_many_to_one(rows, materialize(verdicts.where("_qualifies")), key)
+    return joined.where("_qualifies").select(*columns(rows.columns))
+
+
 @contextmanager
 def repeated_join(
     rows: DataFrame, on: Sequence[str], largest_lookup: Measured

@@ -7,7 +7,7 @@ from squadledger.functions.columns import all_filled, labels_that_apply
 from squadledger.history.versions import identified
 from squadledger.operators.clean import normalize_money
 from squadledger.operators.graph import connected_components
-from squadledger.operators.joins import join_many_to_one
+from squadledger.operators.joins import in_groups_having, join_many_to_one
 from squadledger.operators.similarity import similar_texts
 from squadledger.players import MONEY_COLUMNS, PLAYER_ATTRIBUTES, PLAYER_COLUMNS
 from squadledger.runtime.scratch import materialize
@@ -22,9 +22,11 @@ def repeated_players(feed: DataFrame) -> DataFrame:
     def varies(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
-    parsed = normalize_money(identified(feed), MONEY_COLUMNS)
+    key = ["snapshot_date", "player_id"]
+    repeated = in_groups_having(identified(feed), key, F.count("*") > 1)
+    parsed = normalize_money(repeated, MONEY_COLUMNS)
     variants = parsed.groupBy("snapshot_date", *PLAYER_COLUMNS).count()
-    players = variants.groupBy("snapshot_date", "player_id").agg(
+    players = variants.groupBy(*key).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("variants"),
         labels_that_apply({name: varies(name) for name in PLAYER_ATTRIBUTES}).alias("differing"),
@@ -34,7 +36,7 @@ def repeated_players(feed: DataFrame) -> DataFrame:
         .when(F.col("differing") == "club", "club_only")
         .otherwise("conflict")
     )
-    return players.where(F.col("row_count") > 1).withColumn("kind", kind)
+    return players.withColumn("kind", kind)
 
 
 def doubly_registered(feed: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -46,13 +48,8 @@ def doubly_registered(feed: DataFrame, max_distance: int = 2) -> DataFrame:
     block = ["nationality", "club", "age"]
     comparable = feed.where(all_filled(["player_id", *block]) & (F.col("player_name") != ""))
     keyed = comparable.withColumn("block_hash", F.xxhash64(*block))
-    shared = (
-        keyed.groupBy("block_hash")
-        .agg((F.min("player_id") < F.max("player_id")).alias("is_shared"))
-        .where("is_shared")
-    )
     # Most players are alone in their block, and need no comparison at all.
-    rivals = join_many_to_one(keyed, materialize(shared), ["block_hash"]).where("is_shared")
+    rivals = in_groups_having(keyed, ["block_hash"], F.min("player_id") < F.max("player_id"))
     entries = rivals.groupBy(*block, "player_name", "player_id")
     listings = materialize(entries.agg(F.collect_set("snapshot_date").alias("dates"))).rows
 

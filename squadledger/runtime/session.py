@@ -22,6 +22,8 @@ ONE_MACHINE_SETTINGS = {
     # Without its native library Hadoop starts a process per local file, checksum files included.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets the row groups of a file of a few megabytes be read side by side.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 

@@ -26,6 +26,9 @@ from squadledger.sources.partition_folders import (
 )
 from squadledger.sources.run_log import RunLog, run_name
 
+# The names that Spark reads. It passes over those that start with an underscore or a dot.
+_VISIBLE = "[^_.]*"
+
 
 class StoreMismatchError(ValueError):
     """The store's columns, types or folders are not those that a job is about to write."""
@@ -38,9 +41,15 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def overwrite(rows: DataFrame, path: str, **options: str) -> DataFrame:
-    """Full refresh: replace the unpartitioned Parquet dataset at ``path``, and read it back."""
+    """Full refresh: replace the unpartitioned Parquet dataset at ``path``, and read it back.
+
+    A folder that holds anything else is refused, so that a mistyped path destroys nothing.
+    """
     if not path.strip():
         raise ValueError("the target location is blank")
+    for name in map(base_name, FileSystem(rows.sparkSession, path).find(path, _VISIBLE)):
+        if not (name.startswith("part-") and name.endswith(".parquet")):
+            raise StoreMismatchError(f"{path} is not one Parquet dataset: it holds {name}")
     rows.write.options(**options).parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
@@ -63,7 +72,7 @@ class ParquetStore:
 
     def has_files_of(self, file_prefix: str) -> bool:
         """Whether any partition holds a file that was appended with this prefix."""
-        return bool(self.files.find(self.root, f"[^_.]*/{escape_glob(file_prefix)}-*"))
+        return bool(self.files.find(self.root, f"{_VISIBLE}/{escape_glob(file_prefix)}-*"))
 
     def schema(self, partitions: Iterable[object] | None = None) -> StructType | None:
         """The columns in the files of the given partitions, or of all; None without files.
@@ -87,7 +96,7 @@ class ParquetStore:
 
     def check_layout(self) -> None:
         """Raise if the location holds anything visible but folders of the partition column."""
-        for name in map(base_name, self.files.find(self.root, "[^_.]*")):
+        for name in map(base_name, self.files.find(self.root, _VISIBLE)):
             if not name.startswith(folder_prefix(self.partition_column)):
                 raise StoreMismatchError(
                     f"{self.root} is not partitioned by {self.partition_column}: it holds {name}"
