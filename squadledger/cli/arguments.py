@@ -36,6 +36,7 @@ _OPTIONS = {
     "at": {"type": datetime.fromisoformat, "help": "the load time, UTC if it has no zone"},
     "day": {"type": date.fromisoformat, "help": "the UTC load day, by default the last"},
     "snapshot": {"type": date.fromisoformat, "help": "add just the snapshot of this date"},
+    "continents": {"nargs": "+", "help": "by default all"},
     "keep_days": {"type": int, "help": "how long superseded versions stay (%(default)s)"},
     "columns": {
         "choices": ("standard", "open", "inferred"),

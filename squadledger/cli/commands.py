@@ -174,11 +174,11 @@ def runs(spark: SparkSession, *, target: str) -> Outcome:
     return {"outcomes": store.log.outcomes(), "half_stored": half_stored_loads(store)}
 
 
-def compact(spark: SparkSession, *, target: str) -> Outcome:
+def compact(spark: SparkSession, *, target: str, continents: list[str] | None = None) -> Outcome:
     """Remove the copies that reruns appended, and merge small files."""
     store = _store(spark, target)
     rows_before = store.read().count()
-    maintenance.compact(store)
+    maintenance.compact(store, continents)
     return {"rows_before": rows_before, "rows_after": store.read().count()}
 
 

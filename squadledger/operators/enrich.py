@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from squadledger.functions.columns import column, columns
 from squadledger.functions.lookup import UNKNOWN
-from squadledger.operators.joins import join_many_to_one
+from squadledger.operators.joins import fits_broadcast, join_many_to_one
+from squadledger.runtime.scratch import materialize
 from squadledger.runtime.sizes import measure
 
 _KEY, _VALUE, _LISTED = "_lookup_key", "_lookup_value", "_lookup_listed"
@@ -28,6 +29,8 @@ def enrich(
     pairs = pairs.withColumn(_KEY, F.col(_KEY).try_cast(rows.schema[on].dataType))
     # The pairs bound the size of the entries, and can be measured without a shuffle.
     entries = replace(measure(pairs), rows=_one_per_key(pairs))
+    if not fits_broadcast(entries):
+        entries = materialize(entries.rows)
     joined = join_many_to_one(rows.withColumn(_KEY, column(on)), entries, [_KEY])
     value = F.when(F.col(_LISTED), F.col(_VALUE)).otherwise(F.lit(default))
     names = rows.columns if into in rows.columns else [*rows.columns, into]

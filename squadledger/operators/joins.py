@@ -45,7 +45,8 @@ def join_many_to_one(
     their few lookup rows by broadcast, and only the evenly spread rest is shuffled. Routing
     depends on the key alone, so a retried task sends every row where it went before.
 
-    Pass a costly lookup as a scratch table, whose size is known. If ``rows`` are costly,
+    Pass an aggregated lookup as a scratch table: its size is known, and Spark can split a crowded
+    task of the join only if no aggregate feeds it directly. If ``rows`` are costly,
     ``key_source`` offers a cheaper frame with the same hot keys.
     """
     on, lookup = list(on), measure(lookup)

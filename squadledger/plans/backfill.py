@@ -43,7 +43,10 @@ def backfill(
 
 
 def _first_appearances(rows: DataFrame, spec: LoadSpec) -> DataFrame:
-    """Each version's rows in its earliest snapshot, and all rows that can match no other."""
+    """Each version's rows in its earliest snapshot, and all rows that can match no other.
+
+    Copies are gone by now, so a version's window holds one row per snapshot and club.
+    """
     version = Window.partitionBy(*columns(names_except(rows, spec.not_compared)))
     loaded_at = column(spec.stamp_column)
     flagged = rows.withColumn("_is_first", loaded_at == F.min(loaded_at).over(version))

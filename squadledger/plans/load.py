@@ -23,6 +23,7 @@ from squadledger.operators.partitions import Partition, as_read_back, partition_
 from squadledger.plans.prepare import ROW_PRESERVING_STAGES, can_match, clean, is_dropped
 from squadledger.plans.spec import LoadSpec
 from squadledger.runtime.caching import cached
+from squadledger.runtime.scratch import released_afterwards
 from squadledger.sources.run_log import run_name, run_time
 from squadledger.sources.store import ParquetStore
 
@@ -138,7 +139,7 @@ def load(
     twice. Without a time the load is stamped now, unless the last load of this very batch
     stopped midway, in which case that load is completed.
     """
-    with begin_load(rows, lookup, root, spec, at) as pending:
+    with released_afterwards(), begin_load(rows, lookup, root, spec, at) as pending:
         return pending.commit()
 
 

@@ -149,7 +149,7 @@ class ParquetStore:
     def append(self, rows: DataFrame, file_prefix: str = "part", rebalance: bool = True) -> None:
         """Add files to the partitions that ``rows`` fall in. No rows add no data files.
 
-        ``rebalance=False`` saves a shuffle for rows that come straight from files of a good size.
+        ``rebalance=False`` saves a shuffle for rows whose tasks are of a good size already.
         """
         self.finish_rewrites()
         # With the default attempt number, Hadoop's committer would also publish the task output
@@ -168,10 +168,10 @@ class ParquetStore:
         writer = self._writer(rows, rebalance=True).option("partitionOverwriteMode", "static")
         writer.parquet(self.root, mode="overwrite")
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
+    def overwrite_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Overwrite the partitions that ``rows`` fall in, for rows that a rerun can recompute."""
         self.finish_rewrites()
-        self._overwrite_partitions(rows, rebalance=True)
+        self._overwrite_partitions(rows, rebalance)
 
     def replace(
         self,

@@ -111,7 +111,8 @@ def start_csv_ingest(
             refused = delivery.files.where(~is_standard).select("file_id", "file", "header_text")
             for rows, path in ((players.distinct(), root), (refused, refused_root)):
                 table = ParquetStore(lines.sparkSession, path, "batch_id")
-                table.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
+                numbered = rows.withColumn("batch_id", F.lit(batch_id))
+                table.overwrite_partitions(numbered, rebalance=False)
 
     text = arriving_files(mapping.sparkSession, settings).text(landing, recursiveFileLookup=True)
     return start(with_file_path(text), write, settings)

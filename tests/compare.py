@@ -20,12 +20,14 @@ def run_sql(sql: str, folder: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str, summed: bool = False) -> None:
-    """Names, types and rows must be equal.
-
-    Doubles must be equal to the bit, unless they are ``summed``, which depends on the order.
-    """
+    """Names, types and rows must be those that the statement gives."""
     actual, expected = result.toArrow(), run_sql(sql, folder)
     assert _signature(actual) == _signature(expected)
+    assert_same_rows(actual, expected, summed)
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table, summed: bool = False) -> None:
+    """Doubles must be equal to the bit, unless they are ``summed``, which depends on the order."""
     got, wanted = _rows(actual), _rows(expected)
     surplus, missing = list((got - wanted).elements()), list((wanted - got).elements())
     if summed and len(surplus) == len(missing):

@@ -126,6 +126,10 @@ def test_csv_files_are_ingested_or_refused_once(spark, root, tmp_path, landing,
     roster = [",".join(CSV_HEADER), *["1,Ana,25,Atlantis,80,A,€1M,€10K"] * 2]
     write = ParquetStore.overwrite_partitions
 
+    def write_and_fail(*args, **kwargs) -> None:
+        write(*args, **kwargs)
+        fail()
+
     def run() -> None:
         query = appends.start_csv_ingest(str(landing), mapping(spark), root, refused, settings)
         query.awaitTermination()
@@ -134,7 +138,7 @@ def test_csv_files_are_ingested_or_refused_once(spark, root, tmp_path, landing,
     run()
     deliver(landing, roster, ["Name", "Ana"], first_number=3)
     with pytest.MonkeyPatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(ParquetStore, "overwrite_partitions", lambda *args: fail(write(*args)))
+        patched.setattr(ParquetStore, "overwrite_partitions", write_and_fail)
         run()
     run()
     ingested = bag(appends.read_ingested(spark, root), "file_id", "market_value", "continent")
