@@ -85,6 +85,18 @@ FROM counted a JOIN counted b ON a.player_id = b.player_id AND a.snapshot_date <
 GROUP BY b.player_id, b.snapshot_date HAVING last_seen < max(a.snapshot_date)
 """
 
+_LAST_KNOWN = {name: f"arg_max({name}, snapshot_date) OVER so_far" for name in _TRAITS.split(", ")}
+_CARRIED = ", ".join(f"{value} AS {name}" for name, value in _LAST_KNOWN.items())
+_FILLED = ", ".join(
+    f"CASE WHEN r.{name} IS NULL AND count(r.{name}) OVER so_far > 0 THEN '{name}' END"
+    for name in _LAST_KNOWN
+)
+
+FILLED_GAPS_SQL = f"""
+SELECT * EXCLUDE (received_at) REPLACE ({_CARRIED}), concat_ws(',', {_FILLED}) AS filled_columns
+FROM {SNAPSHOT_ROWS} r WINDOW so_far AS (PARTITION BY player_id ORDER BY snapshot_date)
+"""
+
 CLUB_MOVES = f"""(
     SELECT player_id, snapshot_date, lag(snapshot_date) OVER timeline AS previous_date,
            lag(club) OVER timeline AS from_club, club AS to_club, market_value

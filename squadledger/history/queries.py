@@ -11,7 +11,7 @@ from squadledger.history.store_audit import (
     reconcile,
     totals_by_load_day,
 )
-from squadledger.history.timelines import change_log, reversions
+from squadledger.history.timelines import change_log, fill_gaps, reversions
 from squadledger.history.versions import current_roster
 from squadledger.plans.working_copies import new_location
 from squadledger.sources.tables import Tables
@@ -43,6 +43,11 @@ def snapshot_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return change_log(Tables(spark, sf_dir).feed)
 
 
+def snapshot_gap_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per player and snapshot, with its gaps filled from the player's earlier rows."""
+    return fill_gaps(Tables(spark, sf_dir).feed)
+
+
 def reverted_players(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The players who return to an earlier version, and when."""
     return reversions(Tables(spark, sf_dir).feed)

@@ -76,6 +76,25 @@ def reversions(feed: DataFrame) -> DataFrame:
     return returns.select("player_id", "snapshot_date", "first_seen", "last_seen")
 
 
+def fill_gaps(feed: DataFrame) -> DataFrame:
+    """Each player's row of each snapshot, with missing and unreadable values carried forward.
+
+    A gap takes the player's last earlier value, if there is one, so that it does not pass for a
+    new version. ``filled_columns`` names those gaps. A null club is no gap: it may be true.
+    """
+    last_known = {
+        name: F.last(name, ignorenulls=True).over(player_timeline())
+        for name in PLAYER_ATTRIBUTES
+        if name != "club"
+    }
+    filled = {name: differs(F.col(name), value) for name, value in last_known.items()}
+    return snapshot_rows(feed).select(
+        *(last_known.get(name, F.col(name)).alias(name) for name in PLAYER_COLUMNS),
+        "snapshot_date",
+        labels_that_apply(filled).alias("filled_columns"),
+    )
+
+
 def club_moves(feed: DataFrame) -> DataFrame:
     """Each change between a player's successive known clubs, with the market value after it."""
     memberships = snapshot_rows(feed).where(F.col("club").isNotNull())

@@ -82,7 +82,7 @@ def repeated_join(
         return
     is_hot = _hot_key_test(rows, on)
     spread = rows.where(~is_hot).repartition(*columns(on)).sortWithinPartitions(*columns(on))
-    with cached(spread):
+    with cached(spread, keep_partitioning=True):
         yield lambda lookup: _split_join(rows.where(is_hot), spread, lookup, on, is_hot)
 
 

@@ -1,6 +1,7 @@
 """Loading roster files with whatever columns they hold, while those drift between deliveries.
 
 * A file needs only the columns that the load works on; the ones it lacks are null.
+* A known alias stands in for a standard column that the file lacks.
 * A column that the store does not have yet is added, with the type inferred from all its values
   in the delivery. Earlier rows read as null in it, and no file is rewritten.
 * A column that the store has keeps its type. A value that does not fit is null, and its text is
@@ -10,7 +11,7 @@
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -23,7 +24,7 @@ from squadledger.functions.csv_text import field_at, narrowest_type, place_of, r
 from squadledger.plans.csv_load import CsvLoadReport, require_settings, screen_files
 from squadledger.plans.load import load
 from squadledger.plans.spec import RERUNNABLE_PLAYER_LOAD, LoadSpec
-from squadledger.players import CSV_FIELDS, PLAYER_SCHEMA, REQUIRED_CSV_NAMES
+from squadledger.players import CSV_ALIASES, CSV_FIELDS, PLAYER_SCHEMA, REQUIRED_CSV_NAMES
 from squadledger.sources.csv_files import CsvFiles, missing_from_header
 from squadledger.sources.lookups import read_mapping
 from squadledger.sources.store import ParquetStore
@@ -52,12 +53,14 @@ def load_open_csv(
     target: str,
     at: datetime | None = None,
     spec: LoadSpec = OPEN_PLAYER_LOAD,
+    aliases: Mapping[str, str] = CSV_ALIASES,
 ) -> OpenLoadReport:
     """Load the files at ``source`` with all their columns into the store at ``target``."""
     require_settings(source=source, mapping=mapping, target=target)
     continents = read_mapping(spark, mapping)
     has_required = F.size(missing_from_header(REQUIRED_CSV_NAMES)) == 0
-    accepted, refused = screen_files(CsvFiles.at(spark, source), has_required)
+    delivery = CsvFiles.at(spark, source).with_header(_without_aliases(F.col("header"), aliases))
+    accepted, refused = screen_files(delivery, has_required)
 
     stored = ParquetStore(spark, target, spec.partition_column).schema() or ()
     known = {field.name: field.dataType for field in PLAYER_SCHEMA}
@@ -98,10 +101,20 @@ def column_names(header: Column) -> Column:
     return F.transform(names, numbered)
 
 
+def _without_aliases(header: Column, aliases: Mapping[str, str]) -> Column:
+    def standard_name(name: Column) -> Column:
+        stand_ins = (
+            F.when((name == alias) & ~F.array_contains(header, standard), standard)
+            for alias, standard in aliases.items()
+        )
+        return F.coalesce(*stand_ins, name)
+
+    return F.transform(header, standard_name)
+
+
 def _all_fields(delivery: CsvFiles, known: Iterable[str]) -> DataFrame:
     """A text column for each known or delivered column, and any fields beyond the header's."""
-    files = delivery.files.withColumn("header", column_names(F.col("header")))
-    renamed = replace(delivery, files=files)
+    renamed = delivery.with_header(column_names(F.col("header")))
     delivered = renamed.files.select(F.explode("header")).distinct().take(MAX_COLUMNS + 1)
     if len(delivered) > MAX_COLUMNS:
         raise ValueError(f"over {MAX_COLUMNS} different columns: are these files without headers?")

@@ -77,6 +77,11 @@ class LoadSpec:
         """The same load, but dropping nothing, and appending nothing when a batch comes again."""
         return replace(self, null_safe=True, keep_null_partition=True)
 
+    @property
+    def computed_columns(self) -> tuple[str, ...]:
+        """The columns whose stored values are made by the load rather than delivered."""
+        return (*self.money_columns, self.lookup_into, self.stamp_column)
+
     @property
     def not_compared(self) -> tuple[str, ...]:
         """The columns that play no part in deciding whether a row is stored already."""

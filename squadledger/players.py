@@ -32,6 +32,9 @@ CSV_HEADER = ("ID", "Name", "Age", "Nationality", "Skill Score", "Club", "Value"
 CSV_FIELDS = dict(zip(CSV_HEADER, PLAYER_SCHEMA))
 REQUIRED_CSV_NAMES = ("Nationality", "Value", "Salary")
 
+# Other names that senders use for standard columns. Only a load with open columns accepts them.
+CSV_ALIASES = {"Wage": "Salary"}
+
 FEED_SCHEMA = StructType(
     [
         *PLAYER_SCHEMA,

@@ -1,5 +1,6 @@
 """The quality checks stated in DuckDB SQL, by brute force, for tests to compare with."""
 
+from squadledger.history.duckdb_sql import CLUB_MOVES
 from squadledger.operators.duckdb_sql import (
     PLAYER,
     SNAPSHOT_START,
@@ -210,6 +211,19 @@ WITH unlisted AS (
 SELECT * FROM unlisted LEFT JOIN nearest USING (nationality)
 """
 
+MISSPELT_CLUBS_SQL = f"""
+WITH sizes AS (SELECT club, count(*) AS row_count FROM player_feed GROUP BY club),
+ends AS (
+    SELECT unnest([from_club, to_club]) AS here, unnest([to_club, from_club]) AS there
+    FROM {CLUB_MOVES}
+), pairs AS (SELECT here, there, count(*) AS false_moves FROM ends GROUP BY ALL)
+SELECT here AS club, rare.row_count, there AS suggested_club,
+       {_edit_distance("here", "there")} AS distance, false_moves
+FROM pairs JOIN sizes rare ON rare.club = here JOIN sizes common ON common.club = there
+WHERE distance <= 2 AND common.row_count >= 5 * rare.row_count
+QUALIFY row_number() OVER (PARTITION BY here ORDER BY false_moves DESC, there) = 1
+"""
+
 WRONG_UNIT_VALUES_SQL = """
 SELECT player_id, score, market_value, updated_at, count(*) OVER peers AS peer_rows,
        quantile_disc(market_value, 0.5) OVER peers AS peer_median,

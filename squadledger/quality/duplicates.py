@@ -51,6 +51,7 @@ def doubly_registered(feed: DataFrame, max_distance: int = 2) -> DataFrame:
     # Most players are alone in their block, and need no comparison at all.
     rivals = in_groups_having(keyed, ["block_hash"], F.min("player_id") < F.max("player_id"))
     entries = rivals.groupBy(*block, "player_name", "player_id")
+    # However many rows an entry has, it has each snapshot's date at most once.
     listings = materialize(entries.agg(F.collect_set("snapshot_date").alias("dates"))).rows
 
     def side(letter: str) -> DataFrame:

@@ -8,7 +8,7 @@ from squadledger.quality.drift import distribution_drift
 from squadledger.quality.duplicates import doubly_registered, identity_groups, repeated_players
 from squadledger.quality.profiles import audit_money, delivery_report, profile_columns
 from squadledger.quality.store_checks import check_store
-from squadledger.quality.suspects import unlisted_nationalities, wrong_unit_values
+from squadledger.quality.suspects import misspelt_clubs, unlisted_nationalities, wrong_unit_values
 from squadledger.sources.csv_files import CsvFiles
 from squadledger.sources.tables import Tables
 
@@ -71,6 +71,11 @@ def unmatched_nationalities(spark: SparkSession, sf_dir: str) -> DataFrame:
     return unlisted_nationalities(tables.feed, tables.mapping)
 
 
+def club_misspellings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The misspelt club names that pass for transfers, with the club that they probably mean."""
+    return misspelt_clubs(Tables(spark, sf_dir).feed)
+
+
 def value_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored market values that probably came with the wrong unit."""
     return wrong_unit_values(Tables(spark, sf_dir).stored)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from squadledger.history.timelines import club_moves
 from squadledger.operators.joins import broadcast_if_small, join_many_to_one
 from squadledger.operators.quantiles import nearest_rank, rank_histogram
 from squadledger.operators.similarity import similar_texts
@@ -38,6 +39,33 @@ def unlisted_nationalities(feed: DataFrame, mapping: DataFrame, max_distance: in
     )
 
 
+def misspelt_clubs(feed: DataFrame, max_distance: int = 2, rarity: int = 5) -> DataFrame:
+    """The club names that are probably typing errors, each with the club that it stands for.
+
+    Such a name shows as moves to and from a club whose name is within ``max_distance`` edits and
+    has at least ``rarity`` times as many rows. ``false_moves`` counts those moves. Of several
+    such clubs, the one with most moves is suggested, then the one with the smallest name.
+    """
+    sizes = materialize(feed.groupBy("club").agg(F.count("*").alias("row_count")))
+    distance = F.levenshtein("from_club", "to_club", max_distance).alias("distance")
+    both_ways = F.array(
+        F.struct(F.col("from_club").alias("club"), F.col("to_club").alias("other")),
+        F.struct(F.col("to_club").alias("club"), F.col("from_club").alias("other")),
+    )
+    near = club_moves(feed).select(distance, F.inline(both_ways)).where(F.col("distance") >= 0)
+    pairs = materialize(near.groupBy("club", "other", "distance").count()).rows
+    candidates = join_many_to_one(pairs, sizes, ["club"]).toDF(
+        "suggested_club", "club", "distance", "false_moves", "suggested_rows"
+    )
+    best = F.min(F.struct(-F.col("false_moves"), "suggested_club", "distance", "false_moves"))
+    return (
+        join_many_to_one(candidates, sizes, ["club"])
+        .where(F.col("suggested_rows") >= rarity * F.col("row_count"))
+        .groupBy("club", "row_count")
+        .agg(*(best[name].alias(name) for name in ("suggested_club", "distance", "false_moves")))
+    )
+
+
 def wrong_unit_values(stored: DataFrame, factor: float = 100) -> DataFrame:
     """The stored rows whose market value is off by over ``factor`` from others of their score.
 

@@ -52,6 +52,7 @@ def payrolls(roster: DataFrame) -> DataFrame:
     histogram = members.groupBy("club", "salary").agg(
         F.count("salary").alias("count"),
         F.count("*").alias("players"),
+        # A store has few continents, whatever the size of a club.
         F.collect_set(known_continent).alias("continents"),
         F.sum("market_value").alias("value"),
         F.min("player_id").alias("first_id"),

@@ -5,11 +5,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from squadledger.runtime.session import session_defaults
+
+# Without this, even a few cached rows keep one partition, and cost one task, per shuffle partition.
+_SIZED_TO_FIT = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, keep_partitioning: bool = False) -> Iterator[DataFrame]:
     """Persist the rows inside the block. Their lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+    with session_defaults(rows.sparkSession, {} if keep_partitioning else _SIZED_TO_FIT):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -24,7 +24,8 @@ class FileSystem:
     """The Hadoop file system that holds ``location``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._hadoop = self._path(location).getFileSystem(settings)
 
@@ -34,7 +35,9 @@ class FileSystem:
         return self._hadoop.getUri().getScheme()
 
     def exists(self, path: str) -> bool:
-        """Whether a file or folder is there."""
+        """Whether a file or folder is there. A name that cannot be looked up is an error."""
+        if not (path.isascii() or self._has_unicode_names()):
+            raise OSError(f"Java cannot name {path!r} in this locale: set LC_ALL=C.UTF-8")
         return self._hadoop.exists(self._path(path))
 
     def find(self, folder: str, pattern: str) -> list[str]:
@@ -72,6 +75,10 @@ class FileSystem:
         self._hadoop.mkdirs(self._path(path))
         return OwnFolder(self._hadoop, self._path(path), path)
 
+    def _has_unicode_names(self) -> bool:
+        """Java spells the names on a mounted disk in the encoding of its locale."""
+        return self.scheme != "file" or self._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
 
 class OwnFolder:
     """A working folder that this process created."""

@@ -1,0 +1,16 @@
+"""Telling the log about a table of findings, which may be of any size."""
+
+import logging
+
+from pyspark.sql import DataFrame
+
+_EXAMPLES = 20
+
+
+def warn_about(findings: DataFrame, logger: logging.Logger, message: str) -> None:
+    """Log the message, filled in with a row's values, for some rows, and count the others."""
+    examples = findings.take(_EXAMPLES)
+    for example in examples:
+        logger.warning(message, *example)
+    if len(examples) == _EXAMPLES:
+        logger.warning("%d such findings in all", findings.count())

@@ -17,7 +17,10 @@ _COMPACT_PARQUET = {"parquet.writer.version": "v2", "parquet.enable.dictionary":
 
 
 def save_store_summary(stored: DataFrame, path: str) -> DataFrame:
-    """Write a Bloom filter of the stored versions, about two bytes for each, and return it."""
+    """Write a Bloom filter of the stored versions, about two bytes for each, and return it.
+
+    It vouches for the store as it is now, so save it again after a load.
+    """
     words = build_filter(stored.where(all_filled(VERSION_COLUMNS)), VERSION_COLUMNS)
     return overwrite(words.sortWithinPartitions("word_no"), path, **_COMPACT_PARQUET)
 

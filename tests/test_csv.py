@@ -129,6 +129,19 @@ def test_a_store_with_header_names_can_be_continued(spark, landing, mapping_file
     assert (report.existing, bag(report.appended_rows, "Top Speed")) == ({"Europe": 1}, {31: 1})
 
 
+def test_later_inferred_loads_keep_the_types_of_the_first(spark, tmp_path, mapping_file, root):
+    def appended(name: str, *heights: str) -> int:
+        lines = ["Nationality,Value,Salary,Height", *(f"Peru,1,1,{height}" for height in heights)]
+        source = deliver(tmp_path / name, lines)
+        return load_inferred_csv(spark, source, mapping_file, root).rows_appended
+
+    assert appended("fractions", "1.8", "2.0") == 2
+    assert appended("whole", "2", "1") == 1
+    with pytest.raises(Exception, match="Height is double but holds tall"):
+        appended("words", "3", "tall")
+    assert bag(spark.read.parquet(root), "Height") == {1.0: 1, 1.8: 1, 2.0: 1}
+
+
 def test_an_open_load_follows_columns_that_drift(spark, tmp_path, mapping_file, root):
     store = ParquetStore(spark, root, "continent")
     store.append(stored(spark, {}))
@@ -143,10 +156,11 @@ def test_an_open_load_follows_columns_that_drift(spark, tmp_path, mapping_file,
     assert (report.added_columns, bag(report.refused_files, "file_id")) == (added, {3: 1})
     assert bag(report.load.appended_rows, *added) == {(1.8, date(2024, 2, 29), "EU"): 1}
 
-    drifted = ["Nationality,Value,Salary,Age,Height (m.),Caps", "Atlantis,€1M,€1K,27.0,tall,3,x"]
+    drifted = ["Nationality,Value,Wage,Age,Height (m.),Caps", "Atlantis,€1M,€1K,27.0,tall,3,x"]
     report = load_open_csv(spark, deliver(tmp_path / "second", drifted), mapping_file, root, day(3))
     (row,) = report.load.appended_rows.collect()
     assert (row.age, row.height_m, row.caps, row.continent) == (27, None, 3, None)
+    assert row.salary == 1000.0
     assert json.loads(row.rescued) == {"height_m": "tall", "_surplus": "x"}
 
     assert load_open_csv(spark, first, mapping_file, root, day(4)).load.rows_appended == 0

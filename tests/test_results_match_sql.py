@@ -58,11 +58,13 @@ SQL = {
     quality.double_registrations: quality_sql.SIMILARLY_NAMED_IDS_SQL,
     quality.player_identity_groups: quality_sql.IDENTITY_GROUPS_SQL,
     quality.unmatched_nationalities: quality_sql.UNLISTED_NATIONALITIES_SQL,
+    quality.club_misspellings: quality_sql.MISSPELT_CLUBS_SQL,
     quality.value_outliers: quality_sql.WRONG_UNIT_VALUES_SQL,
     history.current_players: history_sql.CURRENT_ROSTER_SQL,
     history.player_history: history_sql.VERSION_HISTORY_SQL,
     history.player_history_update: history_sql.VERSION_HISTORY_SQL,
     history.snapshot_changes: history_sql.CHANGE_LOG_SQL,
+    history.snapshot_gap_fill: history_sql.FILLED_GAPS_SQL,
     history.reverted_players: history_sql.REVERSIONS_SQL,
     history.change_classify: history_sql.LOAD_OUTCOMES_SQL,
     history.feed_store_reconcile: history_sql.RECONCILIATION_SQL,
