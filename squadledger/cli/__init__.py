@@ -4,13 +4,15 @@ import json
 import logging
 from collections.abc import Sequence
 
+from squadledger.cli import inspection, loading, streams, upkeep
 from squadledger.cli.arguments import build_parser
-from squadledger.cli.commands import COMMANDS
 from squadledger.runtime.scratch import application_scratch
 from squadledger.runtime.session import build_session
 
 logger = logging.getLogger("squadledger")
 
+COMMANDS = (*loading.COMMANDS, *inspection.COMMANDS, *upkeep.COMMANDS, *streams.COMMANDS)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""

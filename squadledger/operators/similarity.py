@@ -4,8 +4,8 @@ Texts start in buckets by block and length. A crowded bucket is divided by the p
 principle (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011): cut a text into k + 1 pieces, and k
 edits leave one of them intact, near its original place. Texts that share a piece go to a new
 bucket with that piece cut out, and what remains of them is again within k edits. Dividing is
-repeated until no bucket is crowded, so even texts with a long common prefix come apart. No pair
-is lost on the way, and the true distance decides in the end.
+repeated until no bucket is crowded. No pair is lost on the way, and the true distance between the
+whole texts decides in the end.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadledger.functions.columns import column, columns
+from squadledger.functions.spelling import common_prefix_length, edit_distance, without_ends
 from squadledger.operators.joins import join_many_to_one
 from squadledger.runtime.scratch import materialize
 
@@ -45,17 +46,20 @@ def similar_texts(
     entries = _seed(indexed, block, [0], False).union(_seed(probing, block, longer_by, True))
     settled = _uncrowded(entries, max_distance, crowd)
 
-    def side(is_probe: bool, name: str) -> DataFrame:
-        chosen = settled.where(F.col("_is_probe") == is_probe)
-        return chosen.select("_bucket", *columns(block), F.col("_text").alias(name))
+    def side(is_probe: bool, letter: str) -> DataFrame:
+        chosen = settled.where(F.col("_is_probe") == is_probe).drop("_is_probe", "_length")
+        return chosen.withColumnsRenamed({"_text": f"text_{letter}", "_rest": f"_rest_{letter}"})
 
     a, b = F.col("text_a"), F.col("text_b")
-    candidates = side(False, "text_a").join(side(True, "text_b"), ["_bucket", *block])
+    candidates = side(False, "a").join(side(True, "b"), ["_bucket", *block])
     if others is None:
         candidates = candidates.where((F.length(a) < F.length(b)) | (a <= b))
-    distance = F.levenshtein(a, b, max_distance).alias("distance")
-    pairs = candidates.select(*columns(block), a, b, distance)
-    return pairs.where(F.col("distance") >= 0).distinct()
+    # The rests are shorter and rule out most candidates. Whole texts are then compared once.
+    may_be_near = (a == b) | (F.levenshtein("_rest_a", "_rest_b", max_distance) >= 0)
+    pairs = candidates.where(may_be_near).select(*columns(block), a, b).distinct()
+    # Generating the column keeps the filter above the distinct, and from computing it again.
+    distance = F.explode(F.array(edit_distance(a, b, max_distance)))
+    return pairs.withColumn("distance", distance).where(F.col("distance") >= 0)
 
 
 def _seed(
@@ -84,10 +88,31 @@ def _uncrowded(entries: DataFrame, max_distance: int, crowd: int) -> DataFrame:
         if crowded.row_count == 0:
             return reduce(DataFrame.unionByName, settled, entries)
         marked = join_many_to_one(entries, crowded, ["_bucket"])
-        paired, divisible = F.col("_paired"), F.col("_length") > max_distance
-        settled.append(marked.where(paired.isNull() | (paired & ~divisible)).drop("_paired"))
-        to_divide = marked.where(paired & divisible).drop("_paired")
-        entries = materialize(_divide(to_divide, max_distance)).rows
+        settled.append(marked.where(F.col("_paired").isNull()).drop("_paired"))
+        trimmed = _without_common_ends(marked.where("_paired").drop("_paired"))
+        is_divisible = F.col("_length") > max_distance
+        settled.append(trimmed.where(~is_divisible))
+        entries = materialize(_divide(trimmed.where(is_divisible), max_distance)).rows
+
+
+def _without_common_ends(entries: DataFrame) -> DataFrame:
+    """Cut off the start and the end that all texts of a bucket share, which changes no distance.
+
+    Pieces from there would each pass the whole crowd on, and so multiply it with every division.
+    """
+    rest, prefix, suffix = F.col("_rest"), F.col("_prefix"), F.col("_suffix")
+    # What the smallest and the greatest text start with, all others start with too.
+    start = common_prefix_length(F.min(rest), F.max(rest))
+    end = common_prefix_length(F.min(F.reverse(rest)), F.max(F.reverse(rest)))
+    ends = entries.groupBy("_bucket").agg(
+        start.alias("_prefix"), F.least(end, F.min(F.length(rest)) - start).alias("_suffix")
+    )
+    trimmed = {
+        "_rest": without_ends(rest, prefix, suffix),
+        "_length": F.col("_length") - prefix - suffix,
+    }
+    joined = join_many_to_one(entries, materialize(ends), ["_bucket"])
+    return joined.withColumns(trimmed).drop("_prefix", "_suffix")
 
 
 def _divide(entries: DataFrame, max_distance: int) -> DataFrame:

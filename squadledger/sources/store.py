@@ -226,8 +226,9 @@ class ParquetStore:
         for rows in self._scans(schema, staging, staged):
             self._overwrite_partitions(rows, rebalance=False)
         emptied = set(plan["partitions"]) - {folder.value for folder in staged}
+        no_rows = empty_frame(self.spark, schema).drop(self.partition_column)
         for folder in self._folders(self.root, emptied):
-            overwrite(empty_frame(self.spark, schema).drop(self.partition_column), folder.path)
+            no_rows.write.parquet(folder.path, mode="overwrite")
         self.log.mark(run, "swapped")
 
     def _overwrite_partitions(self, rows: DataFrame, rebalance: bool) -> None:

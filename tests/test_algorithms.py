@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from squadledger.functions import spelling
 from squadledger.operators.asof import join_version_in_force
 from squadledger.operators.graph import connected_components, page_rank
 from squadledger.operators.quantiles import interpolated, nearest_rank, rank_histogram
@@ -32,6 +33,15 @@ def random_texts(seed: int, count: int) -> set[tuple[int, str]]:
     return {(chance.randrange(2), chance.choice(["", "Maria da "]) + tail) for tail in tails}
 
 
+def test_cutting_the_ends_that_long_texts_share_keeps_their_distance(spark):
+    cores = {text for _, text in random_texts(seed=8, count=40)} | {"", "a", "aa"}
+    pairs = list(itertools.product(cores, repeat=2))
+    padded = (F.concat(F.lit("🙂a" * 60), name, F.lit("aab")) for name in ("a", "b"))
+    rows = frame(spark, "a string, b string", pairs)
+    found = bag(rows.withColumn("edits", spelling.edit_distance(*padded, 3)).where("edits >= 0"))
+    assert found == Counter((*pair, edits) for pair in pairs if (edits := edit_distance(*pair)) < 4)
+
+
 @pytest.mark.parametrize("crowd", [10, 10_000])
 def test_similar_texts_among_themselves(spark, crowd):
     texts = random_texts(seed=1, count=250)
@@ -55,6 +65,15 @@ def test_similar_texts_of_two_tables(spark, max_distance):
     assert found == Counter(pair for pair in pairs if pair[2] <= max_distance)
 
 
+def test_a_crowd_of_long_texts_that_differ_only_in_the_middle(spark):
+    cores = {f"{no * 37:04}" for no in range(120)}
+    start, end = "Maria da " * 300, " e Silva" * 300
+    rows = frame(spark, "text string", [(start + core + end,) for core in cores])
+    pairs = itertools.combinations_with_replacement(cores, 2)
+    expected = Counter(edits for pair in pairs if (edits := edit_distance(*pair)) <= 2)
+    assert bag(similar_texts(rows, None, "text", crowd=50), "distance") == expected
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     nodes = random.Random(4).sample(range(-500, 500), 260)
     chain, hub, cycle = nodes[:150], nodes[150:250], nodes[250:]
