@@ -5,14 +5,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squadledger.history.versions import newest_feed_rows
+from squadledger.history.versions import identified, newest_feed_rows
 from squadledger.operators.clean import as_utc
 from squadledger.operators.partitions import as_read_back, in_partitions, partition_totals
 from squadledger.plans.prepare import clean
 from squadledger.plans.spec import RERUNNABLE_PLAYER_LOAD
 from squadledger.players import PLAYER_ATTRIBUTES, STORE_SCHEMA
 from squadledger.runtime.scratch import materialize
-from squadledger.sources.store import ParquetStore
+from squadledger.sources.store import ParquetStore, StoreMismatchError
 
 
 def merge_players(roster: DataFrame, incoming: DataFrame, at: datetime) -> DataFrame:
@@ -51,9 +51,9 @@ def upsert_players(
     Only continents that gain, lose or change a player are rewritten, so merging the same feed
     again writes nothing. Returns the ``merge_action`` taken for each ``player_id``.
     """
+    roster = _read_roster(store)
     incoming = clean(newest_feed_rows(feed), mapping, RERUNNABLE_PLAYER_LOAD)
     incoming = incoming.withColumn("continent", as_read_back("continent"))
-    roster = store.read(STORE_SCHEMA)
     merged = materialize(merge_players(roster, incoming, at or datetime.now(UTC))).rows
     action = F.col("merge_action")
     affected = F.when(action == "inserted", F.array("continent")).when(
@@ -62,3 +62,12 @@ def upsert_players(
     touched = partition_totals(merged.select(F.explode(affected).alias("continent")), "continent")
     store.replace(in_partitions(merged, "continent", touched).select(STORE_SCHEMA.names), touched)
     return merged.select("player_id", "merge_action")
+
+
+def _read_roster(store: ParquetStore) -> DataFrame:
+    """The store's rows, unless a merge would drop some of its columns or overwrite its history."""
+    store.check_accepts(STORE_SCHEMA, store.partitions())
+    roster = store.read(STORE_SCHEMA)
+    if not identified(roster).groupBy("player_id").count().where(F.col("count") > 1).isEmpty():
+        raise StoreMismatchError(f"{store.root} has several rows for a player")
+    return roster

@@ -57,16 +57,16 @@ def doubly_registered(feed: DataFrame, max_distance: int = 2) -> DataFrame:
     def side(letter: str) -> DataFrame:
         return listings.toDF(*block, f"text_{letter}", f"id_{letter}", f"dates_{letter}")
 
+    id_a, id_b = F.col("id_a"), F.col("id_b")
     matches = (
         similar_texts(listings, None, "player_name", block, max_distance)
         .join(side("a"), [*block, "text_a"])
         .join(side("b"), [*block, "text_b"])
-        .where(F.col("id_a") != F.col("id_b"))
+        .where(F.when(F.col("distance") == 0, id_a < id_b).otherwise(id_a != id_b))
         .withColumn("snapshot_date", F.explode(F.array_intersect("dates_a", "dates_b")))
     )
     pairs = matches.groupBy(
-        F.least("id_a", "id_b").alias("player_id_a"),
-        F.greatest("id_a", "id_b").alias("player_id_b"),
+        F.least(id_a, id_b).alias("player_id_a"), F.greatest(id_a, id_b).alias("player_id_b")
     )
     return pairs.agg(
         F.min("distance").alias("distance"), F.count_distinct("snapshot_date").alias("snapshots")

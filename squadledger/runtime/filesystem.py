@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# A glob for the names that Spark reads. It passes over those with a leading underscore or dot.
+VISIBLE = "[^_.]*"
+
 
 def escape_glob(path: str) -> str:
     """Protect a path from being read as a pattern."""
@@ -45,6 +48,12 @@ class FileSystem:
         matches = self._hadoop.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
         return sorted(match.getPath().toString() for match in matches or ())
 
+    def visible_names(self, path: str) -> list[str]:
+        """The names that Spark would read at a path: those in a folder, or the file's own."""
+        if self._hadoop.isFile(self._path(path)):
+            return [base_name(path)]
+        return [base_name(entry) for entry in self.find(path, VISIBLE)]
+
     def usage(self, folder: str) -> tuple[int, int]:
         """The number of files and of bytes below a folder; zeros if it is missing."""
         if not self.exists(folder):

@@ -5,7 +5,7 @@ from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 from squadledger.operators.partitions import NULL_FOLDER, Partition
-from squadledger.runtime.filesystem import FileSystem, base_name, escape_glob, parent
+from squadledger.runtime.filesystem import VISIBLE, FileSystem, base_name, escape_glob, parent
 
 # The characters that Spark writes as %XX in folder names.
 _RESERVED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -17,7 +17,8 @@ class PartitionFolder:
     """A folder with the files of one partition.
 
     A writer that builds paths by hand leaves the value ``A/B`` in the nested folders
-    ``column=A/B``. Such folders are not ``standard``: Spark would take their value for ``A``.
+    ``column=A/B``, and escapes nothing. A folder is ``standard`` if Spark would give it the same
+    name. Only then does Spark read the right value from it, and find it when overwriting.
     """
 
     value: Partition
@@ -47,12 +48,13 @@ def find_folders(
         paths = files.find(root, escape_glob(prefix) + "*")
     else:
         names = {_escape(value or NULL_FOLDER) for value in wanted}
-        names |= {value.partition("/")[0] for value in wanted if value}
+        names |= {(value or "").partition("/")[0] for value in wanted}
         paths = filter(files.exists, (f"{root}/{prefix}{name}" for name in sorted(names)))
     folders = []
     for path in paths:
-        text = _unescape(base_name(path).removeprefix(prefix))
-        folders.extend(_folders_below(files, path, text, top=True))
+        name = base_name(path).removeprefix(prefix)
+        text = _unescape(name)
+        folders.extend(_folders_below(files, path, text, name == _escape(text or NULL_FOLDER)))
     return [folder for folder in folders if wanted is None or folder.value in wanted]
 
 
@@ -64,8 +66,10 @@ def _unescape(name: str) -> str:
     return _ESCAPED.sub(lambda found: chr(int(found[1], 16)), name)
 
 
-def _folders_below(files: FileSystem, path: str, text: str, top: bool) -> Iterator[PartitionFolder]:
-    nested = sorted({parent(entry) for entry in files.find(path, "[^_.]*/*")})
-    yield PartitionFolder(partition_of(text), path, standard=top and not nested)
+def _folders_below(
+    files: FileSystem, path: str, text: str, well_named: bool
+) -> Iterator[PartitionFolder]:
+    nested = sorted({parent(entry) for entry in files.find(path, f"{VISIBLE}/*")})
+    yield PartitionFolder(partition_of(text), path, standard=well_named and not nested)
     for folder in nested:
-        yield from _folders_below(files, folder, f"{text}/{base_name(folder)}", top=False)
+        yield from _folders_below(files, folder, f"{text}/{base_name(folder)}", well_named=False)

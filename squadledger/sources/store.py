@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Collection, Iterable
 from datetime import UTC, datetime
 from functools import reduce
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from squadledger.functions.columns import column, columns
 from squadledger.operators.partitions import Partition
-from squadledger.runtime.filesystem import FileSystem, base_name, escape_glob
+from squadledger.runtime.filesystem import VISIBLE, FileSystem, base_name, escape_glob
 from squadledger.sources.partition_folders import (
     PartitionFolder,
     find_folders,
@@ -26,9 +27,6 @@ from squadledger.sources.partition_folders import (
 )
 from squadledger.sources.run_log import RunLog, run_name
 
-# The names that Spark reads. It passes over those that start with an underscore or a dot.
-_VISIBLE = "[^_.]*"
-
 
 class StoreMismatchError(ValueError):
     """The store's columns, types or folders are not those that a job is about to write."""
@@ -47,7 +45,7 @@ def overwrite(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """
     if not path.strip():
         raise ValueError("the target location is blank")
-    for name in map(base_name, FileSystem(rows.sparkSession, path).find(path, _VISIBLE)):
+    for name in FileSystem(rows.sparkSession, path).visible_names(path):
         if not (name.startswith("part-") and name.endswith(".parquet")):
             raise StoreMismatchError(f"{path} is not one Parquet dataset: it holds {name}")
     rows.write.options(**options).parquet(path, mode="overwrite")
@@ -72,7 +70,7 @@ class ParquetStore:
 
     def has_files_of(self, file_prefix: str) -> bool:
         """Whether any partition holds a file that was appended with this prefix."""
-        return bool(self.files.find(self.root, f"{_VISIBLE}/{escape_glob(file_prefix)}-*"))
+        return bool(self.files.find(self.root, f"{VISIBLE}/{escape_glob(file_prefix)}-*"))
 
     def schema(self, partitions: Iterable[object] | None = None) -> StructType | None:
         """The columns in the files of the given partitions, or of all; None without files.
@@ -96,7 +94,7 @@ class ParquetStore:
 
     def check_layout(self) -> None:
         """Raise if the location holds anything visible but folders of the partition column."""
-        for name in map(base_name, self.files.find(self.root, _VISIBLE)):
+        for name in self.files.visible_names(self.root):
             if not name.startswith(folder_prefix(self.partition_column)):
                 raise StoreMismatchError(
                     f"{self.root} is not partitioned by {self.partition_column}: it holds {name}"
@@ -192,13 +190,15 @@ class ParquetStore:
         if not replaced:
             return
         if not all(folder.standard for folder in self._folders(self.root, replaced)):
-            raise StoreMismatchError(f"{self.root} has nested folders: migrate it first")
+            raise StoreMismatchError(
+                f"{self.root} has nested or unescaped folders: migrate it first"
+            )
         run = run or run_name("rewrite", datetime.now(UTC))
         staging = self.files.new_folder(f"{self.root}/_staging/{uuid.uuid4().hex}")
         try:
             self._writer(rows, rebalance).parquet(staging.path, mode="append")
-            strays = {folder.value for folder in self._folders(staging.path)} - replaced
-            if strays:
+            filled = {folder.value for folder in self._folders(staging.path)}
+            if strays := filled - replaced:
                 raise ValueError(f"rows fall outside the partitions to replace: {strays}")
         except Exception:
             staging.remove()
@@ -206,6 +206,7 @@ class ParquetStore:
         plan = {
             "staging": base_name(staging.path),
             "partitions": list(replaced),
+            "filled": list(filled),
             "schema": rows.schema.jsonValue(),
         }
         self.log.mark(run, "planned", plan)
@@ -221,16 +222,21 @@ class ParquetStore:
     def _swap_in(self, run: str) -> None:
         plan = self.log.details(run, "planned")
         schema = StructType.fromJson(plan["schema"])
-        staging = f"{self.root}/_staging/{plan['staging']}"
-        staged = self._folders(staging)
-        for rows in self._scans(schema, staging, staged):
+        staging = self._staging_folder(plan)
+        for rows in self._scans(schema, staging, self._folders(staging)):
             self._overwrite_partitions(rows, rebalance=False)
-        emptied = set(plan["partitions"]) - {folder.value for folder in staged}
+        emptied = set(plan["partitions"]) - set(plan["filled"])
         no_rows = empty_frame(self.spark, schema).drop(self.partition_column)
         for folder in self._folders(self.root, emptied):
             no_rows.write.parquet(folder.path, mode="overwrite")
         self.log.mark(run, "swapped")
 
+    def _staging_folder(self, plan: dict[str, Any]) -> str:
+        staging = f"{self.root}/_staging/{plan['staging']}"
+        if {folder.value for folder in self._folders(staging)} != set(plan["filled"]):
+            raise FileNotFoundError(f"the staged rows of an unfinished rewrite are gone: {staging}")
+        return staging
+
     def _overwrite_partitions(self, rows: DataFrame, rebalance: bool) -> None:
         writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.root, mode="overwrite")
@@ -248,7 +254,7 @@ class ParquetStore:
         places = []
         for run in self._pending_rewrites():
             plan = self.log.details(run, "planned")
-            staging = f"{self.root}/_staging/{plan['staging']}"
+            staging = self._staging_folder(plan)
             places.append((staging, self._folders(staging, wanted)))
             live = [folder for folder in live if folder.value not in plan["partitions"]]
         return [(self.root, live), *places]
@@ -262,8 +268,8 @@ class ParquetStore:
         self, schema: StructType, base: str, folders: list[PartitionFolder]
     ) -> list[DataFrame]:
         def scan(paths: list[str], **options: str) -> DataFrame:
-            reader = self.spark.read.schema(schema).options(ignoreCorruptFiles=False, **options)
-            return reader.parquet(*map(escape_glob, paths))
+            reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+            return reader.schema(schema).options(**options).parquet(*map(escape_glob, paths))
 
         value_type = schema[self.partition_column].dataType
         scans = [

@@ -18,7 +18,7 @@ from squadledger.plans.prepare import clean
 from squadledger.plans.spec import RERUNNABLE_PLAYER_LOAD
 from squadledger.players import LATE_AFTER_SECONDS, MONEY_COLUMNS, PARSED_PLAYER_SCHEMA
 from squadledger.runtime.session import session_defaults
-from squadledger.sources.live_table import LiveTable
+from squadledger.streaming.live_table import LiveTable
 from squadledger.streaming.runner import STATE_ON_DISK, StreamSettings, start
 
 

@@ -29,7 +29,7 @@ from squadledger.runtime.caching import cached
 from squadledger.runtime.scratch import released_afterwards
 from squadledger.sources.csv_files import CsvFiles, has_exactly, with_file_path
 from squadledger.sources.store import ParquetStore
-from squadledger.streaming.runner import StreamSettings, arriving_files, start
+from squadledger.streaming.runner import StreamSettings, arriving_files, claim_for_stream, start
 
 STREAM_FILE_PREFIX = "stream"
 
@@ -111,6 +111,7 @@ def start_csv_ingest(
             refused = delivery.files.where(~is_standard).select("file_id", "file", "header_text")
             for rows, path in ((players.distinct(), root), (refused, refused_root)):
                 table = ParquetStore(lines.sparkSession, path, "batch_id")
+                claim_for_stream(table)
                 numbered = rows.withColumn("batch_id", F.lit(batch_id))
                 table.overwrite_partitions(numbered, rebalance=False)
 

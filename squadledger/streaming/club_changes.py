@@ -9,9 +9,9 @@ from squadledger.functions.columns import differs
 from squadledger.history.versions import identified, player_timeline
 from squadledger.operators.changes import possible_matches
 from squadledger.runtime.caching import cached
-from squadledger.sources.live_table import LiveTable
 from squadledger.sources.store import ParquetStore
-from squadledger.streaming.runner import StreamSettings, start
+from squadledger.streaming.live_table import LiveTable
+from squadledger.streaming.runner import StreamSettings, claim_for_stream, start
 
 _KEY = ("player_id", "snapshot_date")
 
@@ -39,6 +39,7 @@ def start_club_changes(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         log = ParquetStore(batch.sparkSession, sightings_root, "snapshot_date")
+        claim_for_stream(log)
         deciding = batch.groupBy(*_KEY).agg(
             F.max(F.struct(*_RANKING)).alias("sighting"),
             F.lit(batch_id).cast("bigint").alias("batch_id"),

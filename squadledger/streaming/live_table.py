@@ -10,6 +10,7 @@ from squadledger.functions.columns import columns, names_except
 from squadledger.operators.changes import unseen_rows
 from squadledger.operators.latest import greatest_row
 from squadledger.sources.store import ParquetStore
+from squadledger.streaming.runner import claim_for_stream
 
 _BOOKKEEPING = (
     StructField("batch_id", LongType()),
@@ -44,6 +45,7 @@ class LiveTable:
 
     def update(self, rows: DataFrame, batch_id: int, removed: Column | bool = False) -> None:
         """Set the rows of their keys, or remove those keys. Replaying a batch changes nothing."""
+        claim_for_stream(self._store)
         self._store.append(
             rows.select(
                 *columns(self._names),

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from squadledger.players import FEED_SCHEMA
 from squadledger.runtime.filesystem import FileSystem
 from squadledger.runtime.session import session_defaults
+from squadledger.sources.store import ParquetStore, StoreMismatchError
 
 # For state that grows with the number of players: keep it off the heap, and save only changes.
 STATE_ON_DISK = {
@@ -69,3 +70,16 @@ def start(
     is_mounted = FileSystem(stream.sparkSession, settings.checkpoint).scheme == "file"
     with session_defaults(stream.sparkSession, _PLAIN_RENAMES if is_mounted else {}):
         return writer.start()
+
+
+def claim_for_stream(table: ParquetStore) -> None:
+    """Within a micro-batch, tie a table that relies on batch numbers to the stream's checkpoint.
+
+    A new checkpoint counts from zero again, so its batches would be taken for earlier ones.
+    """
+    query_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if query_id is None or table.log.has(f"stream-{query_id}", "claimed"):
+        return
+    if table.log.runs("claimed"):
+        raise StoreMismatchError(f"{table.root} belongs to a stream with another checkpoint")
+    table.log.mark(f"stream-{query_id}", "claimed")

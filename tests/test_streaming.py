@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from squadledger.players import CSV_HEADER, PLAYER_COLUMNS, STORE_SCHEMA
-from squadledger.sources.live_table import LiveTable
 from squadledger.sources.store import ParquetStore
 from squadledger.sources.tables import Tables
 from squadledger.streaming import aggregates, appends, club_changes, duckdb_sql
+from squadledger.streaming.live_table import LiveTable
 from squadledger.streaming.runner import StreamSettings, arriving_feed
 from tests.compare import assert_matches_sql
 from tests.helpers import (
@@ -121,6 +121,22 @@ def test_a_late_row_withdraws_a_reported_club_change(spark, root, tmp_path, land
     assert after_arrival_of("correction", march | {"received_at": day(2)}) == {}
 
 
+def test_a_live_table_refuses_a_stream_with_a_new_checkpoint(spark, root, tmp_path, landing):
+    live = aggregates.live_arrivals(spark, root)
+
+    def run(checkpoint: str) -> None:
+        settings = StreamSettings(str(tmp_path / checkpoint))
+        rows = arriving_feed(spark, str(landing), settings)
+        aggregates.start_arrival_counts(rows, mapping(spark), live, settings).awaitTermination()
+
+    pq.write_table(feed(spark, {}).toArrow(), landing / "rows")
+    run("first")
+    written = data_files(root)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        run("second")
+    assert data_files(root) == written
+
+
 def test_csv_files_are_ingested_or_refused_once(spark, root, tmp_path, landing, settings):
     refused = str(tmp_path / "refused")
     roster = [",".join(CSV_HEADER), *["1,Ana,25,Atlantis,80,A,€1M,€10K"] * 2]

@@ -3,9 +3,11 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from squadledger.plans.upsert import upsert_players
 from squadledger.plans.validation import UnreadableMoneyError, load_validated, replay_quarantine
+from squadledger.sources.store import StoreMismatchError
 from tests.helpers import bag, data_files, day, feed, mapping, stopping_appends, stored
 
 ROWS = [
@@ -70,3 +72,13 @@ def test_an_upsert_moves_players_and_rewrites_only_what_changes(spark, store, ro
     merged = data_files(root)
     upsert_players(store, rows, mapping(spark), day(3))
     assert data_files(root) == merged
+
+
+@pytest.mark.parametrize("holds", ["history", "other_columns"])
+def test_an_upsert_refuses_a_store_that_it_would_damage(spark, store, holds):
+    versions = stored(spark, {}, {"score": 81})
+    store.append(versions if holds == "history" else stored(spark, {}).withColumn("caps", F.lit(3)))
+    before = data_files(store.root)
+    with pytest.raises(StoreMismatchError):
+        upsert_players(store, feed(spark, {"score": 82}), mapping(spark))
+    assert data_files(store.root) == before
