@@ -1,4 +1,4 @@
-"""Many-to-one joins that hold up when the lookup is large or one key dominates."""
+"""Joins that hold up when the lookup is large or one key dominates."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -19,6 +19,9 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_HOT_KEYS = 1_000
 _TRACKED_KEYS = 10 * MAX_HOT_KEYS
 
+# In a many-to-many join, about this many rows of a key meet their partners in one place.
+_ROWS_PER_SLICE = 100
+
 
 def fits_broadcast(table: Measured) -> bool:
     """Whether a table stays within the session's broadcast limit."""
@@ -60,6 +63,29 @@ def join_many_to_one(
     return _split_join(rows.where(is_hot), rows.where(~is_hot), lookup.rows, on, is_hot)
 
 
+def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner-join two tables of which both may have very many rows for one key.
+
+    Spark notices a task with much input, but not one whose output explodes. So the right rows of
+    such a key are dealt into slices, and its left rows are sent to each of them.
+    """
+    on = list(on)
+    sizes = right.groupBy(*columns(on)).agg(F.ceil(F.count("*") / _ROWS_PER_SLICE).alias("_slices"))
+    crowded = materialize(sizes.where(F.col("_slices") > 1))
+    if crowded.row_count == 0:
+        return left.join(right, on)
+
+    def sliced(rows: DataFrame, slice_no: Column) -> DataFrame:
+        return join_many_to_one(rows, crowded, on).withColumn("_slice", slice_no).drop("_slices")
+
+    slices, key = F.coalesce("_slices", F.lit(1)), [*on, "_slice"]
+    repeated = sliced(left, F.explode(F.sequence(F.lit(0), slices - 1)))
+    dealt = sliced(right, F.pmod(F.xxhash64(*columns(right.columns)), slices))
+    # A stated number of tasks keeps Spark from merging them for having little input.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return repeated.repartition(tasks, *columns(key)).join(dealt, key).drop("_slice")
+
+
 def in_groups_having(rows: DataFrame, key: Sequence[str], condition: Column) -> DataFrame:
     """The rows of those non-null keys whose group meets an aggregate condition.
 

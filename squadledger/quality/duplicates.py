@@ -7,7 +7,7 @@ from squadledger.functions.columns import all_filled, labels_that_apply
 from squadledger.history.versions import identified
 from squadledger.operators.clean import normalize_money
 from squadledger.operators.graph import connected_components
-from squadledger.operators.joins import in_groups_having, join_many_to_one
+from squadledger.operators.joins import in_groups_having, join_many_to_many, join_many_to_one
 from squadledger.operators.similarity import similar_texts
 from squadledger.players import MONEY_COLUMNS, PLAYER_ATTRIBUTES, PLAYER_COLUMNS
 from squadledger.runtime.scratch import materialize
@@ -58,10 +58,9 @@ def doubly_registered(feed: DataFrame, max_distance: int = 2) -> DataFrame:
         return listings.toDF(*block, f"text_{letter}", f"id_{letter}", f"dates_{letter}")
 
     id_a, id_b = F.col("id_a"), F.col("id_b")
+    names = similar_texts(listings, None, "player_name", block, max_distance)
     matches = (
-        similar_texts(listings, None, "player_name", block, max_distance)
-        .join(side("a"), [*block, "text_a"])
-        .join(side("b"), [*block, "text_b"])
+        join_many_to_many(names.join(side("a"), [*block, "text_a"]), side("b"), [*block, "text_b"])
         .where(F.when(F.col("distance") == 0, id_a < id_b).otherwise(id_a != id_b))
         .withColumn("snapshot_date", F.explode(F.array_intersect("dates_a", "dates_b")))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from squadledger.functions.lookup import MAX_INLINE_ENTRIES, map_lookup
 from squadledger.operators.enrich import enrich
-from squadledger.operators.joins import BROADCAST_LIMIT_SETTING, join_many_to_one
+from squadledger.operators.joins import BROADCAST_LIMIT_SETTING, join_many_to_many, join_many_to_one
 from tests.helpers import CONTINENTS, bag, frame, largest_task_share, mapping, plan_of
 
 EXPECTED = CONTINENTS | dict.fromkeys(
@@ -80,3 +80,14 @@ def test_a_hot_key_is_not_gathered_in_one_task(spark, hot_key):
     doubles = {no: 2 * no for no in range(20_000)}
     assert bag(joined) == Counter((key, doubles.get(key)) for key in keys)
     assert largest_task_share(joined) < 0.1
+
+
+@pytest.mark.usefixtures("either_size")
+def test_the_pairs_of_a_key_that_is_hot_on_both_sides_are_made_by_many_tasks(spark, configure):
+    configure("spark.sql.shuffle.partitions", 32)
+    rows = spark.range(3_000).withColumn("key", F.greatest("id", F.lit(1_999)))
+    pairs = join_many_to_many(rows.toDF("a", "key"), rows.toDF("b", "key"), ["key"])
+    products = sum(range(2_000)) ** 2 + sum(no * no for no in range(2_000, 3_000))
+    totals = pairs.agg(F.count("*"), F.sum(F.col("a") * F.col("b"))).first()
+    assert totals == (2_000**2 + 1_000, products)
+    assert largest_task_share(pairs.where(F.col("a") == 0)) < 0.25

@@ -104,6 +104,12 @@ def test_similar_names_count_only_within_one_snapshot_and_club(spark):
     assert bag(doubly_registered(rows)) == {(1, 2, 1, 1): 1}
 
 
+def test_no_pair_is_missed_among_many_ids_with_one_name(spark):
+    namesakes = [{"player_id": no, "player_name": "Ana" if no else "Anna"} for no in range(250)]
+    pairs = bag(doubly_registered(feed(spark, *namesakes)), "distance", "snapshots")
+    assert pairs == {(0, 1): 249 * 248 // 2, (1, 1): 249}
+
+
 def test_a_person_is_followed_through_renumbering_and_renaming(spark):
     renamed = ({"player_id": number, "player_name": "Ana Silva"} for number in (2, 3))
     nameless = ({"player_id": number, "player_name": ""} for number in (3, 4))
