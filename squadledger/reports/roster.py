@@ -9,8 +9,8 @@ from squadledger.operators.quantiles import interpolated, rank_histogram
 
 def summarise_origins(roster: DataFrame) -> DataFrame:
     """Head count, means and totals per nationality within continent, per continent, and overall."""
-    level = F.grouping_id()
-    grain = F.when(level == 0, "nationality").when(level == 1, "continent").otherwise("total")
+    origin = ["continent", "nationality"]
+    grain = F.when(F.grouping_id() == 0, "nationality").otherwise("continent")
     measures = (
         F.count("*").alias("players"),
         F.avg("age").alias("avg_age"),
@@ -19,7 +19,10 @@ def summarise_origins(roster: DataFrame) -> DataFrame:
         F.sum("market_value").alias("total_value"),
         F.sum("salary").alias("total_salary"),
     )
-    summary = roster.rollup("continent", "nationality").agg(*measures, grain.alias("grain"))
+    parts = roster.groupingSets([origin, origin[:1]], *origin).agg(*measures, grain.alias("grain"))
+    # Unlike a rollup, a plain aggregate gives its row for an empty roster too.
+    total = roster.agg(*measures, F.lit("total").alias("grain"))
+    summary = parts.unionByName(total, allowMissingColumns=True)
     return summary.select("grain", *summary.columns[:-1])
 
 

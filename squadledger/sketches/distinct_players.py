@@ -34,7 +34,11 @@ def save_sketches(feed: DataFrame, mapping: DataFrame, root: str) -> DataFrame:
 
 def estimate_players(sketches: DataFrame) -> DataFrame:
     """Rows and estimated players by snapshot and continent; null in either stands for all."""
-    return sketches.cube("snapshot_date", "continent").agg(
-        F.sum("row_count").alias("row_count"),
+    both = ["snapshot_date", "continent"]
+    measures = (
+        F.zeroifnull(F.sum("row_count")).alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("players"),
     )
+    parts = sketches.groupingSets([both, both[:1], both[1:]], *both).agg(*measures)
+    # Unlike a cube, a plain aggregate gives the overall row without any sketches too.
+    return parts.unionByName(sketches.agg(*measures), allowMissingColumns=True)

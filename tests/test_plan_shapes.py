@@ -11,7 +11,9 @@ from squadledger.plans import queries as plans
 from squadledger.reports import queries as reports
 from squadledger.sources import queries as sources
 from tests.awkward_tables import write_awkward_tables
+from tests.compare import assert_matches_sql
 from tests.helpers import plan_of
+from tests.test_results_match_sql import SQL
 
 
 @pytest.fixture(scope="module")
@@ -21,10 +23,13 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", table_jobs())
 def test_every_job_stays_in_the_jvm_pairs_by_key_and_bears_empty_tables(spark, empty_dir, name):
-    result = table_jobs()[name](spark, empty_dir)
+    job = table_jobs()[name]
+    result = job(spark, empty_dir)
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(result))
-    reads_no_players = name in ("json_lookup_source", "lookup_changes")
-    assert reads_no_players or all(row.row_count == 0 for row in result.collect())
+    if job in SQL:
+        assert_matches_sql(result, SQL[job], empty_dir)
+    else:
+        assert all(row.row_count == 0 for row in result.collect())
 
 
 def test_enrichment_reads_only_its_columns_and_shuffles_only_the_lookup(spark, sample_dir):

@@ -12,10 +12,10 @@ from squadledger.players import MONEY_COLUMNS, PLAYER_COLUMNS
 from squadledger.runtime.filesystem import FileSystem
 from squadledger.sketches import queries
 from squadledger.sketches.change_screen import VERSION_COLUMNS, save_store_summary
-from squadledger.sketches.distinct_players import estimate_players, save_sketches
+from squadledger.sketches.distinct_players import estimate_players, save_sketches, sketch_players
 from squadledger.sources.tables import Tables
 from tests.awkward_tables import SNAPSHOTS
-from tests.helpers import bag
+from tests.helpers import bag, feed, mapping
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -49,6 +49,13 @@ def test_sketches_saved_in_overlapping_steps_combine_like_one(spark, awkward_dir
     assert bag(estimate_players(combined)) == bag(at_once)
 
 
+def test_tasks_without_sketches_do_not_coarsen_the_overall_estimate(spark):
+    ids = F.explode(F.sequence(F.lit(1), F.lit(100_000)))
+    sketches = sketch_players(feed(spark, {}).withColumn("player_id", ids), mapping(spark))
+    assert len(bag(estimate_players(sketches.repartition(4)), "players")) == 1
+    assert bag(estimate_players(sketches.where("row_count = 0"))) == {(None, None, 0, 0): 1}
+
+
 def test_money_percentiles(spark, tables, placed):
     amounts = defaultdict(list)
     for name in MONEY_COLUMNS:
