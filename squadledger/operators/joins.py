@@ -10,6 +10,7 @@ from squadledger.functions.columns import columns
 from squadledger.operators.frequent import frequent_items
 from squadledger.runtime.caching import cached
 from squadledger.runtime.scratch import materialize
+from squadledger.runtime.session import shuffle_width
 from squadledger.runtime.sizes import Measured, measure
 
 BROADCAST_LIMIT_SETTING = "spark.squadledger.broadcastBytes"
@@ -82,7 +83,7 @@ def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     repeated = sliced(left, F.explode(F.sequence(F.lit(0), slices - 1)))
     dealt = sliced(right, F.pmod(F.xxhash64(*columns(right.columns)), slices))
     # A stated number of tasks keeps Spark from merging them for having little input.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_width(left.sparkSession)
     return repeated.repartition(tasks, *columns(key)).join(dealt, key).drop("_slice")
 
 

@@ -71,9 +71,13 @@ class FileSystem:
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small text file, creating its folder if need be."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small file, creating its folder if need be."""
         stream = self._hadoop.create(self._path(path), True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

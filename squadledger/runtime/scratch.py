@@ -6,7 +6,7 @@ optimiser a true size to plan with.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -100,3 +100,12 @@ def materialize(rows: DataFrame, /, **measures: Column) -> ScratchTable:
     written = spark.read.schema(rows.schema).parquet(f"{escape_glob(folder.path)}/rows")
     row_count, byte_size = measured.pop("row_count"), measured.pop("byte_size")
     return ScratchTable(written, byte_size, row_count, measured, folder)
+
+
+def materialize_steps(build: Callable[[], DataFrame], /, **measures: Column) -> ScratchTable:
+    """Materialize the frame that ``build`` returns, and release the tables it made on the way."""
+    with released_afterwards():
+        table = materialize(build(), **measures)
+        _made_in_block.get().remove(table.folder)
+    _made_in_block.get([]).append(table.folder)
+    return table

@@ -39,6 +39,11 @@ def local_session(threads: int, overrides: Mapping[str, str] | None = None) -> S
     return build_session({**ONE_MACHINE_SETTINGS, **width, **(overrides or {})})
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Inside the block, apply those of the settings that the session leaves unset."""
