@@ -100,8 +100,8 @@ def write_by_hand(rows: DataFrame, root: str, column: str) -> None:
 
 
 def largest_task_share(rows: DataFrame) -> float:
-    """The share of the rows that the busiest task yields."""
-    tasks = bag(rows.withColumn("task", F.spark_partition_id()), "task")
+    """The share of the rows that the busiest task yields, with all their columns computed."""
+    tasks = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
     return max(tasks.values()) / tasks.total()
 
 
