@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from squadledger.functions.columns import column
 from squadledger.llm.crf import ChainModel, Chains
 from squadledger.llm.documents import sample_texts, unwrap, whole_row
-from squadledger.llm.tasks import SLICE_BYTES, text_function
+from squadledger.llm.tasks import text_function
 from squadledger.llm.words import Words, extend_hashes, run_starts
 from squadledger.runtime.scratch import released_afterwards
 
@@ -144,7 +144,7 @@ def keep_languages(
         language, score, _ = shared.value.label(texts).flatten()
         return pc.and_(pc.is_in(language, wanted), pc.greater_equal(score, min_score))
 
-    test = text_function(documents.sparkSession, accepts, "boolean", 2 * SLICE_BYTES)
+    test = text_function(documents.sparkSession, accepts, "boolean")
     return documents.where(test(column(text_column)))
 
 
@@ -155,7 +155,7 @@ def _verdict(documents: DataFrame, model: LanguageModel, text_column: str) -> Co
         "lang_pred string, score double, "
         "spans array<struct<lang: string, first_word: bigint, words: bigint>>"
     )
-    label = text_function(spark, lambda texts: shared.value.label(texts), returns, 2 * SLICE_BYTES)
+    label = text_function(spark, lambda texts: shared.value.label(texts), returns)
     return label(column(text_column))
 
 
