@@ -1,6 +1,5 @@
 """Catching up on many snapshots with one load instead of one load per snapshot."""
 
-import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
@@ -8,14 +7,11 @@ from pyspark.sql import functions as F
 
 from squadledger.functions.columns import column, columns, names_except
 from squadledger.functions.utc import day_of
-from squadledger.operators.partitions import collect_report
-from squadledger.plans.load import PendingLoad, open_batch
+from squadledger.plans.load import PendingLoad, open_batch, valid_run
 from squadledger.plans.prepare import can_match, clean, stamp_by_snapshot
 from squadledger.plans.spec import LoadSpec
 from squadledger.sources.store import ParquetStore
 
-logger = logging.getLogger(__name__)
-
 
 def backfill(
     rows: DataFrame,
@@ -23,23 +19,22 @@ def backfill(
     root: str,
     spec: LoadSpec,
     snapshot_column: str = "snapshot_date",
-) -> dict[tuple[str, object], int]:
+) -> DataFrame:
     """Leave the store as loading each snapshot on its date, oldest first, would have left it.
 
     Successive loads store a version only when it first appears, so it is enough to keep each
     version's earliest snapshot and compare that with the store once. Running the same backlog
-    again completes a stopped run. Returns the appended rows per snapshot date and partition.
+    again completes a stopped run. Returns the rows ``appended`` per snapshot date and partition.
     """
     store = ParquetStore(rows.sparkSession, root, spec.partition_column)
     stamped = stamp_by_snapshot(clean(rows, lookup, spec), spec, snapshot_column)
     with open_batch(stamped, spec) as batch:
         firsts = replace(batch, rows=_first_appearances(batch.rows, spec))
-        report = PendingLoad(store, firsts, spec, f"backfill-{batch.digest}").commit()
-    snapshot = day_of(column(spec.stamp_column)).cast("string")
-    counts = report.appended_rows.groupBy(snapshot, column(spec.partition_column)).count()
-    appended = {(day, partition): count for day, partition, count in collect_report(counts)}
-    logger.info("%s appended per snapshot and partition: %s", report.run, appended)
-    return appended
+        run = valid_run(store, f"backfill-{batch.digest}")
+        report = PendingLoad(store, firsts, spec, run).commit()
+    snapshot = day_of(column(spec.stamp_column)).alias(snapshot_column)
+    by_snapshot = report.appended_rows.groupBy(snapshot, column(spec.partition_column))
+    return by_snapshot.agg(F.count("*").alias("appended"))
 
 
 def _first_appearances(rows: DataFrame, spec: LoadSpec) -> DataFrame:

@@ -1,7 +1,8 @@
 """The incremental load: append the rows of a batch that a partitioned store does not hold yet.
 
 However many partitions there are, the batch is computed once, the partitions that it touches
-are scanned once, and one write appends the new rows.
+are scanned once, and one write appends the new rows. Their columns and row counts come from the
+store's ledger, unless something other than a load has changed them.
 
 A load names its files after itself. When a stopped load runs again it can therefore tell its
 own partial output from earlier data, and adds exactly the rows that are still missing.
@@ -11,7 +12,7 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,17 +25,19 @@ from squadledger.plans.prepare import ROW_PRESERVING_STAGES, can_match, clean, i
 from squadledger.plans.spec import LoadSpec
 from squadledger.runtime.caching import cached
 from squadledger.runtime.scratch import released_afterwards
+from squadledger.sources import ledger
 from squadledger.sources.run_log import run_name, run_time
-from squadledger.sources.store import ParquetStore
+from squadledger.sources.store import ParquetStore, StoreMismatchError, Usage
 
 logger = logging.getLogger(__name__)
 
 _COPIES, _DROPPED, _FILE = "_copies", "_dropped", "_file"
+_REPEAT = "re"
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did. The counts per partition are taken from the stored files afterwards."""
+    """What a load did. The appended rows are counted in the files that it wrote."""
 
     run: str
     rows_read: int
@@ -81,27 +84,40 @@ class PendingLoad:
     run: str
 
     def __post_init__(self) -> None:
-        if self.batch.partitions:
-            schema = self.batch.rows.schema
-            self.store.check_accepts(schema, self.batch.partitions, self.spec.allow_new_columns)
+        if not self.batch.partitions:
+            return
+        schema, is_open = self.batch.rows.schema, self.spec.allow_new_columns
+        usage = self.store.usage(self.batch.partitions)
+        known = ledger.valid_entries(self.store, usage)
+        for entry in known.values():
+            self.store.check_types(set(entry.types), schema, is_open)
+        if (unknown := usage.keys() - known.keys()) or not known:
+            self.store.check_accepts(schema, unknown, is_open)
 
     def commit(self) -> LoadReport:
-        """Append the new rows and record the run, as failed if an error ends it."""
+        """Append the new rows and record the run, as failed if an error ends it.
+
+        A run that has succeeded before appends nothing, whatever has become of its files since.
+        """
+        self.store.finish_rewrites()
+        before = self.store.usage(self.batch.partitions)
+        if self.store.log.has(self.run, "succeeded"):
+            return self._settle(before, restarted=True)
         restarted = self.store.log.has(self.run, "started")
         with self.store.log.running(self.run) as summary:
             self.store.append(self._missing_rows(restarted), file_prefix=self.run)
-            report = self._report()
+            report = self._settle(before, restarted)
             summary.update(report.stage_counts())
         logger.info("%s into %s: %s", self.run, self.store.root, summary)
         return report
 
-    def _stored(self) -> DataFrame:
-        """The touched partitions, with a flag ``_own`` on the rows that this run wrote."""
-        rows = self.store.read(self.batch.rows.schema, self.batch.partitions, file_name_as=_FILE)
+    def _stored(self, partitions: set[Partition]) -> DataFrame:
+        """Some partitions, with a flag ``_own`` on the rows that this run wrote."""
+        rows = self.store.read(self.batch.rows.schema, partitions, file_name_as=_FILE)
         return rows.withColumn("_own", F.col(_FILE).startswith(f"{self.run}-")).drop(_FILE)
 
     def _missing_rows(self, restarted: bool) -> DataFrame:
-        rows, stored = self.batch.rows, self._stored()
+        rows, stored = self.batch.rows, self._stored(self.batch.partitions)
         earlier = possible_matches(
             stored.where(~F.col("_own") & can_match(rows, self.spec)),
             rows,
@@ -109,24 +125,46 @@ class PendingLoad:
             self.batch.rows_deduplicated,
         )
         new = unseen_rows(rows, earlier, self.spec.not_compared)
+        if self.run.startswith(_REPEAT):
+            # A rollback may have spared some rows of the withdrawn run, in files of another name.
+            return unseen_rows(new, stored)
         return unseen_rows(new, stored.where("_own")) if restarted else new
 
-    def _report(self) -> LoadReport:
-        stored = self._stored()
+    def _settle(self, before: dict[Partition, Usage], restarted: bool) -> LoadReport:
+        """Count this run's files, and earlier ones where the ledger cannot, and update it."""
+        known = {} if restarted else ledger.valid_entries(self.store, before)
+        own = self._stored(self.batch.partitions).where("_own")
+        uncounted = self._stored(before.keys() - known.keys()).where(~F.col("_own"))
         totals = partition_totals(
-            stored,
+            own.union(uncounted),
             self.spec.partition_column,
             existing=F.count_if(~F.col("_own")),
             appended=F.count_if("_own"),
         )
+        existing = {name: entry.rows for name, entry in known.items() if entry.rows}
+        existing |= {name: total.existing for name, total in totals.items() if total.existing}
+        appended = {name: total.appended for name, total in totals.items() if total.appended}
+
+        after = self.store.usage(self.batch.partitions)
+        if unnamed := {name for name in after.keys() - appended if after[name] != before.get(name)}:
+            raise StoreMismatchError(
+                f"{unnamed} gained files that are not named after {self.run}: another job is "
+                "writing, or the output committer ignores mapreduce.output.basename"
+            )
+        types = sorted(self.store.data_types(self.batch.rows.schema))
+        # Without rows of this batch, a partition may still lack columns that the batch adds.
+        settled = appended if self.spec.allow_new_columns else after
+        rows = {name: existing.get(name, 0) + appended.get(name, 0) for name in settled}
+        entries = {name: ledger.LedgerEntry(after[name], rows[name], types) for name in settled}
+        ledger.record(self.store, entries)
         return LoadReport(
             run=self.run,
             rows_read=self.batch.rows_read,
             rows_deduplicated=self.batch.rows_deduplicated,
             rows_dropped=self.batch.rows_dropped,
-            existing={name: total.existing for name, total in totals.items() if total.existing},
-            appended={name: total.appended for name, total in totals.items() if total.appended},
-            appended_rows=stored.where("_own").drop("_own"),
+            existing=existing,
+            appended=appended,
+            appended_rows=own.drop("_own"),
         )
 
 
@@ -136,8 +174,8 @@ def load(
     """Clean ``rows`` and append those that are new to the store at ``root``, stamped ``at``.
 
     Batch and time identify a load: running it again with both completes it and adds nothing
-    twice. Without a time the load is stamped now, unless the last load of this very batch
-    stopped midway, in which case that load is completed.
+    twice, and after a rollback it loads the batch anew. Without a time the load is stamped now,
+    unless the last load of this very batch stopped midway, in which case that load is completed.
     """
     with released_afterwards(), begin_load(rows, lookup, root, spec, at) as pending:
         return pending.commit()
@@ -152,10 +190,10 @@ def begin_load(
     with open_batch(clean(rows.drop(spec.stamp_column), lookup, spec), spec) as batch:
         kind = f"load-{batch.digest}"
         if at is None:
-            stopped = store.log.stopped_run(kind)
+            stopped = store.log.stopped_run(f"*{kind}")
             at = run_time(stopped) if stopped else datetime.now(UTC)
         stamped = replace(batch, rows=stamp(batch.rows, spec.stamp_column, at))
-        yield PendingLoad(store, stamped, spec, run_name(kind, as_utc(at)))
+        yield PendingLoad(store, stamped, spec, valid_run(store, run_name(kind, as_utc(at))))
 
 
 @contextmanager
@@ -181,6 +219,20 @@ def open_batch(cleaned: DataFrame, spec: LoadSpec) -> Iterator[Batch]:
         )
 
 
+def valid_run(store: ParquetStore, run: str) -> str:
+    """The name to load under: a run that a rollback has withdrawn is repeated under a new one."""
+    while store.log.has(run, "withdrawn"):
+        run = _REPEAT + run
+    return run
+
+
+def withdraw_loads(store: ParquetStore, day: date) -> None:
+    """Stop counting as done the loads that may have stamped rows with this UTC day."""
+    loads = {run for run in store.log.runs("succeeded", "*load") if run_time(run).date() == day}
+    for run in (loads | store.log.runs("succeeded", "*backfill")) - store.log.runs("withdrawn"):
+        store.log.mark(run, "withdrawn")
+
+
 def half_stored_loads(store: ParquetStore) -> list[str]:
     """The loads that stopped with some of their files in the store and have not been completed."""
     stopped = (run for run, outcome in store.log.outcomes().items() if outcome != "succeeded")

@@ -20,8 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType
 
 from squadledger.functions.columns import column
-from squadledger.functions.csv_text import field_at, narrowest_type, place_of, read_as
-from squadledger.plans.csv_load import CsvLoadReport, require_settings, screen_files
+from squadledger.functions.csv_text import (
+    field_at,
+    narrowest_type,
+    place_of,
+    read_as,
+    without_zero_fraction,
+)
+from squadledger.plans.csv_load import CsvLoadReport, report_refused, require_settings
 from squadledger.plans.load import load
 from squadledger.plans.spec import RERUNNABLE_PLAYER_LOAD, LoadSpec
 from squadledger.players import CSV_ALIASES, CSV_FIELDS, PLAYER_SCHEMA, REQUIRED_CSV_NAMES
@@ -60,19 +66,19 @@ def load_open_csv(
     continents = read_mapping(spark, mapping)
     has_required = F.size(missing_from_header(REQUIRED_CSV_NAMES)) == 0
     delivery = CsvFiles.at(spark, source).with_header(_without_aliases(F.col("header"), aliases))
-    accepted, refused = screen_files(delivery, has_required)
 
     stored = ParquetStore(spark, target, spec.partition_column).schema() or ()
     known = {field.name: field.dataType for field in PLAYER_SCHEMA}
     for field in stored:
         if field.name not in _MADE_BY_LOAD:
             known.setdefault(field.name, field.dataType)
-    texts = _all_fields(accepted, known)
+    texts = _all_fields(delivery.only(has_required), known)
     added = _infer_types(texts, [name for name in texts.columns if name not in (*known, _SURPLUS)])
     types = known | {name: DataType.fromDDL(ddl) for name, ddl in added.items()}
 
     loaded = load(_typed(texts, types), continents, target, spec, at)
     logger.info("%s added the columns %s", loaded.run, added)
+    refused = report_refused(delivery.only(~has_required), target, loaded.run)
     return OpenLoadReport(loaded, refused, added)
 
 
@@ -153,5 +159,5 @@ def _typed(texts: DataFrame, types: dict[str, DataType]) -> DataFrame:
 def _read_leniently(text: Column, data_type: DataType) -> Column:
     """Read a field, taking a whole number that a spreadsheet wrote as ``27.0`` for an integer."""
     if isinstance(data_type, IntegralType):
-        text = F.regexp_replace(text, r"\.0*\z", "")
+        text = without_zero_fraction(text)
     return read_as(text, data_type)

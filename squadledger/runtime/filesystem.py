@@ -37,6 +37,10 @@ class FileSystem:
         """The kind of file system, such as ``file``, ``hdfs`` or ``s3a``."""
         return self._hadoop.getUri().getScheme()
 
+    def uri(self, path: str) -> str:
+        """The path as an absolute URI, with special characters encoded."""
+        return self._hadoop.makeQualified(self._path(path)).toUri().toString()
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there. A name that cannot be looked up is an error."""
         if not (path.isascii() or self._has_unicode_names()):

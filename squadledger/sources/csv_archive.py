@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from squadledger.functions.utc import floor_divide
 from squadledger.operators.joins import join_many_to_one
 from squadledger.runtime.scratch import materialize
-from squadledger.sources.csv_files import find_headers, with_file_path
+from squadledger.sources.csv_files import with_file_path
+from squadledger.sources.csv_headers import find_headers
 
 LINES_PER_PART = 2_000_000
 

@@ -25,7 +25,7 @@ def csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 def json_lookup_source(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The country-to-continent table in each usable answer of the mapping service."""
     responses = Tables(spark, sf_dir).responses
-    report_unusable(responses)
+    report_unusable(responses, new_location(spark, "unusable"))
     return response_mappings(responses)
 
 

@@ -47,7 +47,7 @@ class RunLog:
 
     def stopped_run(self, kind: str) -> str | None:
         """The newest run of a kind, if it has not succeeded."""
-        newest = max(self.runs("started", kind), default=None)
+        newest = max(self.runs("started", kind), key=lambda run: (run_time(run), run), default=None)
         return newest if newest and not self.has(newest, "succeeded") else None
 
     def outcomes(self) -> dict[str, str]:

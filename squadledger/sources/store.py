@@ -27,6 +27,12 @@ from squadledger.sources.partition_folders import (
 )
 from squadledger.sources.run_log import RunLog, run_name
 
+# A number of files, and their bytes.
+Usage = tuple[int, int]
+
+# A search in a sorted file reads about this many rows for each value.
+_SEARCHABLE_PAGE_ROWS = 2_000
+
 
 class StoreMismatchError(ValueError):
     """The store's columns, types or folders are not those that a job is about to write."""
@@ -53,14 +59,21 @@ def overwrite(rows: DataFrame, path: str, **options: str) -> DataFrame:
 
 
 class ParquetStore:
-    """The dataset at ``root``, which need not exist yet."""
+    """The dataset at ``root``, which need not exist yet.
+
+    With ``sorted_by``, each write covers ranges of that column in sorted files, so that a filter
+    on it reads only the pages that can match.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, partition_column: str):
+    def __init__(
+        self, spark: SparkSession, root: str, partition_column: str, sorted_by: str | None = None
+    ):
         self.root = (root or "").strip().rstrip("/")
         if not self.root:
             raise ValueError("the target location is blank")
         self.spark = spark
         self.partition_column = partition_column
+        self.sorted_by = sorted_by
         self.files = FileSystem(spark, self.root)
         self.log = RunLog(self.files, f"{self.root}/_runs")
 
@@ -68,6 +81,16 @@ class ParquetStore:
         """The partitions that have a folder."""
         return {folder.value for _, folders in self._locate(None) for folder in folders}
 
+    def usage(self, partitions: Iterable[object] | None = None) -> dict[Partition, Usage]:
+        """The size of each of the given partitions, or of all, that has a folder."""
+        sizes: dict[Partition, Usage] = {}
+        for _, folders in self._locate(partitions):
+            for folder in folders:
+                files, size = sizes.get(folder.value, (0, 0))
+                more_files, more_bytes = self.files.usage(folder.path)
+                sizes[folder.value] = (files + more_files, size + more_bytes)
+        return sizes
+
     def has_files_of(self, file_prefix: str) -> bool:
         """Whether any partition holds a file that was appended with this prefix."""
         return bool(self.files.find(self.root, f"{VISIBLE}/{escape_glob(file_prefix)}-*"))
@@ -108,16 +131,22 @@ class ParquetStore:
         If none of the partitions has files yet, the rest of the store sets the standard.
         """
         self.check_layout()
-        stored = self.schema(partitions) or self.schema()
-        if stored is None:
-            return
-        have, want = self._data_types(stored), self._data_types(schema)
+        if stored := self.schema(partitions) or self.schema():
+            self.check_types(self.data_types(stored), schema, allow_new_columns)
+
+    def check_types(self, have: set[str], schema: StructType, allow_new_columns: bool) -> None:
+        """Raise unless rows of this schema can join files with the :meth:`data_types` ``have``."""
+        want = self.data_types(schema)
         if have - want or (want - have and not allow_new_columns):
             raise StoreMismatchError(
                 f"columns differ from the store at {self.root}: "
                 f"only stored {sorted(have - want)}, only in the batch {sorted(want - have)}"
             )
 
+    def data_types(self, schema: StructType) -> set[str]:
+        """The name and type of each column that files of this schema hold."""
+        return {field.simpleString() for field in schema if field.name != self.partition_column}
+
     def read(
         self,
         schema: StructType | None = None,
@@ -271,14 +300,11 @@ class ParquetStore:
             reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
             return reader.schema(schema).options(**options).parquet(*map(escape_glob, paths))
 
-        value_type = schema[self.partition_column].dataType
-        scans = [
-            scan([folder.path]).withColumn(
-                self.partition_column, F.lit(folder.value).cast(value_type)
-            )
-            for folder in folders
-            if not folder.standard
-        ]
+        def with_value(folder: PartitionFolder) -> DataFrame:
+            value = F.lit(folder.value).cast(schema[self.partition_column].dataType)
+            return scan([folder.path]).withColumn(self.partition_column, value)
+
+        scans = [with_value(folder) for folder in folders if not folder.standard]
         standard = [folder.path for folder in folders if folder.standard]
         return [scan(standard, basePath=base), *scans] if standard else scans
 
@@ -288,9 +314,14 @@ class ParquetStore:
         A small partition that hashes to the same shuffle partition as a large one is spread with
         it. Without adaptive execution the hint would send each partition to a single task.
         """
-        if rebalance and rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
-            rows = rows.hint("rebalance", column(self.partition_column))
-        return rows.write.partitionBy(self.partition_column)
-
-    def _data_types(self, schema: StructType) -> set[str]:
-        return {field.simpleString() for field in schema if field.name != self.partition_column}
+        partition, settings = column(self.partition_column), rows.sparkSession.conf
+        if self.sorted_by:
+            order = (partition, column(self.sorted_by))
+            rows = rows.repartitionByRange(*order) if rebalance else rows
+            sorted_rows = rows.sortWithinPartitions(*order)
+            writer = sorted_rows.write.option("parquet.page.row.count.limit", _SEARCHABLE_PAGE_ROWS)
+        elif rebalance and settings.get("spark.sql.adaptive.enabled").lower() == "true":
+            writer = rows.hint("rebalance", partition).write
+        else:
+            writer = rows.write
+        return writer.partitionBy(self.partition_column)

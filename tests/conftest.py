@@ -1,10 +1,11 @@
 """A shared Spark session and the folders of tables that tests run on."""
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from squadledger.operators.joins import BROADCAST_LIMIT_SETTING
 from squadledger.operators.quantiles import SLICE_ROWS_SETTING
@@ -12,6 +13,15 @@ from squadledger.runtime.scratch import application_scratch
 from squadledger.runtime.session import local_session
 from squadledger.sources.store import ParquetStore
 from tests.awkward_tables import write_awkward_tables
+from tests.helpers import plan_of
+
+
+def sample_tables(name: str) -> str:
+    """A folder below the one that the environment names."""
+    if "TEST_DATA_DIR" not in os.environ:
+        message = "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+        pytest.fail(message, pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
@@ -67,6 +77,27 @@ def root(tmp_path) -> str:
     return str(tmp_path / "store")
 
 
+@pytest.fixture
+def remote_root(tmp_path, configure) -> str:
+    """A location in the test's folder, under a scheme that only Hadoop's file systems can open."""
+    mount = uuid.uuid4().hex
+    configure(f"fs.viewfs.mounttable.m{mount}.link./data", tmp_path.as_uri())
+    return f"viewfs://m{mount}/data/remote"
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of every frame that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **kwargs):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 @pytest.fixture
 def store(spark, root) -> ParquetStore:
     return ParquetStore(spark, root, "continent")
@@ -74,12 +105,12 @@ def store(spark, root) -> ParquetStore:
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -14,8 +14,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from squadledger.players import FEED_SCHEMA, PLAYER_SCHEMA, STORE_SCHEMA
+from squadledger.sources.run_log import RunLog
 from squadledger.sources.store import ParquetStore
 
+# Plan nodes that leave the JVM, or pair rows without a key.
+COSTLY_NODES = "Python|Pandas|Cartesian|NestedLoop"
+
 CONTINENTS = {"Portugal": "Europe", "Côte d'Ivoire": "Africa", "Atlantis": None}
 
 ANA = {
@@ -52,6 +56,19 @@ def stopping_appends(published: str, error: type[Exception] = Outage) -> Iterato
         yield
 
 
+@contextmanager
+def stopping_before(state: str):
+    """Expect the job in the block to stop just as it would record this state."""
+    mark = RunLog.mark
+
+    def mark_or_stop(log, run, reached, details=None):
+        (fail if reached == state else mark)(log, run, reached, details)
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(Outage):
+        patched.setattr(RunLog, "mark", mark_or_stop)
+        yield
+
+
 def day(number: int) -> datetime:
     """Midnight UTC of a day in January 2025."""
     return datetime(2025, 1, number, tzinfo=UTC)
@@ -125,3 +142,22 @@ def data_files(root: str | Path) -> dict[str, int]:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows a plan without shuffles has to decode from its files."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+@contextmanager
+def unreadable(folder: str | Path) -> Iterator[None]:
+    """Inside the block, the folder's present files hold made-up bytes, so reading them fails."""
+    contents = {Path(folder, name): Path(folder, name).read_bytes() for name in data_files(folder)}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(b"?" * len(content))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)

@@ -16,7 +16,7 @@ from squadledger.sources.csv_files import CsvFiles, read_csv
 from squadledger.sources.lookups import NoUsableLookupError
 from squadledger.sources.store import ParquetStore
 from squadledger.sources.tables import Tables
-from tests.helpers import CONTINENTS, bag, day, deliver, frame, stored, write_by_hand
+from tests.helpers import CONTINENTS, bag, day, deliver, frame, plan_of, stored, write_by_hand
 
 HEADER = ",".join(CSV_HEADER)
 ANA = "1,Ana,25,Portugal,80,A,€1M,€10K"
@@ -165,3 +165,46 @@ def test_an_open_load_follows_columns_that_drift(spark, tmp_path, mapping_file,
 
     assert load_open_csv(spark, first, mapping_file, root, day(4)).load.rows_appended == 0
     assert bag(store.read(), "height_m", "caps") == {(None, None): 1, (1.8, None): 1, (None, 3): 1}
+
+
+def test_the_text_is_scanned_twice_and_its_lines_are_never_sorted(spark, landing, written_plans):
+    rows = CsvFiles.at(spark, deliver(landing, [HEADER, ANA, HEADER])).rows(CSV_FIELDS)
+    (header_pass,), data_pass = written_plans, plan_of(rows)
+    assert (header_pass.count("FileScan text"), data_pass.count("FileScan text")) == (1, 1)
+    before_first_shuffle = header_pass.partition("FileScan text")[0].rpartition("Exchange")[2]
+    assert "HashAggregate" in before_first_shuffle
+    assert "Sort" not in before_first_shuffle + data_pass
+    assert bag(rows, "player_name") == {"Ana": 1, "Name": 1}
+
+
+def test_a_header_may_hold_numbers_and_be_copied_any_number_of_times(spark, landing):
+    source = deliver(landing, ["", "2024,Name", "x,Bo", "2024,Name"], ["Name"] * 25_001)
+    assert bag(CsvFiles.at(spark, source).rows(CSV_FIELDS), "file_id", "player_name") == {
+        (1, "Bo"): 1,
+        (1, "Name"): 1,
+        (2, "Name"): 25_000,
+    }
+
+
+def test_every_refused_delivery_is_stored_once_even_if_empty(spark, tmp_path, mapping_file, root):
+    landing = tmp_path / "new rosters, 100%"
+    deliver(landing, [], *[["ID", "1"]] * 28, [HEADER, ANA])
+    deliver(landing / "file_id=99", *[["ID", "1"]] * 3)
+    load_csv(spark, str(landing), mapping_file, root, day(1))
+    refused = spark.read.parquet(f"{root}/_refused")
+    assert bag(refused, "file_id") == dict.fromkeys([*range(1, 30), 99], 1)
+
+
+def test_an_inferred_store_is_widened_as_deliveries_outgrow_it(spark, tmp_path, mapping_file, root):
+    def appended(name: str, *rows: str) -> int:
+        lines = ["Nationality,Value,Salary,ID,Age", *(f"Peru,1,1,{row}" for row in rows)]
+        source = deliver(tmp_path / name, lines)
+        return load_inferred_csv(spark, source, mapping_file, root).rows_appended
+
+    assert appended("small", "1,27") == 1
+    assert appended("drifting", "1,27.0", f"{2**53 + 1},27") == 1
+    assert appended("fractions", "1,27", "1,27.5") == 1
+    with pytest.raises(Exception, match="widening ID would round"):
+        appended("lossy", "1.5,27")
+    stored_rows = spark.read.parquet(root, mergeSchema=True)
+    assert bag(stored_rows, "ID", "Age") == {(1, 27): 1, (2**53 + 1, 27): 1, (1, 27.5): 1}

@@ -13,7 +13,7 @@ from squadledger.functions.money import MoneyFormat
 from squadledger.history.store_audit import store_growth
 from squadledger.operators import changes
 from squadledger.plans.backfill import backfill
-from squadledger.plans.load import half_stored_loads, load
+from squadledger.plans.load import PendingLoad, half_stored_loads, load
 from squadledger.plans.prepare import preview_counts
 from squadledger.plans.spec import PLAYER_LOAD, RERUNNABLE_PLAYER_LOAD, LoadSpec
 from squadledger.players import PLAYER_COLUMNS, STORE_SCHEMA
@@ -23,12 +23,14 @@ from tests.helpers import (
     bag,
     data_files,
     day,
+    fail,
     feed,
     frame,
     mapping,
     players,
     stopping_appends,
     stored,
+    unreadable,
 )
 
 # The batches of successive loads, and the rows that each appends: as configured, and rerunnably.
@@ -157,7 +159,7 @@ def test_a_restarted_backfill_equals_one_load_per_snapshot(spark, store, tmp_pat
     expected = {}
     for number, batch in snapshots.items():
         report = load(players(spark, *batch), mapping(spark), stepwise.root, spec, day(number))
-        expected |= {(f"2025-01-0{number}", name): rows for name, rows in report.appended.items()}
+        expected |= {(day(number).date(), *count): 1 for count in report.appended.items()}
 
     dated = (
         change | {"snapshot_date": date(2025, 1, number)}
@@ -167,7 +169,7 @@ def test_a_restarted_backfill_equals_one_load_per_snapshot(spark, store, tmp_pat
     backlog = feed(spark, *dated).select(*PLAYER_COLUMNS, "snapshot_date")
     with stopping_appends("club = 'A' AND score = 80"):
         backfill(backlog, mapping(spark), store.root, spec)
-    assert backfill(backlog, mapping(spark), store.root, spec) == expected
+    assert bag(backfill(backlog, mapping(spark), store.root, spec)) == expected
     assert bag(store.read()) == bag(stepwise.read())
 
 
@@ -212,3 +214,31 @@ def test_any_table_can_be_loaded_with_a_partition_column_of_its_own(spark, root)
 def test_unsound_settings_are_refused(change):
     with pytest.raises(ValueError):
         replace(PLAYER_LOAD, **change)
+
+
+def test_only_the_comparison_reads_what_earlier_loads_stored(spark, store, monkeypatch):
+    load(players(spark, {}, {"score": 1}), mapping(spark), store.root, PLAYER_LOAD, day(1))
+    with monkeypatch.context() as patched, unreadable(store.root):
+        patched.setattr(PendingLoad, "_missing_rows", lambda pending, _: pending.batch.rows)
+        patched.setattr(ParquetStore, "schema", fail)
+        report = load(players(spark, {"score": 2}), mapping(spark), store.root, PLAYER_LOAD)
+        with pytest.raises(StoreMismatchError):
+            load(players(spark, {}).drop("age"), mapping(spark), store.root, PLAYER_LOAD)
+    assert (report.existing, report.appended) == ({"Europe": 2}, {"Europe": 1})
+    store.append(stored(spark, {}))
+    assert load(players(spark, {}), mapping(spark), store.root, PLAYER_LOAD).existing["Europe"] == 4
+
+
+def test_a_load_fails_if_its_files_are_not_named_after_it(spark, store, monkeypatch):
+    append = ParquetStore.append
+    monkeypatch.setattr(ParquetStore, "append", lambda self, rows, file_prefix: append(self, rows))
+    with pytest.raises(StoreMismatchError, match="not named after"):
+        load(players(spark, {}), mapping(spark), store.root, PLAYER_LOAD)
+    assert list(store.log.outcomes().values()) == ["failed"]
+
+
+def test_a_restart_on_another_file_system(spark, remote_root):
+    with stopping_appends("club = 'A'"):
+        load(players(spark, *TRICKY), mapping(spark), remote_root, PLAYER_LOAD)
+    report = load(players(spark, *TRICKY), mapping(spark), remote_root, PLAYER_LOAD)
+    assert report.rows_appended == spark.read.parquet(remote_root).count() == len(TRICKY)

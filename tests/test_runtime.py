@@ -10,6 +10,7 @@ from squadledger.runtime.filesystem import FileSystem
 from squadledger.runtime.scratch import (
     application_scratch,
     materialize,
+    materialize_steps,
     released_afterwards,
     shared_folder,
 )
@@ -51,3 +52,18 @@ def test_defaults_yield_to_the_session_and_are_taken_back(spark, configure):
         assert spark.conf.get("example.open") == "ours"
     assert spark.conf.get("example.chosen") == "theirs"
     assert spark.conf.get("example.open", None) is None
+
+
+def test_only_the_result_of_several_steps_stays_until_its_own_block_ends(spark):
+    steps = []
+
+    def build():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].rows.where("id > 0")
+
+    with released_afterwards():
+        result = materialize_steps(build)
+        files = FileSystem(spark, result.folder.path)
+        assert not files.exists(steps[0].folder.path)
+        assert result.rows.count() == 2
+    assert not files.exists(result.folder.path)
