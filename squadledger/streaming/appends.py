@@ -1,8 +1,8 @@
 """Jobs that append each row to a table the first time that a stream shows it.
 
 A copy can come at any time, so nothing that has been seen may be forgotten. Rather than hold
-every row a second time in a state store, these jobs use the table itself as their memory and
-read only the partitions that a micro-batch touches.
+every row a second time in a state store, these jobs keep a sorted index of digests beside their
+checkpoint. A small micro-batch reads a few pages of it, and nothing of the table.
 """
 
 from collections.abc import Sequence
@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from squadledger.functions.columns import names_except
-from squadledger.operators.changes import possible_matches, unseen_rows
+from squadledger.operators.changes import unseen_rows
 from squadledger.operators.clean import deduplicate, normalize_money, stamp
+from squadledger.operators.joins import broadcast_if_small
 from squadledger.operators.partitions import as_read_back, partition_totals
 from squadledger.plans.prepare import clean, is_dropped
 from squadledger.plans.spec import PLAYER_LOAD, LoadSpec
@@ -27,9 +28,16 @@ from squadledger.players import (
 )
 from squadledger.runtime.caching import cached
 from squadledger.runtime.scratch import released_afterwards
-from squadledger.sources.csv_files import CsvFiles, has_exactly, with_file_path
+from squadledger.sources.csv_files import CsvFiles, has_exactly, is_part_of_delivery, with_file_path
 from squadledger.sources.store import ParquetStore
-from squadledger.streaming.runner import StreamSettings, arriving_files, claim_for_stream, start
+from squadledger.streaming.runner import (
+    StreamSettings,
+    arriving_files,
+    claim_for_stream,
+    files_of_batch,
+    start,
+)
+from squadledger.streaming.seen_rows import SeenRows
 
 STREAM_FILE_PREFIX = "stream"
 
@@ -45,21 +53,6 @@ DEDUPLICATED_SCHEMA = StructType(
 )
 
 
-def append_once(rows: DataFrame, root: str, partition_column: str, ignore: Sequence[str]) -> None:
-    """Append one copy of each row that the table lacks; ignored columns aside, nulls equal."""
-    store = ParquetStore(rows.sparkSession, root, partition_column)
-    placed = rows.withColumn(partition_column, as_read_back(partition_column))
-    with cached(deduplicate(placed, ignore)) as distinct:
-        touched = partition_totals(distinct, partition_column)
-        if not touched:
-            return
-        store.check_accepts(rows.schema, touched)
-        row_count = sum(total.row_count for total in touched.values())
-        stored = store.read(rows.schema, touched)
-        candidates = possible_matches(stored, distinct, names_except(rows, ignore), row_count)
-        store.append(unseen_rows(distinct, candidates, ignore), STREAM_FILE_PREFIX)
-
-
 def start_incremental_load(
     rows: DataFrame,
     lookup: DataFrame,
@@ -73,8 +66,9 @@ def start_incremental_load(
     Otherwise the result would depend on how rows happen to fall into micro-batches.
     """
 
-    def write(batch: DataFrame, _: int) -> None:
-        append_once(stamp(batch, spec.stamp_column), root, spec.partition_column, spec.not_compared)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store = ParquetStore(batch.sparkSession, root, spec.partition_column)
+        _append_once(stamp(batch, spec.stamp_column), store, spec.not_compared, settings, batch_id)
 
     return start(clean(rows, lookup, spec).where(~is_dropped(spec)), write, settings)
 
@@ -82,8 +76,9 @@ def start_incremental_load(
 def start_deduplication(feed: DataFrame, root: str, settings: StreamSettings) -> StreamingQuery:
     """Pass each snapshot's distinct rows, money parsed, to a table with a folder per snapshot."""
 
-    def write(batch: DataFrame, _: int) -> None:
-        append_once(batch, root, "snapshot_date", ignore=["received_at"])
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store = ParquetStore(batch.sparkSession, root, "snapshot_date")
+        _append_once(batch, store, ["received_at"], settings, batch_id)
 
     return start(normalize_money(feed, MONEY_COLUMNS), write, settings)
 
@@ -98,22 +93,34 @@ def start_csv_ingest(
 ) -> StreamingQuery:
     """Turn each roster file that lands in a folder into its distinct clean rows.
 
-    A file whose header is not the standard one is recorded at ``refused_root`` instead. A file
-    lies whole in one micro-batch, so nothing has to be remembered between batches. Each batch
-    has its own folder in both tables, which a replay overwrites.
+    A file whose header is not the standard one, or that is empty, is recorded once at
+    ``refused_root`` instead. Each batch has its own folder in both tables, which a replay
+    overwrites. The parts of one delivery may fall into several batches; those batches are noted,
+    so that a later part is compared with just the rows of its earlier ones.
     """
 
     def write(lines: DataFrame, batch_id: int) -> None:
+        spark = lines.sparkSession
+        ingested, refusals, parts = (
+            ParquetStore(spark, path, "batch_id") for path in (root, refused_root, f"{root}/_parts")
+        )
         with released_afterwards():
-            delivery = CsvFiles.from_text(lines)
+            delivery = CsvFiles.from_text(lines, files_of_batch(spark, settings, batch_id), landing)
             is_standard = has_exactly(CSV_HEADER)
             players = clean(delivery.only(is_standard).rows(CSV_FIELDS), mapping, PLAYER_LOAD)
-            refused = delivery.files.where(~is_standard).select("file_id", "file", "header_text")
-            for rows, path in ((players.distinct(), root), (refused, refused_root)):
-                table = ParquetStore(lines.sparkSession, path, "batch_id")
+            in_parts = delivery.files.where(is_part_of_delivery()).select("file_id").distinct()
+            earlier = _earlier_batches(parts, in_parts, batch_id)
+            for table, rows, ignore in (
+                (ingested, players.distinct(), ()),
+                (refusals, delivery.only(~is_standard).deliveries(), ("file", "header_text")),
+            ):
+                if earlier:
+                    written = table.read(_numbered(rows, batch_id).schema, earlier)
+                    related = written.join(broadcast_if_small(in_parts), "file_id", "left_semi")
+                    rows = unseen_rows(rows, related, ignore)
                 claim_for_stream(table)
-                numbered = rows.withColumn("batch_id", F.lit(batch_id))
-                table.overwrite_partitions(numbered, rebalance=False)
+                table.overwrite_partitions(_numbered(rows, batch_id), rebalance=False)
+            parts.overwrite_partitions(_numbered(in_parts, batch_id), rebalance=False)
 
     text = arriving_files(mapping.sparkSession, settings).text(landing, recursiveFileLookup=True)
     return start(with_file_path(text), write, settings)
@@ -123,3 +130,31 @@ def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     """The clean rows that :func:`start_csv_ingest` has written."""
     schema = StructType([*INGESTED_SCHEMA, StructField("batch_id", LongType())])
     return ParquetStore(spark, root, "batch_id").read(schema).drop("batch_id")
+
+
+def _append_once(
+    rows: DataFrame,
+    store: ParquetStore,
+    ignore: Sequence[str],
+    settings: StreamSettings,
+    batch_id: int,
+) -> None:
+    """Append one copy of each row that the table lacks; ignored columns aside, nulls equal."""
+    seen = SeenRows(store, f"{settings.checkpoint}/seen", rows.schema, names_except(rows, ignore))
+    seen.catch_up()
+    placed = rows.withColumn(store.partition_column, as_read_back(store.partition_column))
+    with cached(deduplicate(placed, ignore)) as distinct, cached(seen.unseen(distinct)) as new:
+        store.append(new, STREAM_FILE_PREFIX)
+        seen.note(new, batch_id)
+
+
+def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
+def _earlier_batches(parts: ParquetStore, file_ids: DataFrame, batch_id: int) -> list[str]:
+    """The batches before this one that held a part of any of these deliveries."""
+    if batch_id == 0:
+        return []
+    noted = parts.read(_numbered(file_ids, batch_id).schema).where(F.col("batch_id") < batch_id)
+    return list(partition_totals(noted.join(file_ids, "file_id", "left_semi"), "batch_id"))

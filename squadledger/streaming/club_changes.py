@@ -7,11 +7,9 @@ from pyspark.sql.types import StructType
 
 from squadledger.functions.columns import differs
 from squadledger.history.versions import identified, player_timeline
-from squadledger.operators.changes import possible_matches
 from squadledger.runtime.caching import cached
-from squadledger.sources.store import ParquetStore
 from squadledger.streaming.live_table import LiveTable
-from squadledger.streaming.runner import StreamSettings, claim_for_stream, start
+from squadledger.streaming.runner import StreamSettings, start
 
 _KEY = ("player_id", "snapshot_date")
 
@@ -32,38 +30,34 @@ def start_club_changes(
 ) -> StreamingQuery:
     """Keep ``changes`` equal to the club changes in all rows that have arrived.
 
-    Each micro-batch's deciding row per player and snapshot is logged at ``sightings_root``. The
-    timelines of the batch's players are worked out with and without the batch, and only what
-    differs is written: a change can be added, altered or withdrawn.
+    The deciding row per player and snapshot is kept at ``sightings_root``, sorted so that a small
+    batch reads little but its own players. Their timelines are worked out with and without the
+    batch, and only what differs is written: a change can be added, altered or withdrawn. The
+    sightings are updated last, so that a replayed batch misses no change.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        log = ParquetStore(batch.sparkSession, sightings_root, "snapshot_date")
-        claim_for_stream(log)
-        deciding = batch.groupBy(*_KEY).agg(
-            F.max(F.struct(*_RANKING)).alias("sighting"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
+        deciding = batch.groupBy(*_KEY).agg(F.max(F.struct(*_RANKING)).alias("sighting"))
+        sightings = LiveTable(
+            batch.sparkSession, sightings_root, deciding.schema, _KEY, lookup_by="player_id"
         )
         with cached(deciding) as arrived:
-            earlier = log.read(arrived.schema).where(F.col("batch_id") < batch_id)
-            relevant = possible_matches(earlier, arrived, ["player_id"], arrived.count())
-            corrections = _corrections(relevant.union(arrived), batch_id)
-            changes.update(corrections, batch_id, removed=F.col("to_club").isNull())
-            log.append(arrived)
+            known = sightings.versions_of(arrived).withColumn("known", F.col("sighting"))
+            both = known.unionByName(arrived, allowMissingColumns=True).groupBy(*_KEY)
+            merged = both.agg(F.max("known").alias("known"), F.max("sighting").alias("sighting"))
+            with cached(merged):
+                changes.update(_corrections(merged), batch_id, removed=F.col("to_club").isNull())
+                sightings.update(merged.where(differs(F.col("known"), F.col("sighting"))), batch_id)
 
     return start(identified(feed).select(*_KEY, *_RANKING), write, settings)
 
 
-def _corrections(sightings: DataFrame, batch_id: int) -> DataFrame:
+def _corrections(sightings: DataFrame) -> DataFrame:
     """The changes that a batch brings about; the clubs are null where it withdraws one."""
-    clubs = sightings.groupBy(*_KEY).agg(
-        F.max(F.when(F.col("batch_id") < batch_id, F.col("sighting"))).club.alias("club_before"),
-        F.max("sighting").club.alias("club_after"),
-    )
-    compared = clubs.select(
+    compared = sightings.select(
         *_KEY,
-        _change(F.col("club_before")).alias("before"),
-        _change(F.col("club_after")).alias("after"),
+        _change(F.col("known.club")).alias("before"),
+        _change(F.col("sighting.club")).alias("after"),
     )
     return compared.where(differs(F.col("before"), F.col("after"))).select(*_KEY, "after.*")
 

@@ -1,13 +1,14 @@
 """A Parquet table with one row per key that a stream can update cheaply."""
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from squadledger.functions.columns import columns, names_except
-from squadledger.operators.changes import unseen_rows
+from squadledger.functions.columns import columns, names_except, quote
+from squadledger.operators.changes import possible_matches, unseen_rows
 from squadledger.operators.latest import greatest_row
 from squadledger.sources.store import ParquetStore
 from squadledger.streaming.runner import claim_for_stream
@@ -19,6 +20,11 @@ _BOOKKEEPING = (
 )
 _SMALL_FILE_BYTES = 8 * 1024 * 1024
 
+# Up to this many values are searched for in the files. With more, few pages would be spared.
+MAX_SEARCHED_VALUES = 1_000
+# Spark hands Parquet a list of this length value by value, and a longer one as its range.
+_VALUES_PER_LIST = 10
+
 
 class LiveTable:
     """The table at ``root``: a ``base`` layer, and a ``recent`` layer of later updates.
@@ -26,7 +32,8 @@ class LiveTable:
     An update only appends to the recent layer, so its cost does not depend on the table's size.
     The layers are merged once the recent one is the larger, which keeps all rewriting in
     proportion to what was appended. A table belongs with one stream's checkpoint, since that
-    stream's batch numbers order the updates.
+    stream's batch numbers order the updates. Its files are sorted by the integer column
+    ``lookup_by``, if one is given.
     """
 
     def __init__(
@@ -36,8 +43,10 @@ class LiveTable:
         schema: StructType,
         key: Sequence[str],
         tidy_after_files: int = 100,
+        lookup_by: str | None = None,
     ):
-        self._store = ParquetStore(spark, root, "layer")
+        self._store = ParquetStore(spark, root, "layer", sorted_by=lookup_by)
+        self.log = self._store.log
         self._names = schema.names
         self._stored_schema = StructType([*schema, *_BOOKKEEPING])
         self._key = list(key)
@@ -46,16 +55,26 @@ class LiveTable:
     def update(self, rows: DataFrame, batch_id: int, removed: Column | bool = False) -> None:
         """Set the rows of their keys, or remove those keys. Replaying a batch changes nothing."""
         claim_for_stream(self._store)
-        self._store.append(
-            rows.select(
-                *columns(self._names),
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-                F.lit(removed).alias("is_removed"),
-                F.lit("recent").alias("layer"),
-            )
-        )
+        self._store.append(self._in_layer(rows, "recent", batch_id, removed))
         self._tidy()
 
+    def rebuild(self, rows: DataFrame) -> None:
+        """Start afresh, with these rows as the base."""
+        self._store.rebuild(self._in_layer(rows, "base", batch_id=-1))
+
+    def versions_of(self, batch: DataFrame) -> DataFrame:
+        """The rows, superseded ones included, that share ``lookup_by`` with a row of the batch.
+
+        For a small batch only the pages that hold its values are read.
+        """
+        name = self._store.sorted_by
+        rows = self._store.read(self._stored_schema).select(*columns(self._names))
+        if (row_count := batch.count()) > MAX_SEARCHED_VALUES:
+            return possible_matches(rows, batch, [name], row_count)
+        values = {str(value) for (value,) in batch.select(*columns([name])).dropna().collect()}
+        lists = (", ".join(some) for some in batched(sorted(values), _VALUES_PER_LIST))
+        return rows.where(" OR ".join(f"{quote(name)} IN ({some})" for some in lists) or "false")
+
     def read(self) -> DataFrame:
         """The current row of each key."""
         return self._current().select(*columns(self._names))
@@ -64,6 +83,16 @@ class LiveTable:
         """Fold all updates into the base, whose folder then is the table as plain Parquet."""
         self._store.replace(self._current().withColumn("layer", F.lit("base")), ["base", "recent"])
 
+    def _in_layer(
+        self, rows: DataFrame, layer: str, batch_id: int, removed: Column | bool = False
+    ) -> DataFrame:
+        return rows.select(
+            *columns(self._names),
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+            F.lit(removed).alias("is_removed"),
+            F.lit(layer).alias("layer"),
+        )
+
     def _tidy(self) -> None:
         files, recent_bytes = self._usage("recent")
         if files < self._tidy_after_files:

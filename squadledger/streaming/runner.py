@@ -1,13 +1,15 @@
 """Reading arriving files as a stream and running a job over it."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from squadledger.players import FEED_SCHEMA
-from squadledger.runtime.filesystem import FileSystem
+from squadledger.runtime.filesystem import FileSystem, escape_glob
 from squadledger.runtime.session import session_defaults
 from squadledger.sources.store import ParquetStore, StoreMismatchError
 
@@ -56,6 +58,16 @@ def arriving_feed(spark: SparkSession, path: str, settings: StreamSettings) -> D
     return arriving_files(spark, settings).schema(FEED_SCHEMA).parquet(path)
 
 
+def files_of_batch(spark: SparkSession, settings: StreamSettings, batch_id: int) -> DataFrame:
+    """The URI of each file in a micro-batch, empty ones included, from the checkpoint."""
+    files = FileSystem(spark, settings.checkpoint)
+    offsets = files.read_text(f"{settings.checkpoint}/offsets/{batch_id}")
+    number = json.loads(offsets.splitlines()[-1])["logOffset"]
+    log = f"{escape_glob(settings.checkpoint)}/sources/0/{{{number},{number}.compact}}"
+    entry = F.from_json("value", "path string, batchId bigint")
+    return spark.read.text(log).where(entry["batchId"] == number).select(entry["path"])
+
+
 def start(
     stream: DataFrame, write: Callable[[DataFrame, int], None], settings: StreamSettings
 ) -> StreamingQuery:

@@ -5,6 +5,7 @@ fails after it has written, and is replayed when the job is started again.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from squadledger.players import CSV_HEADER, PLAYER_COLUMNS, STORE_SCHEMA
+from squadledger.sources.csv_archive import restore_files
 from squadledger.sources.store import ParquetStore
 from squadledger.sources.tables import Tables
 from squadledger.streaming import aggregates, appends, club_changes, duckdb_sql
-from squadledger.streaming.live_table import LiveTable
+from squadledger.streaming.live_table import MAX_SEARCHED_VALUES, LiveTable
 from squadledger.streaming.runner import StreamSettings, arriving_feed
 from tests.compare import assert_matches_sql
 from tests.helpers import (
@@ -30,7 +32,10 @@ from tests.helpers import (
     feed,
     frame,
     mapping,
+    rows_scanned,
     stopping_appends,
+    stored,
+    unreadable,
 )
 
 
@@ -174,3 +179,56 @@ def test_a_live_table_stays_right_while_it_merges_its_files(spark, root):
     live.merge_layers()
     base = spark.read.parquet(f"{root}/layer=base")
     assert bag(base, "key", "value") == dict.fromkeys(expected.items(), 1)
+
+
+def test_ingested_rows_do_not_depend_on_how_files_are_cut_and_batched(
+    spark, root, tmp_path, landing, settings
+):
+    header, ana, refused = ",".join(CSV_HEADER), "1,Ana,25,Peru,80,A,€1M,€1K", str(tmp_path / "no")
+    files = {7: [header, ana, ana, ana, "2,Bo"], 8: ["ID", "1", "2"]}
+    lines = [(file, no, text) for file in files for no, text in enumerate(files[file], start=1)]
+    archive = frame(spark, "file_id bigint, line_no bigint, line_text string", lines)
+    restore_files(archive, str(landing / "restored"), lines_per_part=3)
+    deliver(landing / "jan", [header, ana])
+    deliver(landing / "feb", [header, ana])
+    deliver(landing, [], first_number=9)
+    one_by_one = replace(settings, max_batch_bytes=1)
+    query = appends.start_csv_ingest(str(landing), mapping(spark), root, refused, one_by_one)
+    query.awaitTermination()
+    ingested = appends.read_ingested(spark, root)
+    assert query.lastProgress.batchId >= 5
+    assert bag(ingested.where("file_id = 7"), "player_name") == {"Ana": 1, "Bo": 1}
+    assert sorted(bag(ingested, "file_id").values()) == [1, 1, 2]
+    assert bag(spark.read.parquet(refused), "file_id") == {8: 1, 9: 1}
+
+
+def test_a_later_batch_reads_the_store_only_if_another_job_has_written(
+    spark, store, landing, settings
+):
+    def arrive(name: str, *scores: int) -> None:
+        pq.write_table(feed(spark, *({"score": no} for no in scores)).toArrow(), landing / name)
+        rows = arriving_feed(spark, str(landing), settings).select(*PLAYER_COLUMNS)
+        query = appends.start_incremental_load(rows, mapping(spark), store.root, settings)
+        query.awaitTermination()
+
+    store.append(stored(spark, {"score": 1}))
+    arrive("first", 2)
+    with unreadable(store.root):
+        arrive("second", 1, 2, 3)
+    store.append(stored(spark, {"score": 4}))
+    arrive("third", 3, 4, 5)
+    assert bag(store.read(), "score") == dict.fromkeys(range(1, 6), 1)
+
+
+def test_a_small_batch_finds_its_rows_in_a_small_part_of_a_live_table(spark, root):
+    rows = spark.range(400_000).select(F.xxhash64("id").alias("key"), F.struct("id").alias("value"))
+    live = LiveTable(spark, root, rows.schema, ["key"], lookup_by="key")
+    live.update(rows.where("value.id < 300000"), 0)
+    live.merge_layers()
+    live.update(rows.where("value.id >= 300000"), 1)
+    batch = rows.where("value.id % 33000 = 0")
+    found = live.versions_of(batch)
+    assert bag(found, "key") == bag(batch, "key")
+    assert rows_scanned(found) < 400_000 / 5
+    largest = rows.where("value.id % 400 = 0")
+    assert live.versions_of(largest).count() == MAX_SEARCHED_VALUES
