@@ -2,17 +2,21 @@
 
 The table has one folder per ``valid_to``. A snapshot can only end versions that are still open,
 so adding it rewrites the folder of those and adds one folder, however long the history is.
+A player who returns goes on from their last version number, which a small side table of
+departures holds, so that ended versions are not read either.
 """
 
-from datetime import date
+from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
+from squadledger.functions.columns import differs
 from squadledger.history.timelines import version_history
 from squadledger.history.versions import snapshot_rows
 from squadledger.players import PARSED_PLAYER_SCHEMA, PLAYER_ATTRIBUTES
+from squadledger.sources.run_log import run_name
 from squadledger.sources.store import ParquetStore
 
 HISTORY_SCHEMA = StructType(
@@ -23,6 +27,7 @@ HISTORY_SCHEMA = StructType(
         StructField("valid_to", DateType()),
     ]
 )
+_DEPARTURES = StructType([HISTORY_SCHEMA[name] for name in ("player_id", "version_no", "valid_to")])
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
@@ -34,6 +39,7 @@ def rebuild_history(feed: DataFrame, root: str) -> None:
     """Write the history table anew from all snapshots."""
     table = _table(feed.sparkSession, root)
     table.rebuild(version_history(feed))
+    _departures_of(table)
     if newest := feed.agg(F.max("snapshot_date")).first()[0]:
         table.log.mark(f"snapshot-{newest}", "added")
 
@@ -42,7 +48,8 @@ def advance_history(snapshot: DataFrame, root: str) -> None:
     """Add the feed rows of one snapshot, leaving the table that a rebuild would give.
 
     The newest snapshot can be added again, for instance once its late rows have come. For a
-    change to an older one the table has to be rebuilt.
+    change to an older one the table has to be rebuilt. After a stop, only the snapshot that was
+    being added is accepted.
     """
     day, last_day = snapshot.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
     if day != last_day:
@@ -51,33 +58,59 @@ def advance_history(snapshot: DataFrame, root: str) -> None:
         return
     table = _table(snapshot.sparkSession, root)
     # A snapshot without any change leaves no trace in the rows, hence the log.
-    if max(table.log.runs("added"), default="") > f"snapshot-{day}":
+    added, name = table.log.runs("added"), f"snapshot-{day}"
+    if max(added, default="")[: len(name)] > name:
         raise ValueError(f"the history at {root} already reaches beyond {day}")
-    table.log.mark(f"snapshot-{day}", "added")
-    history = _before(table.read(HISTORY_SCHEMA), day)
-    table.replace(_affected_versions(history, snapshot, day), [None, day])
+    last_begun = max(table.log.runs("begun"), default=name)
+    if last_begun not in added and not last_begun.startswith(name):
+        raise ValueError(f"{last_begun} was stopped: add that snapshot to {root} again first")
+    table.finish_rewrites()
+    departures, run = _departures_of(table), run_name(name, datetime.now(UTC))
+    table.log.mark(run, "begun")
+    still_open = _before(table.read(HISTORY_SCHEMA, [None, day]), day)
+    departed = departures.read(_DEPARTURES).where(F.col("valid_to") < day)
+    table.replace(_affected_versions(still_open, departed, snapshot, day), [None, day])
+    departures.replace(_departures(table.read(HISTORY_SCHEMA, [None, day])), [day])
+    table.log.mark(run, "added")
 
 
 def _table(spark: SparkSession, root: str) -> ParquetStore:
     return ParquetStore(spark, root, "valid_to")
 
 
+def _departures_of(table: ParquetStore) -> ParquetStore:
+    """The side table of a history, which is derived from all its versions if it is missing."""
+    departures = ParquetStore(table.spark, f"{table.root}/_departures", "valid_to")
+    if not departures.log.has("departures", "derived"):
+        departures.rebuild(_departures(table.read(HISTORY_SCHEMA)))
+        departures.log.mark("departures", "derived")
+    return departures
+
+
+def _departures(versions: DataFrame) -> DataFrame:
+    """The versions that ended without another one starting."""
+    next_start = F.lead("valid_from").over(Window.partitionBy("player_id").orderBy("version_no"))
+    flagged = versions.withColumn("departs", differs(F.col("valid_to"), next_start))
+    return flagged.where("departs").select(*_DEPARTURES.names)
+
+
 def _before(history: DataFrame, day: date) -> DataFrame:
     """The history without the effects of its newest snapshot, that of ``day``."""
     earlier = history.where(F.col("valid_from") < day)
     return earlier.withColumn("valid_to", F.nullif(F.col("valid_to"), F.lit(day)))
 
 
-def _affected_versions(history: DataFrame, snapshot: DataFrame, day: date) -> DataFrame:
+def _affected_versions(
+    still_open: DataFrame, departed: DataFrame, snapshot: DataFrame, day: date
+) -> DataFrame:
     """The versions that were open before the snapshot, ended or not, and those that it starts."""
     values = F.struct(*PLAYER_ATTRIBUTES)
-    is_open = F.col("valid_to").isNull()
-    open_versions = history.where(is_open).select("player_id", "valid_from", values.alias("old"))
+    left_as = departed.groupBy("player_id").agg(F.max("version_no").alias("left_as"))
+    arrived = snapshot_rows(snapshot).select("player_id", values.alias("new"))
     players = (
-        history.groupBy("player_id")
-        .agg(F.max("version_no").alias("last_no"))
-        .join(open_versions, "player_id", "left")
-        .join(snapshot_rows(snapshot).select("player_id", values.alias("new")), "player_id", "full")
+        still_open.select("player_id", "version_no", "valid_from", values.alias("old"))
+        .join(arrived.join(left_as, "player_id", "left"), "player_id", "full")
+        .withColumn("last_no", F.coalesce("version_no", "left_as"))
     )
 
     def version(of: Column, number: Column, valid_from: Column, valid_to: Column) -> Column:

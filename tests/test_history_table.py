@@ -9,7 +9,7 @@ from squadledger.history.history_table import advance_history, read_history, reb
 from squadledger.history.timelines import version_history
 from squadledger.sources.tables import Tables
 from tests.awkward_tables import SNAPSHOTS
-from tests.helpers import bag, data_files, feed
+from tests.helpers import bag, data_files, feed, stopping_before, unreadable
 
 
 def test_snapshots_added_early_and_again_when_complete_equal_a_rebuild(spark, awkward_dir, root):
@@ -31,3 +31,28 @@ def test_an_older_snapshot_or_several_at_once_are_refused(spark, root):
         advance_history(feed(spark, {"score": 1}), root)
     with pytest.raises(ValueError, match="one snapshot"):
         advance_history(both, root)
+
+
+def month(number: int, **changes: object) -> dict:
+    return {"snapshot_date": date(2025, number, 1), **changes}
+
+
+@pytest.mark.parametrize("state", ["staged", "swapped", "added"])
+def test_a_stopped_snapshot_has_to_be_added_again_before_the_next(spark, root, state):
+    first, second, third = (feed(spark, month(number, score=number)) for number in (1, 2, 3))
+    advance_history(first, root)
+    with stopping_before(state):
+        advance_history(second, root)
+    with pytest.raises(ValueError, match="was stopped"):
+        advance_history(third, root)
+    advance_history(second, root)
+    advance_history(third, root)
+    assert set(bag(read_history(spark, root), "score", "version_no")) == {(1, 1), (2, 2), (3, 3)}
+
+
+def test_a_returning_player_is_numbered_on_without_reading_ended_versions(spark, root):
+    earlier = feed(spark, month(1), month(2, score=81), month(3, player_id=2))
+    rebuild_history(earlier, root)
+    with unreadable(f"{root}/valid_to=2025-02-01"), unreadable(f"{root}/valid_to=2025-03-01"):
+        advance_history(feed(spark, month(4)), root)
+    assert bag(read_history(spark, root).where("player_id = 1"), "version_no") == {1: 1, 2: 1, 3: 1}
