@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from squadledger.functions.columns import column, columns
 from squadledger.functions.lookup import UNKNOWN
@@ -25,8 +26,7 @@ def enrich(
     """
     if len(lookup.columns) != 2:
         raise ValueError(f"a lookup has a key and a value column, not {lookup.columns}")
-    pairs = lookup.toDF(_KEY, _VALUE)
-    pairs = pairs.withColumn(_KEY, F.col(_KEY).try_cast(rows.schema[on].dataType))
+    pairs = _with_key_type(lookup.toDF(_KEY, _VALUE), rows.schema[on].dataType)
     # The pairs bound the size of the entries, and can be measured without a shuffle.
     entries = replace(measure(pairs), rows=_one_per_key(pairs))
     if not fits_broadcast(entries):
@@ -37,6 +37,14 @@ def enrich(
     return joined.withColumn(into, value).select(*columns(names))
 
 
+def _with_key_type(pairs: DataFrame, key_type: DataType) -> DataFrame:
+    """Convert the keys, without those that the conversion would change, such as 1.7 or '019'."""
+    own_type, converted = pairs.schema[_KEY].dataType, F.col(_KEY).try_cast(key_type)
+    if own_type == key_type:
+        return pairs
+    return pairs.where(converted.try_cast(own_type) == F.col(_KEY)).withColumn(_KEY, converted)
+
+
 def _one_per_key(pairs: DataFrame) -> DataFrame:
     values = F.count(_VALUE)
     agrees = (values == 0) | ((values == F.count("*")) & (F.min(_VALUE) == F.max(_VALUE)))

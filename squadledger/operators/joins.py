@@ -74,6 +74,7 @@ def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     sizes = right.groupBy(*columns(on)).agg(F.ceil(F.count("*") / _ROWS_PER_SLICE).alias("_slices"))
     crowded = materialize(sizes.where(F.col("_slices") > 1))
     if crowded.row_count == 0:
+        crowded.release()
         return left.join(right, on)
 
     def sliced(rows: DataFrame, slice_no: Column) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from squadledger.functions.columns import column, columns
 from squadledger.functions.spelling import common_prefix_length, edit_distance, without_ends
-from squadledger.operators.joins import join_many_to_one
+from squadledger.operators.joins import join_many_to_many, join_many_to_one
 from squadledger.runtime.scratch import materialize
 
 # Up to this size, comparing a bucket's texts costs less than dividing it once more.
@@ -44,14 +44,17 @@ def similar_texts(
         probing = others.select(*columns(block), column(text).alias("_text")).dropna().distinct()
         longer_by = range(-max_distance, max_distance + 1)
     entries = _seed(indexed, block, [0], False).union(_seed(probing, block, longer_by, True))
-    settled = _uncrowded(entries, max_distance, crowd)
+    parts = _uncrowded(entries, max_distance, crowd)
+    settled = reduce(DataFrame.unionByName, parts)
 
     def side(is_probe: bool, letter: str) -> DataFrame:
         chosen = settled.where(F.col("_is_probe") == is_probe).drop("_is_probe", "_length")
         return chosen.withColumnsRenamed({"_text": f"text_{letter}", "_rest": f"_rest_{letter}"})
 
     a, b = F.col("text_a"), F.col("text_b")
-    candidates = side(False, "a").join(side(True, "b"), ["_bucket", *block])
+    # Dividing can end in a crowd of very short texts, whose pairs are then spread over tasks.
+    join = join_many_to_many if len(parts) > 1 else lambda left, right, on: left.join(right, on)
+    candidates = join(side(False, "a"), side(True, "b"), ["_bucket", *block])
     if others is None:
         candidates = candidates.where((F.length(a) < F.length(b)) | (a <= b))
     # The rests are shorter and rule out most candidates. Whole texts are then compared once.
@@ -77,7 +80,7 @@ def _seed(
     )
 
 
-def _uncrowded(entries: DataFrame, max_distance: int, crowd: int) -> DataFrame:
+def _uncrowded(entries: DataFrame, max_distance: int, crowd: int) -> list[DataFrame]:
     """Divide buckets until they are small, or so short that their texts are all near each other."""
     settled = []
     while True:
@@ -86,7 +89,8 @@ def _uncrowded(entries: DataFrame, max_distance: int, crowd: int) -> DataFrame:
         )
         crowded = materialize(sizes.where(F.col("size") > crowd).drop("size"))
         if crowded.row_count == 0:
-            return reduce(DataFrame.unionByName, settled, entries)
+            crowded.release()
+            return [*settled, entries]
         marked = join_many_to_one(entries, crowded, ["_bucket"])
         settled.append(marked.where(F.col("_paired").isNull()).drop("_paired"))
         trimmed = _without_common_ends(marked.where("_paired").drop("_paired"))

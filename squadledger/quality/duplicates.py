@@ -10,7 +10,7 @@ from squadledger.operators.graph import connected_components
 from squadledger.operators.joins import in_groups_having, join_many_to_many, join_many_to_one
 from squadledger.operators.similarity import similar_texts
 from squadledger.players import MONEY_COLUMNS, PLAYER_ATTRIBUTES, PLAYER_COLUMNS
-from squadledger.runtime.scratch import materialize
+from squadledger.runtime.scratch import materialize, materialize_steps
 
 
 def repeated_players(feed: DataFrame) -> DataFrame:
@@ -48,19 +48,24 @@ def doubly_registered(feed: DataFrame, max_distance: int = 2) -> DataFrame:
     block = ["nationality", "club", "age"]
     comparable = feed.where(all_filled(["player_id", *block]) & (F.col("player_name") != ""))
     keyed = comparable.withColumn("block_hash", F.xxhash64(*block))
-    # Most players are alone in their block, and need no comparison at all.
-    rivals = in_groups_having(keyed, ["block_hash"], F.min("player_id") < F.max("player_id"))
-    entries = rivals.groupBy(*block, "player_name", "player_id")
-    # However many rows an entry has, it has each snapshot's date at most once.
-    listings = materialize(entries.agg(F.collect_set("snapshot_date").alias("dates"))).rows
+
+    def rival_listings() -> DataFrame:
+        # Most players are alone in their block, and need no comparison at all.
+        rivals = in_groups_having(keyed, ["block_hash"], F.min("player_id") < F.max("player_id"))
+        entries = rivals.groupBy(*block, "player_name", "player_id")
+        # However many rows an entry has, it has each snapshot's date at most once.
+        return entries.agg(F.collect_set("snapshot_date").alias("dates"))
+
+    listings = materialize_steps(rival_listings).rows
 
     def side(letter: str) -> DataFrame:
         return listings.toDF(*block, f"text_{letter}", f"id_{letter}", f"dates_{letter}")
 
     id_a, id_b = F.col("id_a"), F.col("id_b")
     names = similar_texts(listings, None, "player_name", block, max_distance)
+    with_first_id = join_many_to_many(names, side("a"), [*block, "text_a"])
     matches = (
-        join_many_to_many(names.join(side("a"), [*block, "text_a"]), side("b"), [*block, "text_b"])
+        join_many_to_many(with_first_id, side("b"), [*block, "text_b"])
         .where(F.when(F.col("distance") == 0, id_a < id_b).otherwise(id_a != id_b))
         .withColumn("snapshot_date", F.explode(F.array_intersect("dates_a", "dates_b")))
     )

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from squadledger.functions import spelling
+from squadledger.operators import similarity
 from squadledger.operators.asof import join_version_in_force
 from squadledger.operators.graph import connected_components, page_rank
 from squadledger.operators.quantiles import interpolated, nearest_rank, rank_histogram
@@ -140,3 +141,20 @@ def test_the_version_in_force(spark, version_count):
         for no, at in rows
     ]
     assert bag(joined, "no", "version") == Counter(expected)
+
+
+@pytest.mark.usefixtures("wide_shuffles")
+def test_the_pairs_of_a_crowd_of_very_short_texts_are_made_by_many_tasks(spark, monkeypatch):
+    letters = [chr(point) for point in range(ord("A"), ord("A") + 45)]
+    names = [("".join(pair),) for pair in itertools.product(letters, repeat=2)][:2_000]
+    joins, join = [], similarity.join_many_to_many
+
+    def recording(*sides):
+        joins.append(join(*sides))
+        return joins[-1]
+
+    monkeypatch.setattr(similarity, "join_many_to_many", recording)
+    pairs = similar_texts(frame(spark, "name string", names), None, "name")
+    assert pairs.count() == math.comb(len(names) + 1, 2)
+    by_task = bag(joins[0].groupBy(F.spark_partition_id()).count(), "count")
+    assert max(by_task) < 0.25 * len(names) ** 2

@@ -91,3 +91,10 @@ def test_the_pairs_of_a_key_that_is_hot_on_both_sides_are_made_by_many_tasks(spa
     totals = pairs.agg(F.count("*"), F.sum(F.col("a") * F.col("b"))).first()
     assert totals == (2_000**2 + 1_000, products)
     assert largest_task_share(pairs.where(F.col("a") == 0)) < 0.25
+
+
+@pytest.mark.parametrize(("key_type", "keys"), [("double", [1.7, 19.0]), ("string", ["01", "19"])])
+def test_keys_of_another_type_match_only_if_they_are_equal(spark, key_type, keys):
+    lookup = frame(spark, f"key {key_type}, value string", [(key, "found") for key in keys])
+    enriched = enrich(frame(spark, "no int", [(1,), (19,)]), lookup, "no", "value")
+    assert bag(enriched) == {(1, "Unknown"): 1, (19, "found"): 1}
