@@ -23,6 +23,9 @@ _LOCATIONS = {
     "output": "a new folder for the result",
     "quarantine": "the table of rows that were held back",
     "archive": "the table of expired rows",
+    "requests": "a Parquet table with the player_id of each request to be forgotten",
+    "receipts": "the table that records what each erasure removed",
+    "copy": "the copy to keep in step, on any file system",
     "refused": "the table that records refused files",
     "sightings": "the table in which the job keeps each player's club per snapshot",
     "checkpoint": "a folder on shared storage for the stream's progress",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from squadledger.cli.common import Outcome, open_feed, open_store, tally
 from squadledger.history.history_table import advance_history, read_history, rebuild_history
+from squadledger.history.warehouse import Warehouse
 from squadledger.operators.partitions import collect_report
 from squadledger.plans import csv_load, validation
 from squadledger.plans.backfill import backfill
@@ -103,10 +104,8 @@ def catch_up(
     spec = _adjusted(PLAYER_LOAD, rerunnable)
     rows = open_feed(spark, feed).drop("received_at")
     appended = backfill(rows, read_mapping(spark, mapping), target, spec)
-    return [
-        {"snapshot_date": day, "continent": continent, "appended": count}
-        for (day, continent), count in appended.items()
-    ]
+    dated = appended.withColumn("snapshot_date", F.col("snapshot_date").cast("string"))
+    return [row.asDict() for row in dated.toLocalIterator()]
 
 
 def replay(
@@ -138,6 +137,11 @@ def history(
     return {"versions": read_history(spark, target).count()}
 
 
+def publish(spark: SparkSession, *, feed: str, mapping: str, target: str) -> Outcome:
+    """Add the feed's snapshots to a warehouse of facts with club and country dimensions."""
+    return Warehouse(spark, target).publish(open_feed(spark, feed), read_mapping(spark, mapping))
+
+
 def fetch_mapping(spark: SparkSession, *, url: str, target: str) -> Outcome:
     """Append the mapping service's current answer to a log of responses."""
     response = fetch_response(spark, url)
@@ -154,6 +158,7 @@ COMMANDS = (
     replay,
     upsert,
     history,
+    publish,
     fetch_mapping,
 )
 

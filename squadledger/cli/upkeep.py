@@ -7,7 +7,9 @@ from pyspark.sql import SparkSession
 from squadledger.cli.common import Outcome, open_store
 from squadledger.operators.partitions import collect_report
 from squadledger.plans import maintenance
+from squadledger.plans.erasure import erase_players
 from squadledger.plans.migration import migrate_store
+from squadledger.plans.mirror import sync_mirror
 from squadledger.plans.spec import HEADER_NAMED_PLAYER_LOAD
 from squadledger.sources.lookups import read_mapping
 from squadledger.sources.store import ParquetStore
@@ -54,4 +56,29 @@ def migrate(spark: SparkSession, *, target: str, output: str) -> Outcome:
     return migrate_store(source, output)
 
 
-COMMANDS = (compact, reassign, roll_back, expire, migrate)
+def erase(
+    spark: SparkSession,
+    *,
+    target: str,
+    requests: str,
+    receipts: str,
+    archive: str | None = None,
+    quarantine: str | None = None,
+) -> Outcome:
+    """Remove all rows of the players who asked to be forgotten, and write a receipt."""
+    by_run = {"archive": archive, "quarantine": quarantine}
+    tables = {name: ParquetStore(spark, root, "run") for name, root in by_run.items() if root}
+    tables["store"] = open_store(spark, target)
+    if missing := [table.root for table in tables.values() if not table.files.exists(table.root)]:
+        raise FileNotFoundError(f"nothing to erase from at {missing}")
+    receipt = erase_players(tables, spark.read.parquet(requests), receipts)
+    return dict(collect_report(receipt.groupBy("held_in").sum("rows_removed")))
+
+
+def mirror(spark: SparkSession, *, target: str, copy: str) -> Outcome:
+    """Bring a copy of the store in step, in folders that can each be read alone."""
+    changes = sync_mirror(open_store(spark, target), copy)
+    return [change.asDict() for change in collect_report(changes)]
+
+
+COMMANDS = (compact, reassign, roll_back, expire, migrate, erase, mirror)

@@ -185,3 +185,9 @@ SELECT fetch_id, country, change_type, old_continent, new_continent,
        (SELECT count(*) FROM player_feed WHERE nationality = country) AS feed_rows
 FROM changes JOIN steps USING (step) WHERE step > 1 AND change_type IS NOT NULL
 """
+
+WAREHOUSE_FACTS_SQL = f"""
+SELECT snapshot_date, {PLAYER}, continent,
+       min(snapshot_date) OVER (PARTITION BY club) AS club_first_seen
+FROM {with_continent(SNAPSHOT_ROWS)}
+"""

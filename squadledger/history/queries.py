@@ -13,6 +13,7 @@ from squadledger.history.store_audit import (
 )
 from squadledger.history.timelines import change_log, fill_gaps, reversions
 from squadledger.history.versions import current_roster
+from squadledger.history.warehouse import Warehouse
 from squadledger.plans.working_copies import new_location
 from squadledger.sources.tables import Tables
 
@@ -86,3 +87,12 @@ def lookup_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the mapping changed with each download, and how many feed rows that concerns."""
     tables = Tables(spark, sf_dir)
     return mapping_changes(tables.responses, tables.feed)
+
+
+def roster_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The facts with their dimensions, after the earlier snapshots and then the newest came."""
+    tables, warehouse = Tables(spark, sf_dir), Warehouse(spark, new_location(spark, "warehouse"))
+    is_newest = F.col("snapshot_date") == F.lit(tables.feed.agg(F.max("snapshot_date")).first()[0])
+    for chosen in (~is_newest, is_newest):
+        warehouse.publish(tables.feed.where(chosen), tables.mapping)
+    return warehouse.read()

@@ -45,6 +45,12 @@ FEED_CONTINENTS_SQL = f"""
 SELECT player_id, player_name, nationality, snapshot_date, continent FROM {PLACED_FEED}
 """
 
+CONTRACT_STATUS_SQL = """
+SELECT player_id, snapshot_date, club,
+       CASE WHEN club = 'Unattached' THEN 'free_agent' WHEN club <> '' THEN 'contracted' END status
+FROM player_feed
+"""
+
 FEED_AMOUNTS_SQL = f"""
 SELECT player_id, snapshot_date, f.market_value AS value_text, f.salary AS salary_text,
        {money("f.market_value")} AS market_value, {money("f.salary")} AS salary

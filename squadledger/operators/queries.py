@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadledger.functions.lookup import MAX_INLINE_ENTRIES, UNKNOWN, map_lookup
+from squadledger.functions.lookup import UNKNOWN, map_lookup
 from squadledger.functions.utc import start_of_day
 from squadledger.operators.clean import deduplicate, normalize_money, stamp
 from squadledger.operators.enrich import enrich
@@ -13,6 +13,9 @@ from squadledger.sources.tables import Tables
 
 _WHO_AND_WHEN = ("player_id", "player_name", "nationality", "snapshot_date")
 
+# What senders write in place of a club, and what that says about the player.
+CLUB_PLACEHOLDERS = {"Unattached": "free_agent", "": None}
+
 
 def lookup_enrich(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each feed row's continent, joined from the country mapping."""
@@ -21,13 +24,10 @@ def lookup_enrich(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def lookup_map_expr(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same continents from a column expression, if the mapping is short enough for one."""
-    tables = Tables(spark, sf_dir)
-    pairs = tables.mapping.take(MAX_INLINE_ENTRIES + 1)
-    if len(pairs) > MAX_INLINE_ENTRIES:
-        return lookup_enrich(spark, sf_dir)
-    continent = map_lookup(F.col("nationality"), dict(pairs))
-    return tables.feed.select(*_WHO_AND_WHEN, continent.alias("continent"))
+    """Each feed row's contract status, from a mapping in the settings and so without a join."""
+    status = map_lookup(F.coalesce("club", F.lit("")), CLUB_PLACEHOLDERS, default="contracted")
+    feed = Tables(spark, sf_dir).feed
+    return feed.select("player_id", "snapshot_date", "club", status.alias("status"))
 
 
 def money_normalize(spark: SparkSession, sf_dir: str) -> DataFrame:

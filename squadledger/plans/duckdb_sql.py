@@ -144,3 +144,33 @@ SELECT * FROM stored_players old WHERE NOT EXISTS (
       AND newer.updated_at <= (SELECT max(updated_at) FROM stored_players) - to_hours(180 * 24)
 )
 """
+
+ROWS_LEFT_AFTER_ERASURE_SQL = f"""
+WITH retained AS ({RETAINED_STORE_SQL}), held AS (
+    SELECT 'store' AS held_in, * FROM retained
+    UNION ALL
+    SELECT 'archive', * FROM (FROM stored_players EXCEPT ALL FROM retained)
+    UNION ALL BY NAME
+    SELECT 'quarantine' AS held_in, * RENAME (market_value AS value_text, salary AS salary_text)
+    FROM ({QUARANTINED_ROWS_SQL})
+)
+SELECT * FROM held ANTI JOIN erasure_requests USING (player_id)
+"""
+
+MIRROR_CHANGES_SQL = f"""
+WITH later AS ({REASSIGNED_STORE_SQL}), earlier AS (
+    FROM stored_players
+    QUALIFY timezone('UTC', updated_at)::DATE < max(timezone('UTC', updated_at)::DATE) OVER ()
+), sides AS (
+    SELECT 'added' AS side, * FROM (FROM later EXCEPT ALL FROM earlier)
+    UNION ALL SELECT 'removed', * FROM (FROM earlier EXCEPT ALL FROM later)
+    UNION ALL SELECT 'held', * FROM later
+)
+SELECT continent, count(*) FILTER (side = 'added') AS rows_added,
+       count(*) FILTER (side = 'removed') AS rows_removed,
+       count(*) FILTER (side = 'held') AS rows_after,
+       count(DISTINCT player_id) FILTER (side = 'held') AS players,
+       sum(market_value) FILTER (side = 'held') AS total_value,
+       max(updated_at) FILTER (side = 'held') AS last_updated_at
+FROM sides GROUP BY continent
+"""

@@ -6,10 +6,12 @@ Jobs that write do so on a working copy and return what they read back from it.
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from squadledger.history.versions import newest_stored_rows
 from squadledger.plans.backfill import backfill
 from squadledger.plans.csv_load import load_csv
+from squadledger.plans.erasure import erase_players
 from squadledger.plans.load import load
 from squadledger.plans.maintenance import (
     archive_old_versions,
@@ -18,11 +20,12 @@ from squadledger.plans.maintenance import (
     roll_back,
     rollback_effects,
 )
+from squadledger.plans.mirror import mirror_of, sync_mirror
 from squadledger.plans.open_schema import load_open_csv
 from squadledger.plans.prepare import new_rows, prepare, prepare_snapshots, preview_counts
 from squadledger.plans.spec import PLAYER_LOAD, RERUNNABLE_PLAYER_LOAD, LoadSpec
 from squadledger.plans.upsert import upsert_players
-from squadledger.plans.validation import load_validated, replay_quarantine
+from squadledger.plans.validation import load_validated, replay_quarantine, with_reasons
 from squadledger.plans.working_copies import delivery_of, new_location, new_store, store_holding
 from squadledger.players import STORE_SCHEMA
 from squadledger.sources.tables import Tables
@@ -163,3 +166,44 @@ def version_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = store_holding(Tables(spark, sf_dir).stored)
     archive_old_versions(store, new_location(spark, "archive"))
     return store.read(STORE_SCHEMA)
+
+
+def player_erasure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What store, archive and quarantine hold once the requests to be forgotten are carried out."""
+    tables = Tables(spark, sf_dir)
+    store = store_holding(tables.stored)
+    archive, quarantine = new_store(spark, "run"), new_store(spark, "run")
+    archive_old_versions(store, archive.root)
+    held = with_reasons(tables.feed, tables.mapping).where(F.col("reasons") != "")
+    quarantine.append(held.withColumn("run", F.lit("feed")), rebalance=False)
+
+    holders = {"store": store, "archive": archive, "quarantine": quarantine}
+    erase_players(holders, tables.erasure_requests, new_location(spark, "receipts"))
+
+    def rows_of(name: str) -> DataFrame:
+        rows = holders[name].read(held.schema if name == "quarantine" else STORE_SCHEMA)
+        return rows.select(F.lit(name).alias("held_in"), "*")
+
+    raw_money = {"market_value": "value_text", "salary": "salary_text"}
+    quarantined = rows_of("quarantine").withColumnsRenamed(raw_money)
+    stored = rows_of("store").union(rows_of("archive"))
+    return stored.unionByName(quarantined, allowMissingColumns=True)
+
+
+def store_mirror(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How a mirror of the store before its last load catches up with the repaired store."""
+    tables, root = Tables(spark, sf_dir), new_location(spark, "mirror")
+    store = store_holding(tables.stored)
+    last_load = roll_back(store, STORE_SCHEMA)
+    sync_mirror(store, root, STORE_SCHEMA)
+    store.append(last_load)
+    reassign_partitions(store, tables.mapping)
+    changes = sync_mirror(store, root, STORE_SCHEMA)
+    mirrored = mirror_of(store, root).read(STORE_SCHEMA)
+    contents = mirrored.groupBy("continent").agg(
+        F.count("*").alias("rows_after"),
+        F.count_distinct("player_id").alias("players"),
+        F.sum("market_value").alias("total_value"),
+        F.max("updated_at").alias("last_updated_at"),
+    )
+    return changes.join(contents, "continent", "left").fillna(0, ["rows_after", "players"])

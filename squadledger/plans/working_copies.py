@@ -1,11 +1,16 @@
 """Working copies on shared storage, for trying a writing job on exported tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from squadledger.functions.utc import day_of
+from squadledger.operators.ordering import calendar_of
 from squadledger.runtime.scratch import new_folder
 from squadledger.sources.csv_archive import restore_files
 from squadledger.sources.store import ParquetStore
 
+_ROWS_PER_TASK = 5_000_000
+
 
 def new_location(spark: SparkSession, name: str) -> str:
     """A path at which nothing exists yet."""
@@ -24,6 +29,23 @@ def store_holding(rows: DataFrame, partition_column: str = "continent") -> Parqu
     return store
 
 
+def store_as_loaded(stored: DataFrame) -> ParquetStore:
+    """A copy of exported rows in the files that loads would leave: one per day and continent.
+
+    Days of many millions of rows are cut into equally many slices, each with files of its own.
+    """
+    dated = stored.withColumn("day", day_of(F.col("updated_at")))
+    sizes = dated.groupBy("day").count()
+    days, largest = sizes.agg(F.count("*"), F.zeroifnull(F.max("count"))).first()
+    slices = 1 + largest // _ROWS_PER_TASK
+    task = F.col("day_no") * slices + F.pmod(F.hash(*stored.columns), F.lit(slices))
+    dealt = dated.join(calendar_of(sizes), "day").repartitionById(max(days * slices, 1), task)
+    store = new_store(stored.sparkSession)
+    writer = dealt.select(*stored.columns).write.option("maxRecordsPerFile", 0)
+    writer.partitionBy(store.partition_column).parquet(store.root)
+    return store
+
+
 def delivery_of(archive: DataFrame) -> str:
     """A folder that holds archived CSV deliveries as files again."""
     folder = new_location(archive.sparkSession, "delivery")

@@ -235,8 +235,12 @@ WINDOW peers AS (PARTITION BY score) QUALIFY direction IS NOT NULL
 
 # This leaves out the findings that depend on how the rows are spread over files.
 STORE_FINDINGS_SQL = f"""
-SELECT folder AS continent, count(*) AS row_count,
-       count(*) - count(DISTINCT ({PLAYER})) AS repeated_rows,
-       count(*) FILTER (continent <> folder) AS misplaced_rows
-FROM {with_continent(f"(SELECT {PLAYER}, continent AS folder FROM stored_players)")} GROUP BY folder
+SELECT folder AS continent, count(DISTINCT timezone('UTC', updated_at)::DATE) AS files,
+       count(*) AS row_count, count(*) - count(DISTINCT ({PLAYER})) AS repeated_rows,
+       count(*) FILTER (continent <> folder) AS misplaced_rows,
+       concat_ws(',',
+           if(repeated_rows > 0.01 * row_count OR files > 1 AND row_count < 100000 * files,
+              'compact', NULL),
+           if(misplaced_rows > 0, 'reassign', NULL)) AS jobs_due
+FROM {with_continent("(SELECT * RENAME (continent AS folder) FROM stored_players)")} GROUP BY folder
 """

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from squadledger.plans.working_copies import new_location, store_holding
+from squadledger.plans.working_copies import new_location, store_as_loaded
 from squadledger.quality.csv_checks import check_files, infer_types, quarantine_lines
 from squadledger.quality.drift import distribution_drift
 from squadledger.quality.duplicates import doubly_registered, identity_groups, repeated_players
@@ -84,4 +84,4 @@ def value_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def store_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Files, repeats and misplaced rows of each stored continent, and the maintenance due."""
     tables = Tables(spark, sf_dir)
-    return check_store(store_holding(tables.stored), tables.mapping)
+    return check_store(store_as_loaded(tables.stored), tables.mapping)

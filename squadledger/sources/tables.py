@@ -55,5 +55,10 @@ class Tables:
         """Archived CSV deliveries, one row per line of text."""
         return self._read("player_csv_lines", "file_id bigint, line_no bigint, line_text string")
 
+    @property
+    def erasure_requests(self) -> DataFrame:
+        """The requests of players to be forgotten."""
+        return self._read("erasure_requests", "player_id bigint, requested_at timestamp")
+
     def _read(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))

@@ -68,7 +68,7 @@ LOAD_TIMES = [
 
 
 def write_awkward_tables(folder: Path, seed: int = 1, empty: bool = False) -> str:
-    """Write the five tables to a folder; with ``empty``, those that hold players have no rows."""
+    """Write the six tables to a folder; with ``empty``, those that hold players have no rows."""
     chance = random.Random(seed)
     players = [
         {"player_id": player_id} | {name: chance.choice(CHOICES[name]) for name in CHOICES}
@@ -86,6 +86,10 @@ def write_awkward_tables(folder: Path, seed: int = 1, empty: bool = False) -> st
             [{"country": country, "continent": name} for country, name in CONTINENTS.items()],
             pa.schema({"country": pa.string(), "continent": pa.string()}),
         ),
+        "erasure_requests": (
+            [{"player_id": no, "requested_at": LAST_LOAD} for no in [*IDS[::4], None, -9] * 2],
+            pa.schema({"player_id": pa.int64(), "requested_at": instant}),
+        ),
         "lookup_responses": (
             _responses(),
             pa.schema(

@@ -12,7 +12,7 @@ from squadledger.reports import queries as reports
 from squadledger.sources import queries as sources
 from tests.awkward_tables import write_awkward_tables
 from tests.compare import assert_matches_sql
-from tests.helpers import plan_of
+from tests.helpers import COSTLY_NODES, plan_of
 from tests.test_results_match_sql import SQL
 
 
@@ -25,7 +25,7 @@ def empty_dir(tmp_path_factory) -> str:
 def test_every_job_stays_in_the_jvm_pairs_by_key_and_bears_empty_tables(spark, empty_dir, name):
     job = table_jobs()[name]
     result = job(spark, empty_dir)
-    assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(result))
+    assert not re.search(COSTLY_NODES, plan_of(result))
     if job in SQL:
         assert_matches_sql(result, SQL[job], empty_dir)
     else:

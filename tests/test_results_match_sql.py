@@ -1,5 +1,7 @@
 """Every job with a fixed result gives what an independent statement gives in DuckDB."""
 
+import re
+
 import pytest
 
 from squadledger.history import duckdb_sql as history_sql
@@ -17,6 +19,7 @@ from squadledger.sources import queries as sources
 from squadledger.streaming import duckdb_sql as streaming_sql
 from squadledger.streaming import queries as streaming
 from tests.compare import assert_matches_sql
+from tests.helpers import COSTLY_NODES, plan_of
 
 SQL = {
     plans.csv_to_store_load: plans_sql.CSV_LOADED_STORE_SQL,
@@ -35,13 +38,15 @@ SQL = {
     plans.continent_reassign: plans_sql.REASSIGNED_STORE_SQL,
     plans.load_rollback: plans_sql.ROLLBACK_EFFECTS_SQL,
     plans.version_retention: plans_sql.RETAINED_STORE_SQL,
+    plans.player_erasure: plans_sql.ROWS_LEFT_AFTER_ERASURE_SQL,
+    plans.store_mirror: plans_sql.MIRROR_CHANGES_SQL,
     sources.csv_scan: sources_sql.CSV_PLAYERS_SQL,
     sources.json_lookup_source: sources_sql.RESPONSE_MAPPINGS_SQL,
     sources.partition_scan_optional: sources_sql.TOUCHED_STORED_ROWS_SQL,
     sources.partitioned_append_sink: sources_sql.ALL_STORED_ROWS_SQL,
     sources.parquet_overwrite_sink: sources_sql.NEWEST_SNAPSHOT_SQL,
     operators.lookup_enrich: operators_sql.FEED_CONTINENTS_SQL,
-    operators.lookup_map_expr: operators_sql.FEED_CONTINENTS_SQL,
+    operators.lookup_map_expr: operators_sql.CONTRACT_STATUS_SQL,
     operators.money_normalize: operators_sql.FEED_AMOUNTS_SQL,
     operators.audit_timestamp: operators_sql.STAMPED_FEED_SQL,
     operators.dedup_ignoring: operators_sql.DISTINCT_RAW_ROWS_SQL,
@@ -60,6 +65,7 @@ SQL = {
     quality.unmatched_nationalities: quality_sql.UNLISTED_NATIONALITIES_SQL,
     quality.club_misspellings: quality_sql.MISSPELT_CLUBS_SQL,
     quality.value_outliers: quality_sql.WRONG_UNIT_VALUES_SQL,
+    quality.store_health: quality_sql.STORE_FINDINGS_SQL,
     history.current_players: history_sql.CURRENT_ROSTER_SQL,
     history.player_history: history_sql.VERSION_HISTORY_SQL,
     history.player_history_update: history_sql.VERSION_HISTORY_SQL,
@@ -88,6 +94,7 @@ SQL = {
 SUMMING = {
     history.feed_store_reconcile,
     history.store_as_of_totals,
+    plans.store_mirror,
     quality.snapshot_drift,
     reports.age_value_curve,
     reports.club_payroll,
@@ -98,9 +105,9 @@ SUMMING = {
     streaming.stream_arrival_counts,
 }
 
-# These also have columns that depend on the order of arrival or on the layout of files.
+# These also have columns that depend on the order of arrival or are numbered freely.
 PARTLY_FIXED = {
-    quality.store_health: (quality_sql.STORE_FINDINGS_SQL, "files", "jobs_due"),
+    history.roster_warehouse: (history_sql.WAREHOUSE_FACTS_SQL, "club_key", "country_key"),
     streaming.stream_deduplicate: (streaming_sql.DISTINCT_SNAPSHOT_ROWS_SQL, "received_at"),
     streaming.stream_incremental_load: (streaming_sql.NEW_VERSIONS_SQL, "club", "updated_at"),
 }
@@ -109,8 +116,10 @@ every_job = pytest.mark.parametrize("job", SQL, ids=lambda job: job.__name__)
 
 
 @every_job
-def test_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), SQL[job], sample_dir, summed=job in SUMMING)
+def test_sample_tables(spark, sample_dir, written_plans, job):
+    result = job(spark, sample_dir)
+    assert_matches_sql(result, SQL[job], sample_dir, summed=job in SUMMING)
+    assert not re.search(COSTLY_NODES, " ".join([*written_plans, plan_of(result)]))
 
 
 @every_job
