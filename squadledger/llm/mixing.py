@@ -84,7 +84,9 @@ def _planned(documents: DataFrame, recipe: MixRecipe, size: Column) -> DataFrame
         key_hash=F.xxhash64(F.lit(recipe.seed), column(recipe.id_column)),
         amount=F.greatest(size, F.lit(0)),
     )
-    ordered = sums.running(_targets(sums.totals(), recipe)).withColumnRenamed("amount", "size")
+    targets = _targets(sums.totals(), recipe)
+    summed = sums.running(lambda ranges: ranges.join(targets, "group"))
+    ordered = summed.withColumnRenamed("amount", "size")
     budget, epoch_size = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
     full_epochs = F.call_function("div", budget, epoch_size)
     in_last_epoch = F.least(F.greatest(budget % epoch_size - F.col("before"), F.lit(0)), "size")

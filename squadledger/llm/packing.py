@@ -89,16 +89,22 @@ def pack_best_fit(
     )
     slots = broadcast_if_small(Measured(pieces.sparkSession.createDataFrame(plan), plan.nbytes))
 
-    rank = F.col("before")
-    takes_slot = (F.col("group") == F.col("slot_length")) & rank.between(
-        F.col("first_rank"), F.col("end_rank") - 1
-    )
-    slot_no, per_sequence = rank - F.col("first_rank"), F.col("per_sequence")
+    def with_runs(ranges: DataFrame) -> DataFrame:
+        start, end = F.col("range_start"), F.col("range_start") + F.col("total")
+        overlaps = (F.col("first_rank") < end) & (start < F.col("end_rank"))
+        joined = ranges.join(slots, (F.col("group") == F.col("slot_length")) & overlaps, "left")
+        runs = F.collect_list(F.struct(*SlotRun._fields))
+        return joined.groupBy(*ranges.columns).agg(runs.alias("runs"))
+
+    rank, run = F.col("before"), F.col("run")
+    own_runs = F.filter("runs", lambda one: rank.between(one["first_rank"], one["end_rank"] - 1))
+    slot_no, per_sequence = rank - run["first_rank"], run["per_sequence"]
     places = {
-        "sequence_id": F.col("first_sequence") + F.call_function("div", slot_no, per_sequence),
-        "offset": F.col("first_offset") + slot_no % per_sequence * F.col("slot_length"),
+        "sequence_id": run["first_sequence"] + F.call_function("div", slot_no, per_sequence),
+        "offset": run["first_offset"] + slot_no % per_sequence * run["slot_length"],
     }
-    return unwrap(ranks.running().join(slots, takes_slot, "left").withColumns(places), *places)
+    ranked = ranks.running(with_runs).withColumn("run", F.get(own_runs, 0))
+    return unwrap(ranked.withColumns(places), *places)
 
 
 def assemble_sequences(packed: DataFrame, id_column: str = "doc_id") -> DataFrame:

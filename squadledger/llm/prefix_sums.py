@@ -1,5 +1,6 @@
 """Running totals within groups of any size, in a random but repeatable order."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,21 +42,18 @@ class PrefixSums:
         """The ``total`` of each ``group``."""
         return self.ranges.groupBy("group").agg(F.sum("total").alias("total"))
 
-    def running(self, per_group: DataFrame | None = None) -> DataFrame:
+    def running(self, describe_ranges: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Each ``row`` with its ``amount`` and the sum of those ``before`` it in its group.
 
-        The columns of ``per_group`` reach the rows through the ranges, so no group is a hot key.
+        ``describe_ranges`` adds columns to the ranges, which then also have their ``range_start``.
+        These reach the rows through the ranges, so no group is a hot key.
         """
-        starts = self.ranges.select(
-            "group", "range", _sum_before("total", ["group"], ["range"]).alias("range_start")
-        )
-        if per_group is not None:
-            starts = starts.join(per_group, "group")
+        starts = self.ranges.withColumn("range_start", _sum_before("total", ["group"], ["range"]))
         within_range = _sum_before("amount", ["group", "range"], ["key", "amount"])
         return (
-            self.rows.join(starts, ["group", "range"])
+            self.rows.join(describe_ranges(starts), ["group", "range"], "left")
             .withColumn("before", F.col("range_start") + within_range)
-            .drop("key", "range", "range_start")
+            .drop("key", "range", "range_start", "total")
         )
 
 
