@@ -41,7 +41,7 @@ class StoreMismatchError(ValueError):
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimiser knows to be empty."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(1).select(*nulls).limit(0)
 
 
 def overwrite(rows: DataFrame, path: str, **options: str) -> DataFrame:
