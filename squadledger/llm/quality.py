@@ -74,7 +74,8 @@ def train_quality_model(
     texts = documents.select(column(text_column).cast("string").alias("text"))
     label_model = _fit_label_model(texts, labellers)
     with released_afterwards():
-        sample = sample_texts(texts.withColumn("stratum", F.lit(0)), sample_size)
+        filled = texts.withColumn("stratum", F.when(F.col("text") != "", "filled"))
+        sample = sample_texts(filled, sample_size)
         spread = sample.repartition(math.ceil(sample_size / _TRAINING_ROWS_PER_TASK))
         weights, intercept = _fit_scorer(_examples(spread, labellers, label_model))
     names = (labeller.name for labeller in labellers)

@@ -71,10 +71,11 @@ def test_odd_rows_are_scored_one_by_one(spark, model):
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(1, REPORT)]])
-def test_tables_with_nothing_to_tell_apart(spark, rows):
+def test_tables_with_nothing_to_tell_apart(spark, written_plans, rows):
     table = documents(spark, rows)
     scored = score_quality(table, train_quality_model(table))
     assert bag(scored, "keep") == Counter(text == REPORT for _, text in rows)
+    assert "NestedLoop" not in " ".join(written_plans)
 
 
 def test_a_sample_is_bounded_per_stratum_and_counts_copies_once(spark):
