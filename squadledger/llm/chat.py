@@ -17,6 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType
 
+from squadledger.operators.joins import join_many_to_one
+from squadledger.runtime.scratch import materialize
+
+TURNS_PER_SEGMENT = 1_000
+
 PART_FIELDS = {
     "type": StringType(),
     "text": StringType(),
@@ -172,7 +177,9 @@ class _Flattener(PartVisitor):
 
 
 def format_chats(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_segment: int = 1_000
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_segment: int = TURNS_PER_SEGMENT,
 ) -> DataFrame:
     """Format a table of ``conv_id``, ``turn``, ``role`` and ``parts``, in one shuffle.
 
@@ -245,6 +252,30 @@ def digest_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     )
 
 
+def audit_chats(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_segment: int = TURNS_PER_SEGMENT,
+) -> DataFrame:
+    """The :func:`digest_chats` of :func:`format_chats`, with the same rows and less shuffling.
+
+    A conversation with no more turns than a segment is formatted and read back by one task, so its
+    text moves once. Only a longer one is spread over tasks and then gathered for its digest.
+    """
+
+    def audit(rows: DataFrame) -> DataFrame:
+        return digest_chats(format_chats(rows, template, turns_per_segment), template)
+
+    # Inside a struct, the null id joins like any other.
+    keyed = turns.select("conv_id", "turn", "role", "parts", F.struct("conv_id").alias("key"))
+    long = materialize(keyed.groupBy("key").count().where(F.col("count") > turns_per_segment))
+    if long.row_count == 0:
+        long.release()
+        return audit(keyed.repartition("conv_id"))
+    marked, is_long = join_many_to_one(keyed, long, ["key"]), F.col("count").isNotNull()
+    return audit(marked.where(~is_long).repartition("conv_id")).union(audit(marked.where(is_long)))
+
+
 def _reference(character: str) -> str:
     return f"&#{ord(character)};"
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadledger.llm.chat import content_part, digest_chats, format_chats
+from squadledger.llm.chat import audit_chats, content_part
 from squadledger.llm.documents import word_count
 from squadledger.llm.exact_dedup import exact_duplicates
 from squadledger.llm.html_text import extract_text
@@ -88,4 +88,4 @@ def packing_layout(documents: DataFrame) -> DataFrame:
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations whose turns are plain ``text``, and digest what reads back."""
     parts = F.array(content_part("text", text=F.col("text")))
-    return digest_chats(format_chats(conversations.withColumn("parts", parts)))
+    return audit_chats(conversations.withColumn("parts", parts))

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from squadledger.llm.chat import PART_FIELDS, ChatTemplate, digest_chats, format_chats
+from squadledger.llm.chat import PART_FIELDS, ChatTemplate, audit_chats, digest_chats, format_chats
 from tests.helpers import bag, largest_task_share, plan_of
 from tests.llm.corpora import documents, records
 
@@ -97,5 +97,25 @@ def test_an_endless_conversation_is_formatted_by_many_tasks(spark):
     assert bag(digest_chats(chats), "n_turns", "loss_sha256") == Counter([(3_000, sha256(trained))])
 
 
+@pytest.mark.usefixtures("either_size")
+def test_an_audit_gives_short_and_long_conversations_their_digests(spark):
+    lengths = {None: 25, 1: 11, 2: 10, 3: 1}
+    rows = [
+        (conv_id, 7 * turn, ("user", "assistant")[turn % 2], said(f"</s>{turn}"))
+        for conv_id, length in lengths.items()
+        for turn in range(length)
+    ]
+    turns = documents(spark, rows, SCHEMA).withColumns({"key": F.lit(1), "count": F.lit(99)})
+    audited = audit_chats(turns, turns_per_segment=10)
+    assert bag(audited, "conv_id", "n_turns") == Counter(lengths.items())
+    assert bag(audited) == bag(digest_chats(format_chats(turns)))
+
+
+def test_an_audit_shuffles_ordinary_conversations_once(spark):
+    turns = documents(spark, [(no % 3, no, "user", said("hello")) for no in range(9)], SCHEMA)
+    assert plan_of(audit_chats(turns)).count("Exchange") == 1
+
+
 def test_an_empty_table_gives_no_conversation(spark):
+    assert bag(audit_chats(documents(spark, [], SCHEMA))) == Counter()
     assert bag(digest_chats(format_chats(documents(spark, [], SCHEMA)))) == Counter()
