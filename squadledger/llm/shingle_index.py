@@ -5,27 +5,31 @@ that the very same sets hold, such as those of a shared passage, become one weig
 set with too little in common with all others together drops out, as most do.
 
 A corpus has about as many postings as words, so they cross the shuffle packed into blocks, one per
-slice of input and shard. The number of shards grows with the corpus, which bounds their size.
+slice of input and shard. The number of shards grows with the corpus, which bounds their size. They
+are indexed in a few passes, so that the executors' disks hold only part of the postings at a time.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from squadledger.llm.overlap_join import SIGNATURE_WORDS, SUBSET_SIZE
+from squadledger.llm.passes import even_shares, in_passes
 from squadledger.llm.shingles import ShingleSet, set_id, shingle_sets
 from squadledger.llm.tasks import ship_library, text_function, text_slices
 from squadledger.llm.words import extend_hashes, offsets_of, run_starts
 from squadledger.runtime.scratch import ScratchTable, materialize
-from squadledger.runtime.session import session_defaults, shuffle_width
+from squadledger.runtime.session import shuffle_width
 
 _POSTINGS_PER_SHARD = 1_500_000
 _SAMPLES_WHEN_HOT = 16
@@ -48,9 +52,6 @@ _REDUCED_SETS = pa.schema(
     }
 )
 
-# The postings are the largest shuffle of a pipeline, and of no use once their result is written.
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 @dataclass(frozen=True)
 class ShingleIndex:
@@ -59,6 +60,7 @@ class ShingleIndex:
     width: int
     threshold: Fraction
     hot_holders: int
+    passes: int
 
     def members(self, rows: DataFrame) -> ScratchTable:
         """The rows with their ``set``, its ``size`` and a ``sample`` of it in place of ``text``."""
@@ -84,7 +86,20 @@ class ShingleIndex:
         spark = rows.sparkSession
         ship_library(spark)
         hot = spark.sparkContext.broadcast(_hot_shingles(members.rows))
-        shards = max(shuffle_width(spark), members.measures["postings"] // _POSTINGS_PER_SHARD)
+        needed_shards = members.measures["postings"] // _POSTINGS_PER_SHARD
+        shards = max(self.passes * shuffle_width(spark), needed_shards)
+        one_pass = partial(self._tokens, rows, hot, shards)
+        tokens = in_passes(spark, even_shares(shards, self.passes), one_pass)
+
+        def regroup(blocks: pa.Table) -> pa.Table:
+            sets = _viable_sets(_summed(_unpack(blocks, fields=5)), self.threshold)
+            return pa.Table.from_pylist(list(sets), _REDUCED_SETS)
+
+        sets = tokens.groupBy("shard").applyInArrow(regroup, from_arrow_schema(_REDUCED_SETS))
+        return materialize(sets)
+
+    def _tokens(self, rows: DataFrame, hot: Broadcast, shards: int, due: range) -> DataFrame:
+        """One pass: the shared tokens of the ``due`` shards, in blocks that are dealt by set."""
 
         def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             posted: set[int] = set()
@@ -92,22 +107,15 @@ class ShingleIndex:
                 for texts in text_slices(batch["text"]):
                     sets = {found.key: found for found in shingle_sets(texts, self.width)}
                     if new_sets := [found for key, found in sets.items() if key not in posted]:
-                        yield _posting_blocks(new_sets, hot.value, shards)
+                        yield _posting_blocks(new_sets, hot.value, shards, due)
                     posted.update(sets)
 
         def invert(blocks: pa.Table) -> pa.Table:
             tokens = _shared_tokens(_unpack(blocks, fields=3), hot.value)
             return pa.table(_pack(tokens, tokens[0] % np.uint64(shards)))
 
-        def regroup(blocks: pa.Table) -> pa.Table:
-            sets = _viable_sets(_summed(_unpack(blocks, fields=5)), self.threshold)
-            return pa.Table.from_pylist(list(sets), _REDUCED_SETS)
-
         postings = rows.select("text").mapInArrow(post, _BLOCKS)
-        tokens = postings.groupBy("shard").applyInArrow(invert, _BLOCKS)
-        sets = tokens.groupBy("shard").applyInArrow(regroup, from_arrow_schema(_REDUCED_SETS))
-        with session_defaults(spark, _DROP_SHUFFLE_FILES):
-            return materialize(sets)
+        return postings.groupBy("shard").applyInArrow(invert, _BLOCKS)
 
 
 def _hot_shingles(members: DataFrame) -> np.ndarray:
@@ -138,14 +146,19 @@ def _unpack(blocks: pa.Table, fields: int) -> np.ndarray:
     return np.hstack([np.frombuffer(part, np.uint64).reshape(fields, -1) for part in contents])
 
 
-def _posting_blocks(sets: list[ShingleSet], hot: np.ndarray, shards: int) -> pa.RecordBatch:
+def _posting_blocks(
+    sets: list[ShingleSet], hot: np.ndarray, shards: int, due: range
+) -> pa.RecordBatch:
     """Records of set key, set size and shingle, dealt by shingle, or also by set if it is hot."""
     sizes = [len(found.shingles) for found in sets]
-    owners = np.array([[found.key for found in sets], sizes], np.uint64).repeat(sizes, axis=1)
     shingles = np.concatenate([found.shingles for found in sets])
+    owners = np.array([[found.key for found in sets], sizes], np.uint64)
+    owner_no = np.arange(len(sets), dtype=np.int32).repeat(sizes)
     routes, is_hot = shingles.copy(), np.isin(shingles, hot)
-    routes[is_hot] = extend_hashes(shingles[is_hot], owners[0, is_hot])
-    return _pack(np.vstack([owners, shingles]), routes % np.uint64(shards))
+    routes[is_hot] = extend_hashes(shingles[is_hot], owners[0, owner_no[is_hot]])
+    routes %= np.uint64(shards)
+    is_due = (due.start <= routes) & (routes < due.stop)
+    return _pack(np.vstack([owners[:, owner_no[is_due]], shingles[is_due]]), routes[is_due])
 
 
 def _shared_tokens(postings: np.ndarray, hot: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from squadledger.llm import jaccard
+from squadledger.llm.documents import identified
 from squadledger.llm.jaccard import (
     JaccardSettings,
     drop_near_duplicates,
@@ -19,7 +20,7 @@ from squadledger.llm.jaccard import (
 from squadledger.llm.overlap_join import cheapest_boundary
 from squadledger.llm.shingles import shingle_sets
 from tests.helpers import bag
-from tests.llm.corpora import documents, edited, prose
+from tests.llm.corpora import documents, edited, prose, records
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -154,3 +155,14 @@ def test_the_boundary_falls_where_subsets_stop_being_cheaper_than_scans():
 def test_a_threshold_of_zero_is_refused():
     with pytest.raises(ValueError, match="threshold"):
         JaccardSettings(threshold=0)
+
+
+def test_the_index_is_the_same_for_any_number_of_passes(spark, texts):
+    rows = identified(documents(spark, enumerate(texts)), "doc_id", "text")
+    single, split = (JaccardSettings(hot_list=16, index_passes=count).index for count in (1, 3))
+    members = single.members(rows)
+    in_one, in_three = (
+        {found["set"]: found for found in records(index.reduced_sets(rows, members).rows)}
+        for index in (single, split)
+    )
+    assert in_one and in_one == in_three
