@@ -54,6 +54,10 @@ class CrossPolytopeTables:
         """The number of cells in each table. Cells are numbered through all tables."""
         return math.prod(2 * count for count in self.axes)
 
+    def only(self, numbers: range) -> "CrossPolytopeTables":
+        """Some of the tables, with their cells numbered from 0 again."""
+        return CrossPolytopeTables(self.signs[..., numbers], self.axes)
+
     def nearest_cells(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """For each vector and table its own cell, then those likeliest to hold its neighbours.
 

@@ -5,14 +5,15 @@ found there are ranked by their exact distance. How many cells it takes depends
 number is set by measuring recall against brute force for a bounded sample of the queries.
 
 Cells are dealt into shards, where rows and probes meet. A shard with too many of either is cut
-into a grid of tiles, so that no task holds more than a fixed number of vectors.
+into a grid of tiles, so that no task holds more than a fixed number of vectors. A row is shuffled
+once per table, so the tables are probed a few at a time.
 """
 
 import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from squadledger.functions.columns import column
 from squadledger.llm.cross_polytope import CrossPolytopeTables
+from squadledger.llm.passes import even_shares, in_passes
 from squadledger.llm.tasks import ship_library
 from squadledger.llm.words import run_starts
 from squadledger.operators.joins import join_many_to_one
@@ -39,7 +41,8 @@ class SearchSettings:
 
     Queries probe enough cells for ``sample_queries`` of them to find the share ``recall`` of their
     true neighbours, unless ``probes`` fixes the number per table. A tile holds up to about
-    ``tile_rows`` rows and as many queries.
+    ``tile_rows`` rows and as many queries. More ``passes`` over the tables need less disk, and give
+    the same result.
     """
 
     tables: int = 8
@@ -48,8 +51,13 @@ class SearchSettings:
     sample_queries: int = 256
     probes: int | None = None
     tile_rows: int = 16_384
+    passes: int = 4
     seed: int = 0
 
+    def __post_init__(self):
+        if min(self.tables, self.rows_per_cell, self.tile_rows, self.passes) < 1:
+            raise ValueError("tables, rows per cell, rows per tile and passes must be positive")
+
 
 def nearest_neighbours(
     vectors: DataFrame,
@@ -127,7 +135,9 @@ class _Index:
                 yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, cells))
 
         schema = f"{corpus.rows.schema.toDDL()}, cells array<bigint>"
-        return cls(materialize(corpus.rows.mapInArrow(file, schema)), tables, k, settings)
+        filed = materialize(corpus.rows.mapInArrow(file, schema))
+        corpus.release()
+        return cls(filed, tables, k, settings)
 
     def probes_for_recall(self, queries: DataFrame) -> int:
         """The fewest probes per table with which the sampled queries reach the wanted recall."""
@@ -152,7 +162,12 @@ class _Index:
 
     def probe(self, queries: DataFrame, probes: int) -> DataFrame:
         """The ``k`` nearest rows in each query's most promising cells, with their ``rank``."""
-        tables, k, tile_rows = self.tables, self.k, self.settings.tile_rows
+        shares = even_shares(self.tables.table_count, self.settings.passes)
+        one_pass = partial(self._probe_tables, queries, probes)
+        return _nearest_distinct(in_passes(queries.sparkSession, shares, one_pass), self.k)
+
+    def _probe_tables(self, queries: DataFrame, probes: int, numbers: range) -> DataFrame:
+        tables, k, tile_rows = self.tables.only(numbers), self.k, self.settings.tile_rows
         shards = 1 + 2 * self.filed.row_count * tables.table_count // tile_rows
 
         def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,16 +178,17 @@ class _Index:
         def rerank(tile: pa.Table) -> pa.Table:
             return _nearest_in_tile(tile, k)
 
-        entries = self.filed.rows.select("id", "vector", F.explode("cells").alias("cell")).select(
-            "id", "vector", F.array("cell").alias("cells"), (F.col("cell") % shards).alias("shard")
+        filed_in = F.explode(F.slice("cells", numbers.start + 1, len(numbers))).alias("filed_in")
+        cell = F.col("filed_in") - numbers.start * tables.cells_per_table
+        entries = self.filed.rows.select("id", "vector", filed_in).select(
+            "id", "vector", F.array(cell).alias("cells"), (cell % shards).alias("shard")
         )
         visits = queries.mapInArrow(
             send, f"{queries.schema.toDDL()}, cells array<bigint>, shard bigint"
         )
         tiles = _tiled(entries, materialize(visits).rows, tile_rows)
         found = tiles.groupBy("shard", "row_slice", "query_slice").applyInArrow(rerank, _FOUND)
-        once = found.groupBy("query_id", "id").agg(F.min("score").alias("score"))
-        return _nearest(once, k)
+        return _nearest_distinct(found, k)
 
     def _cells_of_true_neighbours(
         self, ids: np.ndarray, vectors: np.ndarray
@@ -208,6 +224,10 @@ def _nearest(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def _nearest_distinct(found: DataFrame, k: int) -> DataFrame:
+    return _nearest(found.groupBy("query_id", "id").agg(F.min("score").alias("score")), k)
+
+
 def _tiled(entries: DataFrame, visits: DataFrame, tile_rows: int) -> DataFrame:
     """Both sides in one table, where each entry and visit of a shard share exactly one tile."""
     is_query = F.col("is_query")

@@ -67,6 +67,14 @@ def test_crowded_cells_are_cut_into_tiles_without_losing_a_row(spark):
     assert search(spark, vectors, everywhere) == brute_force(vectors)
 
 
+def test_the_number_of_passes_does_not_change_what_is_found(spark):
+    vectors = np.random.default_rng(5).normal(size=(1_500, 24))
+    in_one, in_two = (
+        search(spark, vectors, SearchSettings(tables=3, probes=2, passes=count)) for count in (1, 2)
+    )
+    assert in_one == in_two != brute_force(vectors)
+
+
 def test_a_query_that_meets_too_few_rows_probes_further(spark):
     vectors = np.random.default_rng(4).normal(size=(120, 8))
     found = search(spark, vectors, SearchSettings(tables=1, rows_per_cell=2, probes=1))
