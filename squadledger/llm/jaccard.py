@@ -28,7 +28,8 @@ class JaccardSettings:
     The other settings only steer the work. ``boundary`` is the longest prefix of a light set, by
     default chosen by cost. A list of ``crowded_list`` sets is first tried against its most typical
     set, and one of about ``hot_list`` sets is not gathered in one place. Each of ``index_passes``
-    reads the texts and indexes its share of the shingles, so more passes need less disk.
+    reads the texts and indexes its share of the shingles, so more passes need less disk. Postings
+    for more than ``fan_out`` shards travel through relays.
     """
 
     threshold: float = 0.75
@@ -37,18 +38,21 @@ class JaccardSettings:
     crowded_list: int = 16
     hot_list: int = 100_000
     index_passes: int = 2
+    fan_out: int = 4_096
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and self.shingle_words >= 1):
             raise ValueError("the threshold must lie in (0, 1] and shingles need a word")
-        if self.index_passes < 1:
-            raise ValueError("the index needs at least one pass")
+        if self.index_passes < 1 or self.fan_out < 2:
+            raise ValueError("the index needs at least one pass and a fan-out of two")
 
     @property
     def index(self) -> ShingleIndex:
         """The index for these settings, which holds the threshold as an exact fraction."""
         threshold = Fraction(self.threshold).limit_denominator(10_000)
-        return ShingleIndex(self.shingle_words, threshold, self.hot_list, self.index_passes)
+        return ShingleIndex(
+            self.shingle_words, threshold, self.hot_list, self.index_passes, self.fan_out
+        )
 
 
 @dataclass(frozen=True)

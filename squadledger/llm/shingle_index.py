@@ -4,8 +4,8 @@ A shingle that only one set holds cannot be part of an overlap, so it is merely
 that the very same sets hold, such as those of a shared passage, become one weighted *token*. A
 set with too little in common with all others together drops out, as most do.
 
-A corpus has about as many postings as words, so they cross the shuffle packed into blocks, one per
-slice of input and shard. The number of shards grows with the corpus, which bounds their size. They
+A corpus has about as many postings as words, so they cross the shuffle packed into blocks
+(:mod:`block_shuffle`). The number of shards grows with the corpus, which bounds their size. They
 are indexed in a few passes, so that the executors' disks hold only part of the postings at a time.
 """
 
@@ -17,12 +17,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from squadledger.llm.block_shuffle import BLOCKS, BlockShuffle
 from squadledger.llm.overlap_join import SIGNATURE_WORDS, SUBSET_SIZE
 from squadledger.llm.passes import even_shares, in_passes
 from squadledger.llm.shingles import ShingleSet, set_id, shingle_sets
@@ -37,7 +37,6 @@ _SAMPLES_WHEN_HOT = 16
 _MAX_HOT_SHINGLES = 2**20
 _HOT_HOLDERS = 2**40
 
-_BLOCKS = "shard bigint, block binary"
 _REDUCED_SETS = pa.schema(
     {
         "set": pa.binary(),
@@ -61,6 +60,7 @@ class ShingleIndex:
     threshold: Fraction
     hot_holders: int
     passes: int
+    fan_out: int
 
     def members(self, rows: DataFrame) -> ScratchTable:
         """The rows with their ``set``, its ``size`` and a ``sample`` of it in place of ``text``."""
@@ -88,34 +88,40 @@ class ShingleIndex:
         hot = spark.sparkContext.broadcast(_hot_shingles(members.rows))
         needed_shards = members.measures["postings"] // _POSTINGS_PER_SHARD
         shards = max(self.passes * shuffle_width(spark), needed_shards)
-        one_pass = partial(self._tokens, rows, hot, shards)
+        by_set = BlockShuffle(5, lambda tokens: tokens[0] % shards, range(shards), self.fan_out)
+        one_pass = partial(self._tokens, rows, hot, by_set)
         tokens = in_passes(spark, even_shares(shards, self.passes), one_pass)
 
-        def regroup(blocks: pa.Table) -> pa.Table:
-            sets = _viable_sets(_summed(_unpack(blocks, fields=5)), self.threshold)
+        def regroup(records: np.ndarray, shard: int) -> pa.Table:
+            sets = _viable_sets(_summed(records), self.threshold)
             return pa.Table.from_pylist(list(sets), _REDUCED_SETS)
 
-        sets = tokens.groupBy("shard").applyInArrow(regroup, from_arrow_schema(_REDUCED_SETS))
-        return materialize(sets)
+        return materialize(by_set.receive(tokens, regroup, from_arrow_schema(_REDUCED_SETS)))
 
-    def _tokens(self, rows: DataFrame, hot: Broadcast, shards: int, due: range) -> DataFrame:
+    def _tokens(
+        self, rows: DataFrame, hot: Broadcast, by_set: BlockShuffle, due: range
+    ) -> DataFrame:
         """One pass: the shared tokens of the ``due`` shards, in blocks that are dealt by set."""
 
+        def route(postings: np.ndarray) -> np.ndarray:
+            return _salted_shingles(postings, hot.value) % len(by_set.shards)
+
+        by_shingle = BlockShuffle(3, route, due, self.fan_out)
+
         def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             posted: set[int] = set()
+            task = TaskContext.get().partitionId()
             for batch in batches:
                 for texts in text_slices(batch["text"]):
                     sets = {found.key: found for found in shingle_sets(texts, self.width)}
                     if new_sets := [found for key, found in sets.items() if key not in posted]:
-                        yield _posting_blocks(new_sets, hot.value, shards, due)
+                        yield from by_shingle.send(_postings(new_sets), task).to_batches()
                     posted.update(sets)
 
-        def invert(blocks: pa.Table) -> pa.Table:
-            tokens = _shared_tokens(_unpack(blocks, fields=3), hot.value)
-            return pa.table(_pack(tokens, tokens[0] % np.uint64(shards)))
+        def invert(postings: np.ndarray, shard: int) -> pa.Table:
+            return by_set.send(_shared_tokens(postings, hot.value), due[shard])
 
-        postings = rows.select("text").mapInArrow(post, _BLOCKS)
-        return postings.groupBy("shard").applyInArrow(invert, _BLOCKS)
+        return by_shingle.receive(rows.select("text").mapInArrow(post, BLOCKS), invert, BLOCKS)
 
 
 def _hot_shingles(members: DataFrame) -> np.ndarray:
@@ -125,40 +131,21 @@ def _hot_shingles(members: DataFrame) -> np.ndarray:
     return np.array([row.shingle for row in hottest.collect()], np.int64).view(np.uint64)
 
 
-def _pack(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """One compressed block per shard, from a matrix with a column for each record."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    records, shards = records.take(order, axis=1), shards[order]
-    starts = run_starts(shards)
-    compressor = zstandard.ZstdCompressor(level=1)
-    blocks = [
-        compressor.compress(records[:, start:end].tobytes())
-        for start, end in pairwise([*starts, len(shards)])
-    ]
-    return pa.record_batch(
-        {"shard": shards[starts].astype(np.int64), "block": pa.array(blocks, pa.binary())}
-    )
-
-
-def _unpack(blocks: pa.Table, fields: int) -> np.ndarray:
-    decompressor = zstandard.ZstdDecompressor()
-    contents = (decompressor.decompress(block.as_py()) for block in blocks["block"])
-    return np.hstack([np.frombuffer(part, np.uint64).reshape(fields, -1) for part in contents])
-
-
-def _posting_blocks(
-    sets: list[ShingleSet], hot: np.ndarray, shards: int, due: range
-) -> pa.RecordBatch:
-    """Records of set key, set size and shingle, dealt by shingle, or also by set if it is hot."""
+def _postings(sets: list[ShingleSet]) -> np.ndarray:
+    """Records of set key, set size and shingle."""
     sizes = [len(found.shingles) for found in sets]
-    shingles = np.concatenate([found.shingles for found in sets])
-    owners = np.array([[found.key for found in sets], sizes], np.uint64)
-    owner_no = np.arange(len(sets), dtype=np.int32).repeat(sizes)
-    routes, is_hot = shingles.copy(), np.isin(shingles, hot)
-    routes[is_hot] = extend_hashes(shingles[is_hot], owners[0, owner_no[is_hot]])
-    routes %= np.uint64(shards)
-    is_due = (due.start <= routes) & (routes < due.stop)
-    return _pack(np.vstack([owners[:, owner_no[is_due]], shingles[is_due]]), routes[is_due])
+    owners = np.array([[found.key for found in sets], sizes, [0] * len(sets)], np.uint64)
+    postings = owners.repeat(sizes, axis=1)
+    np.concatenate([found.shingles for found in sets], out=postings[2])
+    return postings
+
+
+def _salted_shingles(postings: np.ndarray, hot: np.ndarray) -> np.ndarray:
+    """What postings are dealt by: their shingle, and also their set if the shingle is hot."""
+    keys, _, shingles = postings
+    salted, is_hot = shingles.copy(), np.isin(shingles, hot)
+    salted[is_hot] = extend_hashes(shingles[is_hot], keys[is_hot])
+    return salted
 
 
 def _shared_tokens(postings: np.ndarray, hot: np.ndarray) -> np.ndarray:

@@ -157,9 +157,10 @@ def test_a_threshold_of_zero_is_refused():
         JaccardSettings(threshold=0)
 
 
-def test_the_index_is_the_same_for_any_number_of_passes(spark, texts):
+def test_the_index_is_the_same_for_any_number_of_passes_and_relays(spark, texts):
     rows = identified(documents(spark, enumerate(texts)), "doc_id", "text")
-    single, split = (JaccardSettings(hot_list=16, index_passes=count).index for count in (1, 3))
+    single = JaccardSettings(hot_list=16, index_passes=1).index
+    split = JaccardSettings(hot_list=16, index_passes=3, fan_out=3).index
     members = single.members(rows)
     in_one, in_three = (
         {found["set"]: found for found in records(index.reduced_sets(rows, members).rows)}
