@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -43,8 +44,13 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="squadledger-"))
-    return context.getCheckpointDir()
+    return f"file:{_process_folder().name}"
+
+
+@cache
+def _process_folder() -> tempfile.TemporaryDirectory:
+    """A temporary folder that is removed when the program ends."""
+    return tempfile.TemporaryDirectory(prefix="squadledger-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:

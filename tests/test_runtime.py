@@ -40,6 +40,16 @@ def test_a_cluster_gets_no_folder_on_one_of_its_machines():
         shared_folder(cluster)
 
 
+def test_one_machine_gets_a_folder_without_a_change_to_its_context():
+    machine = Mock()
+    machine.conf.get.return_value = machine.sparkContext.getCheckpointDir.return_value = None
+    machine.sparkContext.master = "local[2]"
+    folder = shared_folder(machine)
+    assert Path(folder.removeprefix("file:")).is_dir()
+    assert shared_folder(machine) == folder
+    machine.sparkContext.setCheckpointDir.assert_not_called()
+
+
 def test_an_existing_folder_cannot_be_claimed(spark, tmp_path):
     with pytest.raises(FileExistsError):
         FileSystem(spark, str(tmp_path)).new_folder(str(tmp_path))
