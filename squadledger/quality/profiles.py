@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from squadledger.functions.csv_text import is_blank
 from squadledger.functions.money import parse_money
 from squadledger.functions.utc import MICROS_PER_SECOND, floor_divide, micros_after
+from squadledger.operators.counts import text_counts
 from squadledger.operators.quantiles import nearest_rank, rank_histogram
 from squadledger.players import LATE_AFTER_SECONDS, MONEY_COLUMNS, PLAYER_COLUMNS
 
@@ -13,7 +14,7 @@ from squadledger.players import LATE_AFTER_SECONDS, MONEY_COLUMNS, PLAYER_COLUMN
 def profile_columns(feed: DataFrame) -> DataFrame:
     """Nulls, blanks, distinct values, greatest length and top value per snapshot and column."""
     text, count = F.col("text"), F.col("count")
-    texts = _text_counts(feed, PLAYER_COLUMNS)
+    texts = text_counts(feed, "snapshot_date", PLAYER_COLUMNS)
     return texts.groupBy("snapshot_date", "column_name").agg(
         F.sum(count).alias("row_count"),
         F.sum(F.when(text.isNull(), count).otherwise(0)).alias("null_count"),
@@ -38,7 +39,8 @@ def audit_money(feed: DataFrame) -> DataFrame:
         .when(text.endswith("K"), "thousands")
         .otherwise("plain")
     )
-    spellings = _text_counts(feed, MONEY_COLUMNS).withColumn("amount", parse_money(text))
+    texts = text_counts(feed, "snapshot_date", MONEY_COLUMNS)
+    spellings = texts.withColumn("amount", parse_money(text))
     return spellings.groupBy("snapshot_date", "column_name", money_form.alias("money_form")).agg(
         F.sum("count").alias("row_count"),
         F.count(text).alias("spellings"),
@@ -78,13 +80,6 @@ def delivery_report(feed: DataFrame) -> DataFrame:
     )
 
 
-def _text_counts(feed: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    """How often each snapshot has each value, as text, in each of the named columns."""
-    texts = feed.select("snapshot_date", *(F.col(name).cast("string") for name in names))
-    cells = texts.unpivot("snapshot_date", list(names), "column_name", "text")
-    return cells.groupBy("snapshot_date", "column_name", "text").count()
-
-
 def _most_frequent_text() -> Column:
     """Aggregate over counted texts; ties go to the smallest text."""
     ranking = F.struct((-F.col("count")).alias("rarity"), "text")
