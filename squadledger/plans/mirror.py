@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from squadledger.functions.columns import column, columns, names_except
+from squadledger.functions.columns import column, columns
+from squadledger.functions.row_keys import compact_key
 from squadledger.operators.partitions import collect_report, partition_totals
 from squadledger.runtime.scratch import materialize
 from squadledger.sources.run_log import run_name
@@ -43,13 +44,19 @@ def sync_mirror(store: ParquetStore, root: str, schema: StructType | None = None
     everything = wanted()
     with mirror.log.running(run_name("mirror", datetime.now(UTC))):
         held = mirror.read(mirror.schema() or everything.schema)
-        changes = materialize(_differences(everything, held, store.partition_column)).rows
+        mirrored = mirror.partitions()
+        compared = _balances(wanted(mirrored), held, store.partition_column)
+        # Partitions that are new to the mirror have nothing to be compared with.
+        new = wanted(store.partitions() - mirrored).withColumn("_lacking", F.lit(1))
+        balances = compared.union(new.select(*columns(compared.columns)))
+        changes = materialize(_differences(balances, store.partition_column)).rows
         is_retyped = set(held.dtypes) != set(everything.dtypes)
         changed = changes.where(_differs() | is_retyped)
         stale = set(partition_totals(changed, store.partition_column))
-        mirror.replace(wanted(stale), stale)
-        left = _differences(everything, mirror.read(everything.schema), store.partition_column)
-        if unequal := collect_report(left.where(_differs())):
+        # No rebalancing: the store's files are divided by partition already.
+        mirror.replace(wanted(stale), stale, None, False)
+        left = _balances(everything, mirror.read(everything.schema), store.partition_column)
+        if unequal := collect_report(_differences(left, store.partition_column).where(_differs())):
             raise StoreMismatchError(f"{mirror.root} still differs from {store.root}: {unequal}")
     logger.info("rewrote %s in %s", stale, mirror.root)
     return changes
@@ -59,14 +66,20 @@ def _differs() -> Column:
     return F.col("rows_added") + F.col("rows_removed") > 0
 
 
-def _differences(wanted: DataFrame, held: DataFrame, partition_column: str) -> DataFrame:
-    """Copies collapse before the shuffle, which is by whole rows and so spreads evenly."""
+def _balances(wanted: DataFrame, held: DataFrame, partition_column: str) -> DataFrame:
+    """The partition of each distinct row, and how many more copies are wanted than held.
+
+    Copies collapse before the shuffle, which is by whole rows and so spreads evenly.
+    """
     both = wanted.withColumn("_lacking", F.lit(1)).unionByName(
         held.withColumn("_lacking", F.lit(-1)), allowMissingColumns=True
     )
-    balances = both.groupBy(*columns(names_except(both, ["_lacking"]))).agg(
-        F.sum("_lacking").alias("_lacking")
-    )
+    key = compact_key(both.drop(partition_column, "_lacking").schema)
+    balances = both.groupBy(column(partition_column), *key).agg(F.sum("_lacking").alias("_lacking"))
+    return balances.select(column(partition_column), "_lacking")
+
+
+def _differences(balances: DataFrame, partition_column: str) -> DataFrame:
     return balances.groupBy(column(partition_column)).agg(
         F.sum(F.greatest("_lacking", F.lit(0))).alias("rows_added"),
         F.sum(F.greatest(-F.col("_lacking"), F.lit(0))).alias("rows_removed"),

@@ -1,5 +1,6 @@
 """Erasing players, mirroring a store and publishing a warehouse, also after a stop."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -74,6 +75,26 @@ def test_a_mirror_that_still_differs_is_an_error(spark, store, tmp_path, monkeyp
         sync_mirror(store, str(tmp_path / "mirror"))
 
 
+def test_a_first_mirror_is_counted_and_written_without_shuffling_rows(
+    spark, store, tmp_path, written_plans
+):
+    store.append(stored(spark, {}, {}, {"continent": None}))
+    written_plans.clear()
+    changes = sync_mirror(store, str(tmp_path / "mirror"))
+    assert set(bag(changes)) == {("Europe", 2, 0), (None, 1, 0)}
+    keys = re.findall(r"hashpartitioning\((.*)#\d+, \d+\)", "\n".join(written_plans))
+    assert keys == ["continent"]
+
+
+def test_a_mirror_tells_new_continents_from_changed_ones(spark, store, tmp_path):
+    store.append(stored(spark, {}, {"club": None}, {"continent": None}))
+    sync_mirror(store, str(tmp_path / "mirror"))
+    rows = stored(spark, {}, {"club": ""}, *[{"continent": "A/B"}] * 2)
+    store.replace(rows, ["Europe", "A/B"])
+    changes = sync_mirror(store, str(tmp_path / "mirror"))
+    assert set(bag(changes)) == {("Europe", 1, 1), ("A/B", 2, 0), (None, 0, 0)}
+
+
 def test_warehouse_keys_are_one_per_member_and_never_change(spark, root):
     warehouse, december, january = Warehouse(spark, root), date(2024, 12, 1), date(2025, 1, 1)
 
