Prepare a batch once for several loads

Symptom: incremental_load_idempotent read, cleaned and deduplicated the same feed once for each of its two loads.
Evidence: On ten times sf0.1, its two costliest stages were the same scan of 2,519,594 feed rows, each with a 141 MB shuffle.
Fix: load also takes a prepared_batch, which both loads now share; the second still compares it with what the first one wrote.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1021 -> 919 s, shuffle 7.67 -> 6.08 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 3.84 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4261 -> 3438 s, shuffle 47.07 -> 37.12 GB, spill 1.98 -> 1.43 GB, read 30.09 -> 23.39 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1126 -> 1068 s, shuffle 9.47 -> 7.78 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 5.23 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -10,7 +10,7 @@ own partial output from earlier data, and adds exactly the rows that are still m
 
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime
 
@@ -67,6 +67,7 @@ class Batch:
     """Distinct rows that are ready to store, with what was counted while preparing them."""
 
     rows: DataFrame
+    spec: LoadSpec
     partitions: set[Partition]
     rows_read: int
     rows_deduplicated: int
@@ -169,13 +170,19 @@ class PendingLoad:
 
 
 def load(
-    rows: DataFrame, lookup: DataFrame, root: str, spec: LoadSpec, at: datetime | None = None
+    rows: DataFrame | Batch,
+    lookup: DataFrame | None,
+    root: str,
+    spec: LoadSpec,
+    at: datetime | None = None,
 ) -> LoadReport:
     """Clean ``rows`` and append those that are new to the store at ``root``, stamped ``at``.
 
     Batch and time identify a load: running it again with both completes it and adds nothing
     twice, and after a rollback it loads the batch anew. Without a time the load is stamped now,
     unless the last load of this very batch stopped midway, in which case that load is completed.
+
+    A :func:`prepared_batch` is clean already and takes no ``lookup``.
     """
     with released_afterwards(), begin_load(rows, lookup, root, spec, at) as pending:
         return pending.commit()
@@ -183,11 +190,21 @@ def load(
 
 @contextmanager
 def begin_load(
-    rows: DataFrame, lookup: DataFrame, root: str, spec: LoadSpec, at: datetime | None = None
+    rows: DataFrame | Batch,
+    lookup: DataFrame | None,
+    root: str,
+    spec: LoadSpec,
+    at: datetime | None = None,
 ) -> Iterator[PendingLoad]:
     """Do all of :func:`load` that can fail on bad input, and leave the write to the caller."""
-    store = ParquetStore(rows.sparkSession, root, spec.partition_column)
-    with open_batch(clean(rows.drop(spec.stamp_column), lookup, spec), spec) as batch:
+    if isinstance(rows, Batch):
+        if lookup is not None or rows.spec != spec:
+            raise ValueError("a prepared batch keeps the lookup and spec that it was prepared with")
+        spark, preparing = rows.rows.sparkSession, nullcontext(rows)
+    else:
+        spark, preparing = rows.sparkSession, prepared_batch(rows, lookup, spec)
+    store = ParquetStore(spark, root, spec.partition_column)
+    with preparing as batch:
         kind = f"load-{batch.digest}"
         if at is None:
             stopped = store.log.stopped_run(f"*{kind}")
@@ -196,6 +213,13 @@ def begin_load(
         yield PendingLoad(store, stamped, spec, valid_run(store, run_name(kind, as_utc(at))))
 
 
+def prepared_batch(
+    rows: DataFrame, lookup: DataFrame, spec: LoadSpec
+) -> AbstractContextManager[Batch]:
+    """Read, clean and deduplicate ``rows`` once, for any number of loads inside the block."""
+    return open_batch(clean(rows.drop(spec.stamp_column), lookup, spec), spec)
+
+
 @contextmanager
 def open_batch(cleaned: DataFrame, spec: LoadSpec) -> Iterator[Batch]:
     """Deduplicate and count cleaned rows in one job, and hold them inside the block."""
@@ -211,6 +235,7 @@ def open_batch(cleaned: DataFrame, spec: LoadSpec) -> Iterator[Batch]:
         )
         yield Batch(
             rows=distinct.where(~F.col(_DROPPED)).drop(_DROPPED, _COPIES),
+            spec=spec,
             partitions={name for name, total in totals.items() if total.row_count > total.dropped},
             rows_read=sum(total.copies for total in totals.values()),
             rows_deduplicated=sum(total.row_count for total in totals.values()),

@@ -12,7 +12,7 @@ from squadledger.history.versions import newest_stored_rows
 from squadledger.plans.backfill import backfill
 from squadledger.plans.csv_load import load_csv
 from squadledger.plans.erasure import erase_players
-from squadledger.plans.load import load
+from squadledger.plans.load import load, prepared_batch
 from squadledger.plans.maintenance import (
     archive_old_versions,
     compact,
@@ -28,6 +28,7 @@ from squadledger.plans.upsert import upsert_players
 from squadledger.plans.validation import load_validated, replay_quarantine, with_reasons
 from squadledger.plans.working_copies import delivery_of, new_location, new_store, store_holding
 from squadledger.players import STORE_SCHEMA
+from squadledger.runtime.scratch import released_afterwards
 from squadledger.sources.tables import Tables
 
 # A fixed load time makes the results repeatable.
@@ -100,8 +101,10 @@ def incremental_load_idempotent(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The store after the rerunnable load has had the same feed on two successive days."""
     tables = Tables(spark, sf_dir)
     store = store_holding(tables.stored)
-    for at in (LOAD_TIME, NEXT_DAY):
-        load(tables.players, tables.mapping, store.root, RERUNNABLE_PLAYER_LOAD, at)
+    spec = RERUNNABLE_PLAYER_LOAD
+    with released_afterwards(), prepared_batch(tables.players, tables.mapping, spec) as batch:
+        for at in (LOAD_TIME, NEXT_DAY):
+            load(batch, None, store.root, spec, at)
     return store.read(STORE_SCHEMA)
 
 

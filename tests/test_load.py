@@ -4,6 +4,7 @@ import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,8 +14,9 @@ from squadledger.functions.money import MoneyFormat
 from squadledger.history.store_audit import store_growth
 from squadledger.operators import changes
 from squadledger.plans.backfill import backfill
-from squadledger.plans.load import PendingLoad, half_stored_loads, load
+from squadledger.plans.load import PendingLoad, half_stored_loads, load, open_batch, prepared_batch
 from squadledger.plans.prepare import preview_counts
+from squadledger.plans.queries import incremental_load_idempotent
 from squadledger.plans.spec import PLAYER_LOAD, RERUNNABLE_PLAYER_LOAD, LoadSpec
 from squadledger.players import PLAYER_COLUMNS, STORE_SCHEMA
 from squadledger.sources.store import ParquetStore, StoreMismatchError
@@ -64,6 +66,34 @@ def test_rows_appended_by_successive_loads(spark, store, sequence, rerunnable):
     assert store.read(STORE_SCHEMA).count() == sum(appended)
 
 
+def test_a_feed_that_is_loaded_twice_is_prepared_once(spark, awkward_dir, written_plans):
+    with patch("squadledger.plans.load.open_batch", wraps=open_batch) as preparations:
+        incremental_load_idempotent(spark, awkward_dir)
+    assert preparations.call_count == 1
+    assert sum("LeftAnti" in plan for plan in written_plans) == 2
+
+
+@pytest.mark.parametrize("spec", [PLAYER_LOAD, RERUNNABLE_PLAYER_LOAD], ids=["plain", "rerunnable"])
+def test_a_prepared_batch_loads_like_its_rows_without_reading_them(spark, store, tmp_path, spec):
+    odd = [dict.fromkeys(PLAYER_COLUMNS), {"nationality": "Atlantis"}, {"nationality": "Blank"}]
+    source, lookup = str(tmp_path / "source"), mapping(spark, Blank="")
+    players(spark, *(TRICKY + odd) * 2).write.parquet(source)
+    rows, times = spark.read.parquet(source), (day(1), day(2))
+    separate = ParquetStore(spark, str(tmp_path / "separate"), "continent")
+    expected = [load(rows, lookup, separate.root, spec, at) for at in times]
+    with prepared_batch(rows, lookup, spec) as batch, unreadable(source):
+        assert [load(batch, None, store.root, spec, at) for at in times] == expected
+    assert bag(store.read()) == bag(separate.read())
+
+
+def test_a_prepared_batch_refuses_another_lookup_or_spec(spark, root):
+    with prepared_batch(players(spark), mapping(spark), PLAYER_LOAD) as batch:
+        for lookup, spec in ((mapping(spark), PLAYER_LOAD), (None, RERUNNABLE_PLAYER_LOAD)):
+            with pytest.raises(ValueError, match="prepared with"):
+                load(batch, lookup, root, spec)
+        assert load(batch, None, root, PLAYER_LOAD).rows_appended == 0
+
+
 def test_a_remapped_country_is_stored_under_both_continents(spark, store):
     for lookup in (mapping(spark), mapping(spark, Portugal="Iberia")):
         load(players(spark, {}), lookup, store.root, PLAYER_LOAD)
