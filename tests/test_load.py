@@ -29,6 +29,7 @@ from tests.helpers import (
     feed,
     frame,
     mapping,
+    plan_of,
     players,
     stopping_appends,
     stored,
@@ -172,6 +173,25 @@ def test_a_restart_ends_with_the_store_of_an_uninterrupted_load(spark, store, pu
     assert set(growth) == {("Europe", 2, 3, 5, 2), ("Unknown", 0, 1, 1, 0)}
 
 
+def test_a_restart_counts_the_stored_rows_without_scanning_them(spark, store, monkeypatch):
+    store.append(stored(spark, {}, {}, {"age": None}))
+    batch = players(spark, *TRICKY * 2)
+    with stopping_appends("club = 'A' AND continent = 'Europe'"):
+        load(batch, mapping(spark), store.root, PLAYER_LOAD, day(2))
+
+    plans, take = [], type(batch).take
+
+    def record_and_take(rows, number):
+        plans.append(plan_of(rows))
+        return take(rows, number)
+
+    monkeypatch.setattr(type(batch), "take", record_and_take)
+    report = load(batch, mapping(spark), store.root, PLAYER_LOAD)
+    assert (report.existing, report.appended) == ({"Europe": 3}, {"Europe": 3, "Unknown": 1})
+    scans = [line for plan in plans for line in plan.splitlines() if "Scan parquet" in line]
+    assert scans and all("PushedAggregation: [COUNT(*)]" in scan for scan in scans)
+
+
 def test_what_a_killed_job_left_uncommitted_is_neither_read_nor_published(spark, store, tmp_path):
     stored(spark, {}).write.partitionBy("continent").parquet(str(tmp_path / "task"))
     leftover = Path(store.root, "_temporary/0/task_202501010000_0001_m_000000")
