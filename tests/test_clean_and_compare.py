@@ -53,6 +53,12 @@ def test_whether_null_equals_null_is_a_setting(spark, null_safe, repeated):
     assert bag(unseen) == dict.fromkeys(changed + repeated, 1)
 
 
+def test_copies_that_are_not_collapsed_change_no_result(spark):
+    existing = frame(spark, SCHEMA, [(1, "A", "Ana"), (None, None, None)] * 2)
+    batch = frame(spark, SCHEMA, [(1, "A", "Ana"), (None, None, None), (0, "", "")] * 2)
+    assert bag(unseen_rows(batch, existing, has_copies=False)) == {(0, "", ""): 2}
+
+
 def test_ignoring_every_column_is_refused(spark):
     with pytest.raises(ValueError, match="no columns"):
         unseen_rows(spark.range(1), spark.range(1), ["id"])

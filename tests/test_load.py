@@ -192,6 +192,18 @@ def test_a_restart_counts_the_stored_rows_without_scanning_them(spark, store, mo
     assert scans and all("PushedAggregation: [COUNT(*)]" in scan for scan in scans)
 
 
+def test_a_restart_shuffles_the_stopped_runs_rows_once(spark, store, configure, written_plans):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    batch = players(spark, *[*TRICKY, dict.fromkeys(PLAYER_COLUMNS)] * 2)
+    with stopping_appends("club IS DISTINCT FROM 'B'"):
+        load(batch, mapping(spark), store.root, PLAYER_LOAD, day(2))
+    load(batch, mapping(spark), store.root, PLAYER_LOAD)
+    assert list(bag(store.read()).values()) == [1] * (len(TRICKY) + 1)
+    # Only the rows of earlier loads are grouped before they are joined.
+    assert written_plans[-1].count("LeftAnti") == 2
+    assert written_plans[-1].count("hashpartitioning(_seen_") == 1
+
+
 def test_what_a_killed_job_left_uncommitted_is_neither_read_nor_published(spark, store, tmp_path):
     stored(spark, {}).write.partitionBy("continent").parquet(str(tmp_path / "task"))
     leftover = Path(store.root, "_temporary/0/task_202501010000_0001_m_000000")
