@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from squadledger.functions.columns import names_except
+from squadledger.functions.columns import columns, names_except
 from squadledger.operators.changes import unseen_rows
 from squadledger.operators.clean import deduplicate, normalize_money, stamp
 from squadledger.operators.joins import broadcast_if_small
@@ -26,7 +26,6 @@ from squadledger.players import (
     MONEY_COLUMNS,
     PARSED_PLAYER_SCHEMA,
 )
-from squadledger.runtime.caching import cached
 from squadledger.runtime.scratch import released_afterwards
 from squadledger.sources.csv_files import CsvFiles, has_exactly, is_part_of_delivery, with_file_path
 from squadledger.sources.store import ParquetStore
@@ -143,8 +142,8 @@ def _append_once(
     seen = SeenRows(store, f"{settings.checkpoint}/seen", rows.schema, names_except(rows, ignore))
     seen.catch_up()
     placed = rows.withColumn(store.partition_column, as_read_back(store.partition_column))
-    with cached(deduplicate(placed, ignore)) as distinct, cached(seen.unseen(distinct)) as new:
-        store.append(new, STREAM_FILE_PREFIX)
+    with seen.unseen(deduplicate(placed, ignore)) as new:
+        store.append(new.select(*columns(rows.columns)), STREAM_FILE_PREFIX)
         seen.note(new, batch_id)
 
 

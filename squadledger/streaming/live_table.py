@@ -62,6 +62,10 @@ class LiveTable:
         """Start afresh, with these rows as the base."""
         self._store.rebuild(self._in_layer(rows, "base", batch_id=-1))
 
+    def is_empty(self) -> bool:
+        """Whether no row has been written to the table."""
+        return not self._store.partitions()
+
     def versions_of(self, batch: DataFrame) -> DataFrame:
         """The rows, superseded ones included, that share ``lookup_by`` with a row of the batch.
 
@@ -69,6 +73,8 @@ class LiveTable:
         """
         name = self._store.sorted_by
         rows = self._store.read(self._stored_schema).select(*columns(self._names))
+        if self.is_empty():
+            return rows
         if (row_count := batch.count()) > MAX_SEARCHED_VALUES:
             return possible_matches(rows, batch, [name], row_count)
         values = {str(value) for (value,) in batch.select(*columns([name])).dropna().collect()}

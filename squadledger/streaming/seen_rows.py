@@ -1,12 +1,14 @@
 """A stream's index of the rows in a store, so that a micro-batch need not read the store."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from squadledger.functions.columns import column, columns
+from squadledger.runtime.caching import cached
 from squadledger.sources.store import ParquetStore
 from squadledger.streaming.live_table import LiveTable
 
@@ -42,26 +44,40 @@ class SeenRows:
         self._index.rebuild(self._with_digest(versions))
         log.mark(*_MARKER, self._store_size())
 
-    def unseen(self, batch: DataFrame) -> DataFrame:
-        """The rows that the store lacks, where null equals null."""
-        digested = self._with_digest(batch)
-        seen = self._index.versions_of(digested).select("_digest")
-        return digested.join(seen, "_digest", "left_anti").drop(*_DIGESTS.names)
+    @contextmanager
+    def unseen(self, batch: DataFrame) -> Iterator[DataFrame]:
+        """Hold the rows that the store lacks inside the block, where null equals null.
+
+        They keep their digests as extra columns, so that :meth:`note` need not compute them again.
+        """
+        # Searching the index takes several passes over the batch. An empty index is not searched.
+        with nullcontext() if self._index.is_empty() else cached(batch):
+            digested = self._with_digest(batch)
+            seen = self._index.versions_of(digested).select("_digest")
+            # The short hash is cheaper to compute again than to shuffle.
+            new = digested.drop("_lookup").join(seen, "_digest", "left_anti")
+            with cached(new.withColumn("_lookup", self._lookup())) as held:
+                yield held
 
     def note(self, appended: DataFrame, batch_id: int) -> None:
-        """Take in rows that have just been appended to the store."""
-        self._index.update(self._with_digest(appended), batch_id)
+        """Take in the rows of :meth:`unseen` once they have been appended to the store."""
+        self._index.update(appended, batch_id)
         self._index.log.mark(*_MARKER, self._store_size())
 
     def _store_size(self) -> dict[str, list[int]]:
         return {name or "": list(usage) for name, usage in self._store.usage().items()}
 
     def _with_digest(self, rows: DataFrame) -> DataFrame:
+        digest = F.unhex(F.sha2(F.to_json(self._values(), _EXACT_TIMES), 256))
+        return rows.withColumns({"_lookup": self._lookup(), "_digest": digest})
+
+    def _lookup(self) -> Column:
+        return F.xxhash64(self._values())
+
+    def _values(self) -> Column:
         def value(name: str) -> Column:
             is_float = isinstance(self._schema[name].dataType, (DoubleType, FloatType))
             # Adding zero turns -0.0 into the 0.0 that it equals.
             return (column(name) + 0 if is_float else column(name)).alias(name)
 
-        values = F.struct(*map(value, sorted(self._compared)))
-        digest = F.unhex(F.sha2(F.to_json(values, _EXACT_TIMES), 256))
-        return rows.withColumns({"_lookup": F.xxhash64(values), "_digest": digest})
+        return F.struct(*map(value, sorted(self._compared)))

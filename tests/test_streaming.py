@@ -90,6 +90,31 @@ def test_deduplication(spark, tables, root, settings, run_with_a_stop):
     assert_matches_sql(passed, duckdb_sql.DISTINCT_SNAPSHOT_ROWS_SQL, tables.folder)
 
 
+def test_deduplication_indexes_the_digests_that_it_searched_with(
+    spark, root, landing, settings, written_plans
+):
+    odd = [{}, {"club": ""}, {"club": None}, {"salary": "NaN"}, dict.fromkeys(PLAYER_COLUMNS)]
+    later = [{"snapshot_date": date(2025, 2, 1)}, {"snapshot_date": None}]
+    for number, batch in enumerate([[], odd * 2, [], (odd + later) * 2, later]):
+        pq.write_table(feed(spark, *batch).toArrow(), landing / str(number))
+        rows = arriving_feed(spark, str(landing), settings)
+        appends.start_deduplication(rows, root, settings).awaitTermination()
+    passed, names = spark.read.parquet(root), ("player_id", "club", "snapshot_date")
+    assert bag(passed, *names) == bag(feed(spark, *odd, *later), *names)
+    assert sorted(passed.columns) == sorted(appends.DEDUPLICATED_SCHEMA.names)
+
+    updates = [plan.split("InMemoryRelation") for plan in written_plans if "recent AS" in plan]
+    assert len(updates) == 5 and not any("sha2" in outside for outside, *_ in updates)
+    # The first rows meet an empty index, and are held only once.
+    assert len(updates[1]) == 2
+
+
+def test_an_empty_live_table_is_not_searched(spark, root):
+    batch = spark.range(1).select(F.raise_error("computed").cast("long").alias("key"))
+    live = LiveTable(spark, root, batch.schema, ["key"], lookup_by="key")
+    assert live.versions_of(batch).count() == 0
+
+
 def test_player_upsert(spark, tables, root, settings, run_with_a_stop):
     live = aggregates.live_roster(spark, root)
     run_with_a_stop(
